@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.functions.render import item_rank_member, rank_line, set_key
-from tallyrank.functions.time import seconds_to_time
+from tallyrank.functions.time import event_window, seconds_to_time
+from tallyrank.operators.heavy import heavy_hitters
 from tallyrank.operators.ranking import rank_within, top_n
 from tallyrank.operators.upsert import last_write_wins
 from tallyrank.operators.windows import windowed_counts, with_window_bounds
@@ -143,6 +144,24 @@ def hot_items_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return last_write_wins(writes, ["window_end_ms", "rank"])
 
 
+def approx_hot_items(spark: SparkSession, data_dir: str, support: float = 0.01,
+                     error: float = 0.002) -> DataFrame:
+    """Heavy-hitter items of every 30-minute/5-minute window with a bounded error.
+
+    Every item with at least ``support`` of the window's views is listed, with
+    a count at most ``error`` times the window's views below the truth; the
+    window's view total is exact.  Each task ships at most 1/error counters
+    per window, however many distinct items the window holds.
+    """
+    log = read_table(spark, data_dir, "behavior_log")
+    views = page_views(log).where(F.col("ts").isNotNull() & F.col("item_id").isNotNull())
+    windows = views.select(event_window(seconds_to_time("ts"), WINDOW_SIZE, WINDOW_SLIDE).alias("window"),
+                           "item_id")
+    keyed = with_window_bounds(windows, start=None)
+    hits = heavy_hitters(keyed, ["window_end_ms"], "item_id", support, error)
+    return hits.select("window_end_ms", "item_id", "est_count", F.col("group_total").alias("window_views"))
+
+
 # -- reference SQL (DuckDB, tables registered as views) ------------------------
 
 PAGE_VIEWS_SQL = """
