@@ -13,9 +13,10 @@ one task; instead:
    by the partition count and is broadcast -- and add the running total of
    the earlier partitions to each index.
 
-Both branches read the same range shuffle (Spark reuses the exchange), so
-the order key must be a total order (add a unique tie-break) for the two
-reads to number rows identically.
+The numbered rows are checkpointed (written once to the shared checkpoint
+folder) before the counts are taken, so both uses see one numbering, however
+adaptive execution splits or coalesces partitions.  The order key should be
+a total order (add a unique tie-break) for the result to be reproducible.
 """
 
 from __future__ import annotations
@@ -25,16 +26,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyrank.session import shared_root
+
 _INDEX_BITS = 33
 
 
-def with_global_position(df: DataFrame, order_by: Sequence[Column | str], name: str = "position",
-                         partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the zero-based place of each row in ``order_by`` order."""
-    cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
+def with_global_position(df: DataFrame, order_by: Sequence[Column | str] = (), name: str = "position",
+                         partitions: int | None = None, presorted: bool = False) -> DataFrame:
+    """Add ``name``: the zero-based place of each row in ``order_by`` order.
+
+    With ``presorted=True`` the input is already globally sorted (the result
+    of ``orderBy`` or a SQL ``ORDER BY``), whose partitions are consecutive
+    sorted ranges, and is numbered as it is.
+    """
+    if presorted:
+        ranged = df
+    else:
+        cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
+        n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    shared_root(df.sparkSession)
+    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     pid = F.shiftright(F.col("_mid"), _INDEX_BITS)
     sizes = tagged.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
