@@ -10,9 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyrank.plans.words import SLIDING_WORD_COUNTS_SQL
+
 from tallyrank.session import run_folder
 from tallyrank.sources.tables import stream_table
+from tallyrank.streaming.event_sort import EventSortStream, projected_view_stream
 from tallyrank.streaming.hot_items import HotItemsStream
+from tallyrank.streaming.words import ClockWordCounts, WordCountStream
 
 
 def run_hot_items_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> HotItemsStream:
@@ -45,6 +49,53 @@ def behavior_log_landing(spark: SparkSession, data_dir: str) -> DataFrame:
                                "event_time")
 
 
+def run_event_sort_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> EventSortStream:
+    job = EventSortStream(spark, folder or run_folder(spark, "event-sort-stream"))
+    job.run(stream_table(spark, data_dir, "disordered_events"))
+    return job
+
+
+def stream_event_time_sort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The disordered events released in event-time order by a one-second
+    watermark, with their position; later rows are dropped."""
+    return run_event_sort_stream(spark, data_dir).released()
+
+
+def late_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events the one-second watermark drops, from the stream's side output table."""
+    return run_event_sort_stream(spark, data_dir).late_rows()
+
+
+def sql_stream_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``SELECT event_time`` over the event stream registered as a SQL view."""
+    return projected_view_stream(spark, stream_table(spark, data_dir, "disordered_events"),
+                                 run_folder(spark, "stream-view"))
+
+
+def run_word_count_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> WordCountStream:
+    job = WordCountStream(spark, folder or run_folder(spark, "word-count-stream"))
+    job.run(stream_table(spark, data_dir, "text_lines"))
+    return job
+
+
+def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts per 10 s / 5 s arrival-time window, each window emitted once it closes."""
+    return run_word_count_stream(spark, data_dir).counts()
+
+
+def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word-count job: text lines in, ``(word,count)`` lines written to a text folder."""
+    job = run_word_count_stream(spark, data_dir)
+    return job.write_lines(f"{job.folder}/lines")
+
+
+def clock_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts in 10 s / 5 s windows of the processing clock."""
+    job = ClockWordCounts(spark, run_folder(spark, "clock-word-counts"))
+    job.run(stream_table(spark, data_dir, "text_lines"))
+    return job.counts()
+
+
 # -- reference SQL (DuckDB, tables registered as views) ------------------------
 # m is the largest ts of rows with a smaller log_offset: the arrival watermark.
 
@@ -80,3 +131,30 @@ LANDED_BEHAVIOR_SQL = """
 SELECT log_offset, user_id, item_id, category_id, behavior, ts, to_timestamp(ts) AS event_time
 FROM behavior_log WHERE ts IS NOT NULL AND user_id IS NOT NULL AND item_id IS NOT NULL
 """
+
+_EVENT_WATERMARK_SQL = """
+WITH e AS (SELECT event_id, epoch_us(event_time) // 1000 AS t,
+  max(epoch_us(event_time) // 1000) OVER (ORDER BY event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+  FROM disordered_events)
+"""
+
+RELEASED_EVENTS_SQL = _EVENT_WATERMARK_SQL + """
+SELECT row_number() OVER (ORDER BY t, event_id) - 1 AS position, event_id, t AS event_time_ms
+FROM e WHERE (m IS NULL OR t >= m - 1000) AND t <= (SELECT max(t) FROM e) - 1000
+"""
+
+STREAM_LATE_EVENTS_SQL = _EVENT_WATERMARK_SQL + """
+SELECT event_id, t AS event_time_ms, m - t AS lateness_ms FROM e WHERE t < m - 1000
+"""
+
+EVENT_TIMES_SQL = "SELECT epoch_us(event_time) // 1000 AS event_time_ms FROM disordered_events"
+
+CLOSED_WORD_COUNTS_SQL = f"""
+SELECT * FROM ({SLIDING_WORD_COUNTS_SQL})
+WHERE window_end_ms <= (SELECT epoch_us(max(arrival_ts)) // 1000 FROM text_lines)
+"""
+
+WORD_COUNT_LINES_SQL = f"""
+SELECT window_end_ms, word, word_count, '(' || word || ',' || word_count || ')' AS line
+FROM ({CLOSED_WORD_COUNTS_SQL})
+"""
