@@ -13,9 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyrank.plans.words import SLIDING_WORD_COUNTS_SQL
 
 from tallyrank.session import run_folder
-from tallyrank.sources.tables import stream_table
+from tallyrank.sinks.boards import BoardStore
+from tallyrank.sources.ingest import MachineIngest, TableMachineSource
+from tallyrank.sources.machines import ENRICHED_COLUMNS
+from tallyrank.sources.tables import read_table, stream_table
 from tallyrank.streaming.event_sort import EventSortStream, projected_view_stream
 from tallyrank.streaming.hot_items import HotItemsStream
+from tallyrank.streaming.weekly import WeeklyGrowthStream, late_machines
 from tallyrank.streaming.words import ClockWordCounts, WordCountStream
 
 
@@ -96,6 +100,53 @@ def clock_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.counts()
 
 
+def machine_source(spark: SparkSession, data_dir: str) -> TableMachineSource:
+    return TableMachineSource(read_table(spark, data_dir, "machine"), read_table(spark, data_dir, "tenant"))
+
+
+def machine_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Machines landed by the incremental ingest from cursor 0, enriched."""
+    ingest = MachineIngest(spark, run_folder(spark, "machine-ingest"), machine_source(spark, data_dir))
+    ingest.run()
+    return ingest.landed().select(*ENRICHED_COLUMNS)
+
+
+def run_weekly_stream(spark: SparkSession, data_dir: str, folder: str | None = None,
+                      publish: bool = False) -> WeeklyGrowthStream:
+    root = folder or run_folder(spark, "weekly-growth")
+    ingest = MachineIngest(spark, f"{root}/ingest", machine_source(spark, data_dir))
+    ingest.run()
+    boards = BoardStore(spark, f"{root}/boards") if publish else None
+    job = WeeklyGrowthStream(spark, f"{root}/weekly", ingest, boards=boards)
+    job.run()
+    return job
+
+
+def weekly_growth_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly bottom-ten rankings of closed weeks, computed as a stream over
+    the landed machines with late machines dropped."""
+    return run_weekly_stream(spark, data_dir).rankings()
+
+
+def weekly_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly machine counts per tenant of closed weeks, as the stream emits them."""
+    return run_weekly_stream(spark, data_dir).counts().select(
+        "window_start_ms", "tenant_id", "tenant_name", "machine_count")
+
+
+def late_machine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Machines the weekly stream drops because their week had already closed."""
+    ingest = MachineIngest(spark, run_folder(spark, "machine-ingest"), machine_source(spark, data_dir))
+    ingest.run()
+    return late_machines(ingest.landed())
+
+
+def weekly_growth_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly job end to end: ingest, weekly stream, bottom-ten boards."""
+    job = run_weekly_stream(spark, data_dir, publish=True)
+    return job.boards.members()
+
+
 # -- reference SQL (DuckDB, tables registered as views) ------------------------
 # m is the largest ts of rows with a smaller log_offset: the arrival watermark.
 
@@ -158,3 +209,43 @@ WORD_COUNT_LINES_SQL = f"""
 SELECT window_end_ms, word, word_count, '(' || word || ',' || word_count || ')' AS line
 FROM ({CLOSED_WORD_COUNTS_SQL})
 """
+
+ENRICHED_IN_ID_ORDER_SQL = """
+WITH e AS (
+  SELECT m.id, coalesce(m.tenant_id, 0) AS tenant_id, t.name AS tenant_name, epoch_us(m.created_at) AS us,
+    max(epoch_us(m.created_at)) OVER (ORDER BY m.id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mx
+  FROM machine m LEFT JOIN tenant t ON m.tenant_id = t.id
+  WHERE m.id > 0 AND m.created_at IS NOT NULL)
+"""
+
+STREAM_WEEK_COUNTS_SQL = ENRICHED_IN_ID_ORDER_SQL + """,
+c AS (SELECT us // 604800000000 * 604800000 AS ws, tenant_id, arg_max_null(tenant_name, id) AS tenant_name,
+        count(*) AS machine_count
+      FROM e WHERE mx IS NULL OR (us // 604800000000 + 1) * 604800000000 > mx
+      GROUP BY 1, 2
+      HAVING (ws + 604800000) * 1000 <= (SELECT max(us) FROM e))
+SELECT ws AS window_start_ms, tenant_id, tenant_name, machine_count FROM c
+"""
+
+STREAM_WEEK_BOTTOM_SQL = f"""
+WITH c AS ({STREAM_WEEK_COUNTS_SQL}),
+d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY window_start_ms, machine_count ORDER BY tenant_id) AS k
+                     FROM c) WHERE k = 1)
+SELECT window_start_ms, window_start_ms + 604800000 AS window_end_ms, rank, tenant_id, tenant_name, machine_count
+FROM (SELECT *, row_number() OVER (PARTITION BY window_start_ms ORDER BY machine_count) - 1 AS rank FROM d)
+WHERE rank < 10
+"""
+
+LATE_MACHINES_SQL = ENRICHED_IN_ID_ORDER_SQL + """
+SELECT id, tenant_id, us // 1000 AS created_at_ms, (mx - us) // 1000 AS lateness_ms
+FROM e WHERE (us // 604800000000 + 1) * 604800000000 <= mx
+"""
+
+STREAM_WEEK_BOARD_SQL = f"""
+WITH r AS ({STREAM_WEEK_BOTTOM_SQL})
+SELECT 'machineIncrease:' || window_start_ms AS set_key, machine_count::DOUBLE AS score,
+  arg_max('{{"endTime":' || window_start_ms || ',"key":' || window_start_ms || ',"machineCount":' || machine_count
+  || ',"scored":' || machine_count || '.0,"startTime":' || window_end_ms
+  || coalesce(',"tenantName":' || to_json(tenant_name), '') || '}}', window_start_ms * 100 + rank) AS member
+FROM r GROUP BY 1, 2
+"""

@@ -46,16 +46,16 @@ class BoardStore:
         self.buckets = buckets
         self._published = False
 
-    def _state(self) -> DataFrame | None:
+    def _state(self, schema) -> DataFrame | None:
         if not self._published and not _exists(self.spark, self.path):
             return None
         self._published = True
-        return self.spark.read.parquet(self.path)
+        return self.spark.read.schema(schema).parquet(self.path)
 
     def publish(self, writes: DataFrame, order_by: Sequence[str]) -> None:
         """Upsert ``writes`` (``set_key, score, member`` and the order columns)."""
         batch = reduce_writes(writes, order_by).withColumn("bucket", _bucket(self.buckets))
-        state = self._state()
+        state = self._state(batch.schema)
         if state is not None:
             touched = batch.select("bucket").distinct()
             current = state.join(F.broadcast(touched), "bucket", "left_semi")
@@ -72,9 +72,10 @@ class BoardStore:
 
     def members(self) -> DataFrame:
         """``set_key, score, member`` of every board."""
-        state = self._state()
+        schema = "set_key string, score double, member string"
+        state = self._state(schema)
         if state is None:
-            return self.spark.createDataFrame([], "set_key string, score double, member string")
+            return self.spark.createDataFrame([], schema)
         return state.select("set_key", "score", "member")
 
     def read_sets(self) -> DataFrame:

@@ -40,8 +40,9 @@ def join_tenants(machines: DataFrame, tenants: DataFrame) -> DataFrame:
     return machines.join(names, machines["tenant_id"] == names["_tenant_key"], "left").drop("_tenant_key")
 
 
-def typed_projection(joined: DataFrame) -> DataFrame:
-    """NULL numbers -> 0 (0.0 for money), strings kept, time in epoch ms."""
+def typed_projection(joined: DataFrame, with_micros: bool = False) -> DataFrame:
+    """NULL numbers -> 0 (0.0 for money), strings kept, time in epoch ms
+    (and in epoch microseconds as ``created_at_us`` when ``with_micros``)."""
     def zero(name: str, dtype: str) -> F.Column:
         return F.coalesce(F.col(name), F.lit(0).cast(dtype)).cast(dtype).alias(name)
 
@@ -57,14 +58,15 @@ def typed_projection(joined: DataFrame) -> DataFrame:
         zero("machine_age", "long"),
         zero("origin_worth", "double"),
         time_to_millis("created_at").alias("created_at_ms"),
+        *([F.unix_micros("created_at").alias("created_at_us")] if with_micros else []),
     )
 
 
 def enrich(machines: DataFrame, tenants: DataFrame, cursor: int = 0,
-           upper: int | None = None) -> DataFrame:
+           upper: int | None = None, with_micros: bool = False) -> DataFrame:
     """Enriched machine rows for ids in ``(cursor, upper]`` with a creation time."""
     read = past_cursor(machines, cursor, upper).where(F.col("created_at").isNotNull())
-    return typed_projection(join_tenants(read, tenants))
+    return typed_projection(join_tenants(read, tenants), with_micros)
 
 
 def rejects(machines: DataFrame, cursor: int = 0, upper: int | None = None) -> DataFrame:
