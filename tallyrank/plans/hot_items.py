@@ -19,11 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.functions.render import item_rank_member, rank_line, set_key
-from tallyrank.functions.time import event_window, seconds_to_time
+from tallyrank.functions.time import event_window, seconds_to_time, utc_day
 from tallyrank.operators.heavy import heavy_hitters
 from tallyrank.operators.ranking import rank_within, top_n
 from tallyrank.operators.upsert import last_write_wins
 from tallyrank.operators.windows import windowed_counts, with_window_bounds
+from tallyrank.session import run_folder
+from tallyrank.sinks.tables import (VersionedTable, day_of_seconds, day_start_seconds, merge_windows,
+                                    write_day_partitions)
 from tallyrank.sources.tables import read_table
 
 PAGE_VIEW = "pv"
@@ -162,6 +165,78 @@ def approx_hot_items(spark: SparkSession, data_dir: str, support: float = 0.01,
     return hits.select("window_end_ms", "item_id", "est_count", F.col("group_total").alias("window_views"))
 
 
+def hot_items_for_days(log: DataFrame, first_day: str | None = None, last_day: str | None = None,
+                       size: str = WINDOW_SIZE, slide: str = WINDOW_SLIDE, n: int = TOP_N) -> DataFrame:
+    """Hot items tagged with ``day``, the UTC date of the window's last
+    millisecond; limited to ``[first_day, last_day]`` when given.
+
+    Only the rows that can fall in those days' windows are read (a range
+    filter on ``ts`` that reaches the scan).
+    """
+    if first_day is not None:
+        lo = day_start_seconds(first_day) - _duration_seconds(size)
+        hi = day_start_seconds(last_day) + 86_400
+        log = log.where((F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(hi)))
+    ranked = top_items(log, size, slide, n).withColumn("day", utc_day(F.col("window_end_ms") - F.lit(1)))
+    if first_day is not None:
+        ranked = ranked.where(F.col("day").between(F.lit(first_day), F.lit(last_day)))
+    return ranked.select("day", "window_end_ms", "rank", "item_id", "view_count")
+
+
+def _duration_seconds(duration: str) -> int:
+    number, unit = duration.split()
+    return int(number) * {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
+
+
+def backfill_days(spark: SparkSession, log: DataFrame, table_path: str,
+                  first_day: str | None = None, last_day: str | None = None) -> None:
+    """Recompute hot items for ``[first_day, last_day]`` (all days when not
+    given) and replace exactly those day partitions of the results table."""
+    write_day_partitions(hot_items_for_days(log, first_day, last_day), table_path)
+
+
+def hot_items_backfill(spark: SparkSession, data_dir: str, table_path: str | None = None,
+                       rerun: tuple[str, str] | None = None) -> DataFrame:
+    """Build the day-partitioned hot-items table over the whole log, then
+    backfill a range of days again (by default the middle third of the days
+    the log covers); the table ends up holding every ranking row once."""
+    log = read_table(spark, data_dir, "behavior_log")
+    path = table_path or f"{run_folder(spark, 'hot-items-by-day')}/table"
+    backfill_days(spark, log, path)
+    if rerun is None:
+        span = log.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+        if span["lo"] is not None:
+            lo, hi = int(span["lo"]), int(span["hi"])
+            third = (hi - lo) // 3
+            rerun = (day_of_seconds(lo + third), day_of_seconds(hi - third))
+    if rerun is not None:
+        backfill_days(spark, log, path, *rerun)
+    by_day = spark.read.schema(RESULTS_SCHEMA + ", day string").parquet(path)
+    return by_day.select("day", "window_end_ms", "rank", "item_id", "view_count")
+
+
+RESULTS_SCHEMA = "window_end_ms long, rank long, item_id long, view_count long"
+
+
+def affected_windows(new_rows: DataFrame, size: str = WINDOW_SIZE, slide: str = WINDOW_SLIDE) -> DataFrame:
+    """``window_end_ms`` of every window that gains a page view from ``new_rows``."""
+    views = page_views(new_rows).where(F.col("ts").isNotNull() & F.col("item_id").isNotNull())
+    windows = views.select(event_window(seconds_to_time("ts"), size, slide).alias("window"))
+    return with_window_bounds(windows, start=None).select("window_end_ms").distinct()
+
+
+def merge_late_rows(table: VersionedTable, all_rows: DataFrame, new_rows: DataFrame,
+                    size: str = WINDOW_SIZE, slide: str = WINDOW_SLIDE, n: int = TOP_N) -> int:
+    """Recompute the windows that ``new_rows`` touch over ``all_rows`` and
+    merge them into ``table`` by window; returns the new snapshot version."""
+    affected = affected_windows(new_rows, size, slide)
+    counts = with_window_bounds(item_view_counts(all_rows, size, slide), start=None)
+    touched = counts.join(affected, "window_end_ms", "left_semi")
+    recomputed = top_n(touched, ["window_end_ms"], "view_count", "item_id", n).select(
+        "window_end_ms", "rank", "item_id", "view_count")
+    return merge_windows(table, recomputed, affected)
+
+
 # -- reference SQL (DuckDB, tables registered as views) ------------------------
 
 PAGE_VIEWS_SQL = """
@@ -236,3 +311,9 @@ ITEM_BOARD_SQL = f"""
 SELECT set_key, score, arg_max(member, window_end_ms * 100 + rank) AS member
 FROM ({ITEM_PAYLOADS_SQL}) GROUP BY set_key, score
 """
+
+TOP_ITEMS_BY_DAY_SQL = f"""
+SELECT strftime(make_timestamp((window_end_ms - 1) * 1000), '%Y-%m-%d') AS day, window_end_ms, rank, item_id,
+  view_count
+FROM ({TOP_ITEMS_SQL})
+"""
