@@ -40,8 +40,11 @@ def item_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_behavior_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Page views the zero-delay stream drops from at least one window."""
-    return run_hot_items_stream(spark, data_dir).late_rows()
+    """Page views the zero-delay stream drops from at least one window, from
+    the side output the landing stage writes."""
+    job = HotItemsStream(spark, run_folder(spark, "behavior-landing"))
+    job.landing.run(stream_table(spark, data_dir, "behavior_log"))
+    return job.late_rows()
 
 
 def behavior_log_landing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,6 +51,8 @@ def duck(sql: str, data_dir: str) -> pd.DataFrame:
 def _normal(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
+        if isinstance(out[c].dtype, pd.DatetimeTZDtype):
+            out[c] = out[c].dt.tz_convert("UTC").dt.tz_localize(None)
         if out[c].dtype == object:
             out[c] = out[c].map(lambda v: None if v is None or (isinstance(v, float) and pd.isna(v))
                                 else (tuple(v) if hasattr(v, "__len__") and not isinstance(v, str) else v))
