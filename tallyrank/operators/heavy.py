@@ -19,38 +19,50 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 
 def _summarise(groups: Sequence[str], key: str, capacity: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = []
-        for pdf in batches:
-            if len(pdf):
-                parts.append(pdf.groupby(list(groups) + [key], dropna=False, sort=False)
-                             .size().rename("c").reset_index())
+    keys = list(groups) + [key]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [pa.Table.from_batches([b]).group_by(keys).aggregate([([], "count_all")])
+                 for b in batches if b.num_rows]
         if not parts:
             return
-        counts = (pd.concat(parts).groupby(list(groups) + [key], dropna=False, sort=False)["c"]
-                  .sum().reset_index())
-        totals = counts.groupby(list(groups), dropna=False, sort=False)["c"].sum().reset_index()
-        # the (capacity + 1)-th largest count of each group, 0 if the group is small
-        ranked = counts.sort_values("c", ascending=False, kind="stable")
-        nth = ranked.groupby(list(groups), dropna=False, sort=False)["c"].nth(capacity)
-        cut = ranked.loc[nth.index, list(groups) + ["c"]].rename(columns={"c": "_cut"})
-        kept = counts.merge(cut, on=list(groups), how="left")
-        kept["c"] = kept["c"] - kept["_cut"].fillna(0).astype("int64")
-        kept = kept[kept["c"] > 0].drop(columns="_cut")
-        kept["is_total"] = False
-        totals["is_total"] = True
-        totals[key] = None
-        out = pd.concat([kept, totals[list(groups) + [key, "c", "is_total"]]], ignore_index=True)
-        if pd.api.types.is_integer_dtype(kept[key].dtype):
-            out[key] = out[key].astype("Int64")
-        yield out[list(groups) + [key, "c", "is_total"]]
+        counts = pa.concat_tables(parts).group_by(keys).aggregate([("count_all", "sum")])
+        order = [(g, "ascending") for g in groups] + [("count_all_sum", "descending")]
+        counts = counts.take(pc.sort_indices(counts, sort_keys=order))
+        c = counts["count_all_sum"].to_numpy()
+        n = len(c)
+        # rows are sorted by group: mark where each group starts
+        new_group = np.zeros(n, dtype=bool)
+        new_group[0] = True
+        for g in groups:
+            col = counts[g].to_numpy(zero_copy_only=False)
+            new_group[1:] |= col[1:] != col[:-1]
+        starts = np.flatnonzero(new_group)
+        group_of = np.cumsum(new_group) - 1
+        position = np.arange(n) - starts[group_of]
+        # the (capacity + 1)-th largest count of each group, 0 when the group is smaller
+        cut = np.zeros(len(starts), dtype=np.int64)
+        at_cut = position == capacity
+        cut[group_of[at_cut]] = c[at_cut]
+        estimate = c - cut[group_of]
+        keep = estimate > 0
+        kept = counts.filter(pa.array(keep)).select(keys)
+        kept = kept.append_column("c", pa.array(estimate[keep], pa.int64()))
+        kept = kept.append_column("is_total", pa.array(np.zeros(int(keep.sum()), dtype=bool)))
+        totals = counts.take(pa.array(starts)).select(list(groups))
+        totals = totals.append_column(key, pa.nulls(len(starts), counts.schema.field(key).type))
+        totals = totals.append_column("c", pa.array(np.add.reduceat(c, starts), pa.int64()))
+        totals = totals.append_column("is_total", pa.array(np.ones(len(starts), dtype=bool)))
+        yield from pa.concat_tables([kept, totals]).to_batches()
 
     return run
 
@@ -67,7 +79,7 @@ def heavy_hitters(df: DataFrame, groups: Sequence[str], key: str, support: float
     schema = StructType([StructField(f.name, f.dataType, True) for f in fields]
                         + [StructField("c", LongType(), False),
                            StructField("is_total", BooleanType(), False)])
-    partial = df.select(*groups, key).mapInPandas(_summarise(groups, key, capacity), schema)
+    partial = df.select(*groups, key).mapInArrow(_summarise(groups, key, capacity), schema)
     merged = partial.groupBy(*groups, "is_total", key).agg(F.sum("c").alias("c"))
     totals = merged.where("is_total").select(*groups, F.col("c").alias("group_total"))
     counts = merged.where(~F.col("is_total")).select(*groups, key, F.col("c").alias("est_count"))

@@ -54,3 +54,19 @@ def with_global_position(df: DataFrame, order_by: Sequence[Column | str] = (), n
     local = F.col("_mid").bitwiseAND(F.lit((1 << _INDEX_BITS) - 1))
     out = tagged.join(F.broadcast(offsets), pid == F.col("_pid"), "inner")
     return out.withColumn(name, (F.col("_off") + local).cast("long")).drop("_mid", "_pid", "_off")
+
+
+def with_group_position(df: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str],
+                        name: str = "position") -> DataFrame:
+    """Add ``name``: the zero-based place of each row inside its group.
+
+    A window function would sort each group in one task; here the rows are
+    numbered in the global order of (group, order) and each group's first
+    number is subtracted, so a group holding a large share of all rows is
+    still numbered by many tasks.  The per-group minimum is a partial
+    aggregate, and joining it back lets adaptive execution split a hot group.
+    """
+    ordered = with_global_position(df, [*group_by, *order_by], "_g")
+    first = ordered.groupBy(*group_by).agg(F.min("_g").alias("_first"))
+    out = ordered.join(first, list(group_by))
+    return out.withColumn(name, (F.col("_g") - F.col("_first")).cast("long")).drop("_g", "_first")

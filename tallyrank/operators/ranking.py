@@ -17,18 +17,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyrank.operators.ordering import with_group_position
+
 
 def rank_within(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column],
                 n: int | None = None, rank_name: str = "rank") -> DataFrame:
     """Zero-based position of each row in its partition; keep ranks < ``n``.
 
     ``order_by`` must be a total order (add the key as a tie-break) so that
-    equal scores get different, reproducible ranks.
+    equal scores get different, reproducible ranks.  Without a cut every row
+    is ranked, and a partition may be too large for one task, so the ranks
+    come from the global order instead (``with_group_position``).
     """
+    if n is None:
+        return with_group_position(df, partition_by, order_by, rank_name)
     spec = Window.partitionBy(*partition_by).orderBy(*order_by)
-    out = df.withColumn("_rn", F.row_number().over(spec))
-    if n is not None:
-        out = out.where(F.col("_rn") <= F.lit(n))
+    out = df.withColumn("_rn", F.row_number().over(spec)).where(F.col("_rn") <= F.lit(n))
     return out.withColumn(rank_name, (F.col("_rn") - F.lit(1)).cast("long")).drop("_rn")
 
 

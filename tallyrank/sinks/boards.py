@@ -20,7 +20,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrank.operators.ordering import with_global_position
+from tallyrank.operators.ordering import with_group_position
 from tallyrank.session import shared_root
 
 DEFAULT_BUCKETS = 64
@@ -90,10 +90,8 @@ def with_set_position(members: DataFrame) -> DataFrame:
     each set's first member, so a set with very many members is still
     numbered by many tasks.
     """
-    ordered = with_global_position(members, ["set_key", "score", "member"], "_g")
-    first = ordered.groupBy("set_key").agg(F.min("_g").alias("_first"))
-    out = ordered.join(first, "set_key")
-    return out.select("set_key", (F.col("_g") - F.col("_first")).alias("position"), "score", "member")
+    ranked = with_group_position(members, ["set_key"], ["score", "member"], "position")
+    return ranked.select("set_key", "position", "score", "member")
 
 
 def publish_to_clients(writes: DataFrame, order_by: Sequence[str],

@@ -15,9 +15,25 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch read of one table with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+# dimension tables stay as they are read; they are joined, not scanned for work
+DIMENSIONS = frozenset({"tenant"})
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Batch read of one table with its declared schema.
+
+    When the files give the scan fewer splits than the session has cores (a
+    small table written as one row group), the rows are spread round-robin
+    over the cores so that the work before the first shuffle runs in
+    parallel.  A large table already has more splits than cores and is left
+    as it is; filters and column pruning still reach the scan either way.
+    """
+    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    if spread and name not in DIMENSIONS:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
