@@ -9,8 +9,10 @@ M(r) is a prefix maximum over the arrival order.  A window over the whole
 table would put every row in one task, so it is computed in blocks of
 consecutive arrival positions:
 
-1. the arrival range is cut into at most ``max_blocks`` equal-width blocks
-   (one small aggregate finds the range);
+1. the arrival range is cut into equal-width blocks of at least
+   ``min_width`` positions and at most ``max_blocks`` blocks (one small
+   aggregate finds the range), so a block is a sizeable sort for one task
+   and the block table stays small;
 2. each block's maximum is aggregated (one row per block) and a running
    maximum over the block table gives the maximum of all earlier blocks --
    a table bounded by ``max_blocks`` rows, broadcast back;
@@ -26,18 +28,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_BLOCKS = 1 << 16
+DEFAULT_MAX_BLOCKS = 1 << 20
+DEFAULT_MIN_WIDTH = 1 << 16
 
 
 def with_prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str = "prior_max",
-                   max_blocks: int = DEFAULT_MAX_BLOCKS) -> DataFrame:
+                   max_blocks: int = DEFAULT_MAX_BLOCKS, min_width: int = DEFAULT_MIN_WIDTH) -> DataFrame:
     """Add ``out_col``: max of ``value_col`` over rows with a smaller ``order_col``
     (NULL when there is none)."""
     bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return df.withColumn(out_col, F.lit(None).cast(df.schema[value_col].dataType))
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    width = max(1, -(-(hi - lo + 1) // max_blocks))
+    width = max(min_width, -(-(hi - lo + 1) // max_blocks))
     block = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long")
 
     tagged = df.withColumn("_blk", block)

@@ -29,10 +29,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
     as it is; filters and column pruning still reach the scan either way.
     """
     df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
-    if spread and name not in DIMENSIONS:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+    return spread_over_cores(df) if spread and name not in DIMENSIONS else df
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's cores when it has fewer
+    partitions than cores; otherwise return it unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
     return df
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.operators.lateness import with_prior_max
+from tallyrank.sources.tables import spread_over_cores
 from tallyrank.streaming.runner import path_exists, read_or_empty, run_to_completion
 
 SideOutput = Callable[[DataFrame], DataFrame]
@@ -57,7 +58,7 @@ class ArrivalLanding:
         return None if row is None else row["m"]
 
     def land_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = spread_over_cores(batch).persist()
         try:
             ok = F.lit(True)
             for c in self.required:

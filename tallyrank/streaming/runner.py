@@ -6,6 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (local disk, bounded memory) rather
+    than on the JVM heap, unless the session already chose a provider.
+
+    A window's state is held until the watermark closes it; a large backlog
+    arriving in one micro-batch would otherwise have to fit in memory.
+    """
+    current = spark.conf.get(STATE_STORE_CONF, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+        # commit a change log per batch instead of uploading a full snapshot
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def run_to_completion(writer: DataStreamWriter, timeout_s: float | None = None) -> None:
     """Start ``writer`` with an available-now trigger and wait until it stops.
 
@@ -13,6 +31,7 @@ def run_to_completion(writer: DataStreamWriter, timeout_s: float | None = None)
     advances the watermark so that windows it closes are emitted.  The query
     resumes from its checkpoint on the next run.
     """
+    use_disk_backed_state(SparkSession.getActiveSession())
     query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination(timeout_s)

@@ -23,7 +23,7 @@ def test_prior_max_matches_brute_force(spark):
         if rnd.random() < 0.1:
             rows.append((offset, ts))  # a landed copy shares the offset
     df = spark.createDataFrame(rows, "o long, t long")
-    got = {(r.o, r.t, r.m) for r in with_prior_max(df, "o", "t", "m", max_blocks=16).collect()}
+    got = {(r.o, r.t, r.m) for r in with_prior_max(df, "o", "t", "m", max_blocks=16, min_width=8).collect()}
     expected = set()
     for o, t in rows:
         earlier = [x for p, x in rows if p < o and x is not None]
