@@ -25,8 +25,10 @@ from tallyrank.operators.ranking import rank_within, top_n
 from tallyrank.operators.upsert import last_write_wins
 from tallyrank.operators.windows import windowed_counts, with_window_bounds
 from tallyrank.session import run_folder
+from tallyrank.sinks.boards import BoardStore
 from tallyrank.sinks.tables import (VersionedTable, day_of_seconds, day_start_seconds, merge_windows,
-                                    write_day_partitions)
+                                    write_day_partitions, write_table)
+from tallyrank.sinks.text import write_lines
 from tallyrank.sources.tables import read_table
 
 PAGE_VIEW = "pv"
@@ -70,14 +72,16 @@ def top_items(log: DataFrame, size: str = WINDOW_SIZE, slide: str = WINDOW_SLIDE
 # -- named jobs ---------------------------------------------------------------
 
 def hot_items(spark: SparkSession, data_dir: str, size: str = WINDOW_SIZE,
-              slide: str = WINDOW_SLIDE, n: int = TOP_N) -> DataFrame:
-    """The ten most-viewed items in every 30-minute window sliding by 5 minutes."""
-    return top_items(read_table(spark, data_dir, "behavior_log"), size, slide, n)
+              slide: str = WINDOW_SLIDE, n: int = TOP_N, output: str | None = None) -> DataFrame:
+    """The ten most-viewed items in every 30-minute window sliding by 5 minutes,
+    written as a ranking table (at ``output``, or a fresh folder of the run)."""
+    ranked = top_items(read_table(spark, data_dir, "behavior_log"), size, slide, n)
+    return write_table(ranked, output or f"{run_folder(spark, 'hot-items')}/rankings")
 
 
 def hot_items_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten items per 6-hour window sliding by 1 hour."""
-    return hot_items(spark, data_dir, "6 hours", "1 hour", TOP_N)
+    return top_items(read_table(spark, data_dir, "behavior_log"), "6 hours", "1 hour", TOP_N)
 
 
 def page_view_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,11 +120,14 @@ def hot_items_by_behavior(spark: SparkSession, data_dir: str, n: int = TOP_N) ->
     return ranked.select("behavior", "window_end_ms", "rank", "item_id", "event_count")
 
 
-def ranking_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ranking row as the text line ``rank itemId viewCount``."""
-    ranked = hot_items(spark, data_dir)
-    return ranked.select("window_end_ms", "rank",
-                         rank_line("rank", "item_id", "view_count").alias("line"))
+def ranking_text_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each ranking row as the text line ``rank itemId viewCount``, written to a
+    text folder; returns the rows with their window and rank."""
+    ranked = top_items(read_table(spark, data_dir, "behavior_log"))
+    rows = ranked.select("window_end_ms", "rank", rank_line("rank", "item_id", "view_count").alias("line"))
+    rows = write_table(rows, f"{run_folder(spark, 'ranking-lines')}/rows")
+    write_lines(rows, output or f"{run_folder(spark, 'ranking-lines')}/text")
+    return rows
 
 
 def item_board_writes(ranked: DataFrame) -> DataFrame:
@@ -138,13 +145,15 @@ def item_board_writes(ranked: DataFrame) -> DataFrame:
 
 def hot_item_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ranking row as a scored board write."""
-    return item_board_writes(hot_items(spark, data_dir))
+    return item_board_writes(top_items(read_table(spark, data_dir, "behavior_log")))
 
 
-def hot_items_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final board state after upserting every hot-items write."""
-    writes = hot_item_payloads(spark, data_dir)
-    return last_write_wins(writes, ["window_end_ms", "rank"])
+def hot_items_publish(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Final board state after upserting every hot-items write into the board
+    store (last write wins per set key and score)."""
+    store = BoardStore(spark, store_path or f"{run_folder(spark, 'hot-item-boards')}/store")
+    store.publish(hot_item_payloads(spark, data_dir), ["window_end_ms", "rank"])
+    return store.members()
 
 
 def approx_hot_items(spark: SparkSession, data_dir: str, support: float = 0.01,

@@ -18,8 +18,11 @@ from tallyrank.functions.render import machine_line, set_key, tenant_week_line,
 from tallyrank.functions.time import millis_to_time
 from tallyrank.operators.ordering import with_global_position
 from tallyrank.operators.ranking import distinct_score_rank, one_per_score, top_n
-from tallyrank.operators.upsert import last_write_wins
 from tallyrank.operators.windows import windowed_aggregate, with_window_bounds
+from tallyrank.session import run_folder
+from tallyrank.sinks.boards import BoardStore
+from tallyrank.sinks.tables import write_table
+from tallyrank.sinks.text import write_lines
 from tallyrank.sources import machines as M
 from tallyrank.sources.tables import read_table
 
@@ -72,9 +75,11 @@ def machine_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched_machines(spark, data_dir)
 
 
-def machine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Machines the ingest rejects for a missing creation time."""
-    return M.rejects(read_table(spark, data_dir, "machine"))
+def machine_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Machines the ingest rejects for a missing creation time, written to a
+    quarantine table."""
+    rejected = M.rejects(read_table(spark, data_dir, "machine"))
+    return write_table(rejected, output or f"{run_folder(spark, 'machine-rejects')}/quarantine")
 
 
 def keyset_page(spark: SparkSession, data_dir: str, cursor: int = 0,
@@ -129,17 +134,23 @@ def weekly_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return week_board_writes(weekly_bottom_distinct(spark, data_dir))
 
 
-def weekly_growth_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final weekly board state after upserting every weekly write."""
-    return last_write_wins(weekly_payloads(spark, data_dir), ["window_start_ms", "rank"])
+def weekly_growth_publish(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Final weekly board state after upserting every weekly write into the board store."""
+    store = BoardStore(spark, store_path or f"{run_folder(spark, 'weekly-boards')}/store")
+    store.publish(weekly_payloads(spark, data_dir), ["window_start_ms", "rank"])
+    return store.members()
 
 
 def weekly_record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly ranking rows as ``ScoredTenantMachine{...}`` text lines."""
     ranked = weekly_bottom_distinct(spark, data_dir)
-    return ranked.select("window_start_ms", "rank",
+    rows = ranked.select("window_start_ms", "rank",
                          tenant_week_line("tenant_name", "machine_count", "window_start_ms",
                                           "window_end_ms").alias("line"))
+    folder = run_folder(spark, "weekly-lines")
+    rows = write_table(rows, f"{folder}/rows")
+    write_lines(rows, f"{folder}/text")
+    return rows
 
 
 def machine_record_lines(spark: SparkSession, data_dir: str) -> DataFrame:

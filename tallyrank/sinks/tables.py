@@ -21,6 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyrank.streaming.runner import path_exists
 
 
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table at ``path`` and return the written table."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_day_partitions(df: DataFrame, path: str, day_col: str = "day") -> None:
     """Replace the ``day_col`` partitions of ``path`` that ``df`` holds."""
     (df.repartition(day_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
