@@ -41,7 +41,8 @@ def with_prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str =
         return df.withColumn(out_col, F.lit(None).cast(df.schema[value_col].dataType))
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
     width = max(min_width, -(-(hi - lo + 1) // max_blocks))
-    block = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long")
+    # integer division keeps block numbers exact for any 64-bit position
+    block = F.expr(f"(`{order_col}` - CAST({lo} AS BIGINT)) div CAST({width} AS BIGINT)")
 
     tagged = df.withColumn("_blk", block)
     per_block = tagged.groupBy("_blk").agg(F.max(value_col).alias("_bmax"))
