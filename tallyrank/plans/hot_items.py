@@ -120,6 +120,42 @@ def hot_items_by_behavior(spark: SparkSession, data_dir: str, n: int = TOP_N) ->
     return ranked.select("behavior", "window_end_ms", "rank", "item_id", "event_count")
 
 
+def hot_items_per_category(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """The ``n`` most-viewed items of every category in every 30-minute window
+    sliding by 5 minutes (ties by item id): a leaderboard per shelf.
+
+    The count is keyed by (window, category, item); an item keeps one
+    category, so the ranking partition is (window, category) and the partial
+    top-N runs before the shuffle as for the overall board.
+    """
+    log = read_table(spark, data_dir, "behavior_log")
+    views = page_views(log).where(F.col("ts").isNotNull() & F.col("item_id").isNotNull()
+                                  & F.col("category_id").isNotNull())
+    counts = windowed_counts(views, seconds_to_time("ts"), ["category_id", "item_id"],
+                             WINDOW_SIZE, WINDOW_SLIDE, "view_count")
+    ranked = rank_within(with_window_bounds(counts, start=None), ["window_end_ms", "category_id"],
+                         [F.col("view_count").desc(), F.col("item_id").asc()], n)
+    return ranked.select("window_end_ms", "category_id", "rank", "item_id", "view_count")
+
+
+def unique_viewer_hot_items(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
+    """The ten items with the most distinct viewing users in every 30-minute
+    window sliding by 5 minutes (ties by item id).
+
+    Repeated views by one user count once, so a single user reloading a page
+    cannot lift an item.  Distinct (window, item, user) triples are formed by
+    a grouping that combines partially before the shuffle, then counted.
+    """
+    log = read_table(spark, data_dir, "behavior_log")
+    views = page_views(log).where(F.col("ts").isNotNull() & F.col("item_id").isNotNull()
+                                  & F.col("user_id").isNotNull())
+    pairs = views.select(event_window(seconds_to_time("ts"), WINDOW_SIZE, WINDOW_SLIDE).alias("window"),
+                         "item_id", "user_id").distinct()
+    counts = pairs.groupBy("window", "item_id").agg(F.count(F.lit(1)).alias("viewer_count"))
+    ranked = top_n(with_window_bounds(counts, start=None), ["window_end_ms"], "viewer_count", "item_id", n)
+    return ranked.select("window_end_ms", "rank", "item_id", "viewer_count")
+
+
 def ranking_text_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each ranking row as the text line ``rank itemId viewCount``, written to a
     text folder; returns the rows with their window and rank."""
@@ -326,3 +362,23 @@ SELECT strftime(make_timestamp((window_end_ms - 1) * 1000), '%Y-%m-%d') AS day,
   view_count
 FROM ({TOP_ITEMS_SQL})
 """
+
+TOP_ITEMS_PER_CATEGORY_SQL = """
+WITH v AS (SELECT category_id, item_id, ts * 1000 AS t FROM behavior_log
+           WHERE behavior = 'pv' AND ts IS NOT NULL AND item_id IS NOT NULL AND category_id IS NOT NULL),
+w AS (SELECT category_id, item_id, (t // 300000 - i) * 300000 + 1800000 AS we FROM v, range(0, 6) r(i)),
+c AS (SELECT we, category_id, item_id, count(*) AS n FROM w GROUP BY ALL)
+SELECT we AS window_end_ms, category_id, rank, item_id, n AS view_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY we, category_id ORDER BY n DESC, item_id) - 1 AS rank FROM c
+) WHERE rank < 3
+"""
+
+TOP_ITEMS_BY_VIEWERS_SQL = """
+WITH v AS (SELECT item_id, user_id, ts * 1000 AS t FROM behavior_log
+           WHERE behavior = 'pv' AND ts IS NOT NULL AND item_id IS NOT NULL AND user_id IS NOT NULL),
+w AS (SELECT DISTINCT item_id, user_id, (t // 300000 - i) * 300000 + 1800000 AS we FROM v, range(0, 6) r(i)),
+c AS (SELECT we, item_id, count(*) AS n FROM w GROUP BY ALL)
+SELECT we AS window_end_ms, rank, item_id, n AS viewer_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY we ORDER BY n DESC, item_id) - 1 AS rank FROM c
+) WHERE rank < 10
+"""

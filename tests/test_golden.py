@@ -146,3 +146,20 @@ def test_strict_scan_fails_and_names_the_line(spark):
         strict_rows(parse_lines(lines), ["line_no"]).collect()
     good = spark.createDataFrame([(1, "1,2,3,pv,100")], "line_no long, line string")
     assert strict_rows(parse_lines(good), ["line_no"]).count() == 1
+
+
+def test_hot_items_job_rerun_changes_nothing(spark, tmp_path):
+    from tallyrank.plans.behavior_csv import publish_hot_items_from_lines
+
+    # made-up CSV lines, one of them malformed
+    lines = spark.createDataFrame([
+        (1, "1,10,1,pv,1704067200"), (2, "2,10,1,pv,1704067260"), (3, "3,20,1,pv,1704067320"),
+        (4, "oops"), (5, "4,20,1,buy,1704067380"),
+    ], "line_no long, line string")
+    folder = str(tmp_path / "job")
+    first = sorted(tuple(r) for r in publish_hot_items_from_lines(lines, folder).members().collect())
+    again = sorted(tuple(r) for r in publish_hot_items_from_lines(lines, folder).members().collect())
+    assert first == again
+    assert ("topN:10", 2.0, '{"itemId":10,"key":10,"rank":0,"scored":2.0,"viewCount":2}') in first
+    quarantine = spark.read.parquet(f"{folder}/quarantine").collect()
+    assert [(r.line_no, r.reason) for r in quarantine] == [(4, "field_count")]
