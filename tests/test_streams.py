@@ -91,3 +91,28 @@ def test_late_merge_matches_full_recompute_and_is_idempotent(spark, sf0001):
     assert_same_rows(once, duck(TOP_ITEMS_SQL, sf0001))
     merge_late_rows(table, log, log.where("log_offset > 500"))
     assert_same_rows(table.current(), duck(TOP_ITEMS_SQL, sf0001))
+
+
+def test_word_count_stream_over_text_files(spark, tmp_path):
+    from tallyrank.sources.text import text_file_lines
+    from tallyrank.streaming.words import WordCountStream
+
+    folder = tmp_path / "feed"
+    folder.mkdir()
+    # made-up text feed in two files
+    (folder / "a.txt").write_text("Hello, world!\n a b\n\n")
+    (folder / "b.txt").write_text("hello again\n!!!\n")
+    job = WordCountStream(spark, str(tmp_path / "job"), size="10 seconds", slide="5 seconds")
+    job.run(text_file_lines(spark, str(folder), streaming=True))
+    lines = text_file_lines(spark, str(folder)).collect()
+    assert len(lines) == 5
+    # no later arrival closes the files' windows, so nothing is emitted yet
+    assert job.counts().count() == 0
+    (folder / "c.txt").write_text("later\n")
+    import os, time
+    later = time.time() + 3600
+    os.utime(folder / "c.txt", (later, later))
+    job.run(text_file_lines(spark, str(folder), streaming=True))
+    totals = {r.word: r.n for r in job.counts().groupBy("word").agg({"word_count": "sum"})
+              .withColumnRenamed("sum(word_count)", "n").collect()}
+    assert totals == {"hello": 4, "world": 2, "again": 2, "": 4, "a": 2, "b": 2}
