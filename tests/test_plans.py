@@ -2,6 +2,7 @@
 top-N cut runs before the shuffle, and no Python runs in the hot path."""
 
 from tallyrank.plans import hot_items, weekly, words
+from tallyrank.sources.tables import read_table
 
 
 def plan_of(df) -> str:
@@ -9,7 +10,7 @@ def plan_of(df) -> str:
 
 
 def test_hot_items_pushes_the_view_filter_and_cuts_early(spark, sf0001):
-    plan = plan_of(hot_items.hot_items(spark, sf0001))
+    plan = plan_of(hot_items.top_items(read_table(spark, sf0001, "behavior_log")))
     assert "EqualTo(behavior,pv)" in plan
     assert "ReadSchema: struct<item_id:bigint,behavior:string,ts:bigint>" in plan
     assert plan.count("WindowGroupLimit") >= 2  # partial before the shuffle, final after
