@@ -127,26 +127,24 @@ class MachineIngest:
             hi = min(hi, upper)
         if hi is None or hi <= lo:
             return lo
-        raw = self.source.read_range(lo, hi).persist()
-        try:
-            enriched = M.enrich(raw, self.source.tenants, lo, hi, with_micros=True)
-            stamped = with_prior_max(enriched, "id", "created_at_us", "prior_max_us")
-            carried = self._high_water()
-            if carried is not None:
-                stamped = stamped.withColumn(
-                    "prior_max_us", F.greatest("prior_max_us", F.lit(carried).cast("long")))
-            stamped = stamped.persist()
-            staging = f"{self.folder}/_staging/{uuid.uuid4().hex}"
-            stamped.write.parquet(f"{staging}/rows")
-            M.rejects(raw, lo, hi).write.parquet(f"{staging}/rejects")
-            top = stamped.agg(F.max("created_at_us").alias("m")).first()["m"]
-            high = top if carried is None else (carried if top is None else max(top, carried))
-            (self.spark.createDataFrame([(lo, hi, high)], "range_lo long, range_hi long, high_water long")
-             .write.parquet(f"{staging}/high_water"))
-            self._commit(staging, hi)
-            stamped.unpersist()
-        finally:
-            raw.unpersist()
+        # the range is read twice (rows, then rejects) rather than cached: a first
+        # run's range is the whole source, and a pushed-down scan is cheaper
+        raw = self.source.read_range(lo, hi)
+        enriched = M.enrich(raw, self.source.tenants, lo, hi, with_micros=True)
+        stamped = with_prior_max(enriched, "id", "created_at_us", "prior_max_us")
+        carried = self._high_water()
+        if carried is not None:
+            stamped = stamped.withColumn(
+                "prior_max_us", F.greatest("prior_max_us", F.lit(carried).cast("long")))
+        staging = f"{self.folder}/_staging/{uuid.uuid4().hex}"
+        stamped.write.parquet(f"{staging}/rows")
+        M.rejects(raw, lo, hi).write.parquet(f"{staging}/rejects")
+        top = (self.spark.read.schema(LANDED_SCHEMA).parquet(f"{staging}/rows")
+               .agg(F.max("created_at_us").alias("m")).first()["m"])
+        high = top if carried is None else (carried if top is None else max(top, carried))
+        (self.spark.createDataFrame([(lo, hi, high)], "range_lo long, range_hi long, high_water long")
+         .write.parquet(f"{staging}/high_water"))
+        self._commit(staging, hi)
         return hi
 
     def _commit(self, staging: str, hi: int) -> None:

@@ -44,7 +44,6 @@ class ArrivalLanding:
         self.required = list(required)
         self.side_outputs = dict(side_outputs or {})
         self.prepare = prepare
-        self._landed_schema = None
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -73,15 +72,17 @@ class ArrivalLanding:
             if carried is not None:
                 stamped = stamped.withColumn(
                     "prior_max", F.greatest(F.col("prior_max"), F.lit(carried).cast(good.schema[self.time_col].dataType)))
-            stamped = stamped.persist()
-            stamped.write.mode("overwrite").parquet(f"{self.path('landed')}/batch_id={batch_id}")
+            landed_path = f"{self.path('landed')}/batch_id={batch_id}"
+            stamped.write.mode("overwrite").parquet(landed_path)
+            # side outputs and the high water read the landed files back
+            landed = self.spark.read.schema(stamped.schema).parquet(landed_path)
             for name, fn in self.side_outputs.items():
-                fn(stamped).write.mode("overwrite").parquet(f"{self.path(name)}/batch_id={batch_id}")
-            high = stamped.agg(F.max(self.time_col).alias("m")).first()["m"]
+                fn(landed).write.mode("overwrite").parquet(f"{self.path(name)}/batch_id={batch_id}")
+            high = landed.agg(F.max(self.time_col).alias("m")).first()["m"]
             top = high if carried is None else (carried if high is None else max(high, carried))
-            (self.spark.createDataFrame([(batch_id, top)], f"batch_id long, high_water {good.schema[self.time_col].dataType.simpleString()}")
+            time_type = good.schema[self.time_col].dataType.simpleString()
+            (self.spark.createDataFrame([(batch_id, top)], f"batch_id long, high_water {time_type}")
              .write.mode("overwrite").parquet(f"{self.path('high_water')}/batch_id={batch_id}"))
-            stamped.unpersist()
         finally:
             batch.unpersist()
 
