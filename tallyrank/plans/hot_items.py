@@ -26,8 +26,8 @@ from tallyrank.operators.upsert import last_write_wins
 from tallyrank.operators.windows import windowed_counts, with_window_bounds
 from tallyrank.session import run_folder
 from tallyrank.sinks.boards import BoardStore
-from tallyrank.sinks.tables import (VersionedTable, day_of_seconds, day_start_seconds, merge_windows,
-                                    write_day_partitions, write_table)
+from tallyrank.sinks.tables import (VersionedTable, day_of_seconds, day_start_seconds, day_table,
+                                    merge_windows, write_day_partitions, write_table)
 from tallyrank.sinks.text import write_lines
 from tallyrank.sources.tables import read_table
 
@@ -237,7 +237,7 @@ def backfill_days(spark: SparkSession, log: DataFrame, table_path: str,
                   first_day: str | None = None, last_day: str | None = None) -> None:
     """Recompute hot items for ``[first_day, last_day]`` (all days when not
     given) and replace exactly those day partitions of the results table."""
-    write_day_partitions(hot_items_for_days(log, first_day, last_day), table_path)
+    write_day_partitions(hot_items_for_days(log, first_day, last_day), table_path, RESULTS_SCHEMA)
 
 
 def hot_items_backfill(spark: SparkSession, data_dir: str, table_path: str | None = None,
@@ -256,7 +256,7 @@ def hot_items_backfill(spark: SparkSession, data_dir: str, table_path: str | Non
             rerun = (day_of_seconds(lo + third), day_of_seconds(hi - third))
     if rerun is not None:
         backfill_days(spark, log, path, *rerun)
-    by_day = spark.read.schema(RESULTS_SCHEMA + ", day string").parquet(path)
+    by_day = day_table(spark, path, RESULTS_SCHEMA).read()
     return by_day.select("day", "window_end_ms", "rank", "item_id", "view_count")
 
 

@@ -3,7 +3,8 @@
 ``BoardStore`` keeps the boards as a Parquet table bucketed by a hash of the
 set key.  Publishing a DataFrame of writes reduces them together with the
 current state of the touched buckets -- last write wins per (set key, score)
-by write order -- and replaces only those buckets.  All members of one set
+by write order -- and commits those buckets as a new version
+(``sinks.commit.PartitionVersions``); nothing is overwritten.  All members of one set
 key live in one bucket and are written by one task, so a set key is written
 from one place at a time; replaying a batch of writes reduces to the same
 state, so publishing is idempotent.
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.operators.ordering import with_group_position
-from tallyrank.session import shared_root
+from tallyrank.sinks.commit import PartitionVersions
 
 DEFAULT_BUCKETS = 64
 
@@ -38,45 +39,40 @@ def reduce_writes(writes: DataFrame, order_by: Sequence[str]) -> DataFrame:
 
 
 class BoardStore:
-    """Boards kept as a bucketed Parquet table under ``path``."""
+    """Boards kept as a Parquet table under ``path``, bucketed by set key."""
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.path = path.rstrip("/")
         self.buckets = buckets
-        self._published = False
 
-    def _state(self, schema) -> DataFrame | None:
-        if not self._published and not _exists(self.spark, self.path):
-            return None
-        self._published = True
-        return self.spark.read.schema(schema).parquet(self.path)
+    def _table(self, order_type: str | None = None) -> PartitionVersions:
+        schema = "set_key string, score double, member string"
+        if order_type:
+            schema += f", write_order {order_type}"
+        return PartitionVersions(self.spark, self.path, "bucket", schema)
 
     def publish(self, writes: DataFrame, order_by: Sequence[str]) -> None:
-        """Upsert ``writes`` (``set_key, score, member`` and the order columns)."""
-        batch = reduce_writes(writes, order_by).withColumn("bucket", _bucket(self.buckets))
-        state = self._state(batch.schema)
-        if state is not None:
+        """Upsert ``writes`` (``set_key, score, member`` and the order columns).
+
+        The touched buckets are merged with their current members and
+        committed as a new version of those buckets; other buckets keep
+        their current version.
+        """
+        batch = reduce_writes(writes, order_by).withColumn("bucket", _bucket(self.buckets).cast("string"))
+        table = self._table(batch.schema["write_order"].dataType.simpleString())
+        if table.versions():
             touched = batch.select("bucket").distinct()
-            current = state.join(F.broadcast(touched), "bucket", "left_semi")
+            current = table.read().join(F.broadcast(touched), "bucket", "left_semi")
             batch = batch.unionByName(current)
         merged = (batch.groupBy("bucket", "set_key", "score")
                   .agg(F.max_by("member", "write_order").alias("member"),
                        F.max("write_order").alias("write_order")))
-        # materialise before replacing the buckets it was read from
-        shared_root(self.spark)
-        merged = merged.checkpoint(eager=True)
-        (merged.repartition("bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path))
-        self._published = True
+        table.write(merged.repartition("bucket"))
 
     def members(self) -> DataFrame:
         """``set_key, score, member`` of every board."""
-        schema = "set_key string, score double, member string"
-        state = self._state(schema)
-        if state is None:
-            return self.spark.createDataFrame([], schema)
-        return state.select("set_key", "score", "member")
+        return self._table().read().select("set_key", "score", "member")
 
     def read_sets(self) -> DataFrame:
         """``set_key, position, score, member``: each set in ascending score order."""
@@ -115,10 +111,3 @@ def publish_to_clients(writes: DataFrame, order_by: Sequence[str],
             client.close()
 
     routed.select("set_key", "score", "member", "write_order").foreachPartition(send)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)

@@ -1,8 +1,9 @@
 """Result tables that are rewritten in parts.
 
 ``write_day_partitions`` replaces only the day partitions present in the
-DataFrame it writes (dynamic partition overwrite), so a backfill of some
-days leaves every other day as it was and a rerun never duplicates rows.
+DataFrame it writes, by committing them as a new version of those days, so a
+backfill of some days leaves every other day as it was and a rerun never
+duplicates rows.
 
 ``VersionedTable`` keeps immutable snapshots ``v=<n>``; a snapshot counts
 once Spark's job commit has marked it complete, and readers take the newest
@@ -18,19 +19,24 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyrank.sinks.commit import PartitionVersions, write_once
 from tallyrank.streaming.runner import path_exists
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a Parquet table at ``path`` and return the written table."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as a new Parquet table at ``path`` and return the written table."""
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_day_partitions(df: DataFrame, path: str, day_col: str = "day") -> None:
-    """Replace the ``day_col`` partitions of ``path`` that ``df`` holds."""
-    (df.repartition(day_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(day_col).parquet(path))
+def day_table(spark: SparkSession, path: str, schema: str, day_col: str = "day") -> PartitionVersions:
+    """A results table partitioned by day whose days are replaced by new versions."""
+    return PartitionVersions(spark, path, day_col, schema)
+
+
+def write_day_partitions(df: DataFrame, path: str, schema: str, day_col: str = "day") -> None:
+    """Replace the ``day_col`` partitions of the table at ``path`` that ``df`` holds."""
+    day_table(df.sparkSession, path, schema, day_col).write(df.repartition(day_col))
 
 
 class VersionedTable:
@@ -64,7 +70,7 @@ class VersionedTable:
     def commit(self, df: DataFrame) -> int:
         versions = self.versions()
         version = (versions[-1] + 1) if versions else 1
-        df.write.mode("overwrite").parquet(f"{self.path}/v={version:010d}")
+        write_once(df, f"{self.path}/v={version:010d}")
         return version
 
 

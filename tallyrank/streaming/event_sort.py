@@ -10,7 +10,7 @@ SQL.  Rows are held as state keyed by (event_time, event_id) and released in
 append mode once the watermark reaches their time.  Spark emits unordered
 rows, so the order is carried as data: each micro-batch numbers its released
 rows by (event_time, event_id) after the rows released by earlier batches
-(their count is kept per batch id), and writes them under its batch id.
+(their count is kept per batch id), and commits them once under its batch id.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyrank.functions.time import time_to_millis
 from tallyrank.operators.ordering import with_global_position
+from tallyrank.sinks.commit import exists, write_once
 from tallyrank.streaming.landing import ArrivalLanding
 from tallyrank.streaming.runner import path_exists, read_or_empty, run_to_completion
 
@@ -64,15 +65,17 @@ class EventSortStream:
         return int(row["n"] or 0)
 
     def _emit(self, released: DataFrame, batch_id: int) -> None:
+        if exists(self.spark, f"{self.folder}/released_counts/batch_id={batch_id}"):
+            return  # a replayed batch: its rows and count are committed
         rows = released.select("event_id", "event_time", F.expr("explode(array_repeat(1, cast(n AS int)))"))
         offset = self._released_before(batch_id)
         numbered = with_global_position(rows, ["event_time", "event_id"], "_p")
         out = numbered.select((F.col("_p") + F.lit(offset)).alias("position"), "event_id",
                               time_to_millis("event_time").alias("event_time_ms")).persist()
-        out.write.mode("overwrite").parquet(f"{self.folder}/released/batch_id={batch_id}")
+        write_once(out, f"{self.folder}/released/batch_id={batch_id}")
         n = out.count()
-        (self.spark.createDataFrame([(batch_id, n)], "batch_id long, n long")
-         .write.mode("overwrite").parquet(f"{self.folder}/released_counts/batch_id={batch_id}"))
+        write_once(self.spark.createDataFrame([(batch_id, n)], "batch_id long, n long"),
+                   f"{self.folder}/released_counts/batch_id={batch_id}")
         out.unpersist()
 
     def release_stream(self) -> DataFrame:

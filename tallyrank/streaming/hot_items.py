@@ -12,8 +12,8 @@ rule, applied per row), and counts page views per (window, item) in append
 mode.  The count is ``count_if`` over every behaviour, so rows that are not
 page views still advance the watermark.  Each micro-batch emits the windows
 the watermark has closed -- complete counts -- and ``foreachBatch`` ranks
-them with the batch top-N and writes counts and rankings under the batch id,
-so a replayed micro-batch rewrites, never duplicates.  Checkpoints of both
+them with the batch top-N and commits counts and rankings once under the
+batch id, so a replayed micro-batch never duplicates them.  Checkpoints of both
 stages let a stopped job resume where it left off.
 """
 
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyrank.functions.time import event_window, seconds_to_time, window_end_ms
 from tallyrank.operators.ranking import top_n
+from tallyrank.sinks.commit import write_once
 from tallyrank.streaming.landing import ArrivalLanding
 from tallyrank.streaming.runner import read_or_empty, run_to_completion
 
@@ -74,10 +75,10 @@ class HotItemsStream:
     def _emit(self, closed: DataFrame, batch_id: int) -> None:
         counts = closed.where(F.col("view_count") > 0).select(
             window_end_ms("window").alias("window_end_ms"), "item_id", "view_count").persist()
-        counts.write.mode("overwrite").parquet(f"{self.folder}/counts/batch_id={batch_id}")
+        write_once(counts, f"{self.folder}/counts/batch_id={batch_id}")
         ranked = top_n(counts, ["window_end_ms"], "view_count", "item_id", self.n)
-        (ranked.select("window_end_ms", "rank", "item_id", "view_count")
-         .write.mode("overwrite").parquet(f"{self.folder}/rankings/batch_id={batch_id}"))
+        write_once(ranked.select("window_end_ms", "rank", "item_id", "view_count"),
+                   f"{self.folder}/rankings/batch_id={batch_id}")
         counts.unpersist()
 
     def counting_stream(self) -> DataFrame:

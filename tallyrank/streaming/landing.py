@@ -11,8 +11,9 @@ positions).  Each micro-batch is landed by ``foreachBatch``:
 * rows are written to ``landed/batch_id=<n>``, optional side outputs to
   ``<name>/batch_id=<n>``, and the batch's high water last.
 
-Every write replaces the folder of its batch id, so a micro-batch that is
-replayed after a failure rewrites the same rows: landing is exactly-once.
+Every output of a batch is committed once under its batch id
+(``sinks.commit.write_once``); a micro-batch replayed after a failure finds
+its outputs committed and writes nothing, so landing is exactly-once.
 Downstream jobs read ``landed`` as a file stream; ``prior_max`` lets them
 apply the zero-delay lateness rule row by row instead of per micro-batch.
 """
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.operators.lateness import with_prior_max
+from tallyrank.sinks.commit import write_once
 from tallyrank.sources.tables import spread_over_cores
 from tallyrank.streaming.runner import path_exists, read_or_empty, run_to_completion
 
@@ -62,8 +64,7 @@ class ArrivalLanding:
             ok = F.lit(True)
             for c in self.required:
                 ok = ok & F.col(c).isNotNull()
-            bad = batch.where(~ok)
-            bad.write.mode("overwrite").parquet(f"{self.path('quarantine')}/batch_id={batch_id}")
+            write_once(batch.where(~ok), f"{self.path('quarantine')}/batch_id={batch_id}")
             good = batch.where(ok)
             if self.prepare is not None:
                 good = self.prepare(good)
@@ -73,16 +74,16 @@ class ArrivalLanding:
                 stamped = stamped.withColumn(
                     "prior_max", F.greatest(F.col("prior_max"), F.lit(carried).cast(good.schema[self.time_col].dataType)))
             landed_path = f"{self.path('landed')}/batch_id={batch_id}"
-            stamped.write.mode("overwrite").parquet(landed_path)
+            write_once(stamped, landed_path)
             # side outputs and the high water read the landed files back
             landed = self.spark.read.schema(stamped.schema).parquet(landed_path)
             for name, fn in self.side_outputs.items():
-                fn(landed).write.mode("overwrite").parquet(f"{self.path(name)}/batch_id={batch_id}")
+                write_once(fn(landed), f"{self.path(name)}/batch_id={batch_id}")
             high = landed.agg(F.max(self.time_col).alias("m")).first()["m"]
             top = high if carried is None else (carried if high is None else max(high, carried))
             time_type = good.schema[self.time_col].dataType.simpleString()
-            (self.spark.createDataFrame([(batch_id, top)], f"batch_id long, high_water {time_type}")
-             .write.mode("overwrite").parquet(f"{self.path('high_water')}/batch_id={batch_id}"))
+            write_once(self.spark.createDataFrame([(batch_id, top)], f"batch_id long, high_water {time_type}"),
+                       f"{self.path('high_water')}/batch_id={batch_id}")
         finally:
             batch.unpersist()
 

@@ -22,6 +22,7 @@ from tallyrank.functions.time import event_window
 from tallyrank.operators.windows import with_window_bounds
 from tallyrank.plans.weekly import WEEK, bottom_distinct, week_board_writes
 from tallyrank.sinks.boards import BoardStore
+from tallyrank.sinks.commit import exists, write_once
 from tallyrank.sources.ingest import MachineIngest
 from tallyrank.streaming.runner import read_or_empty, run_to_completion
 
@@ -66,11 +67,12 @@ class WeeklyGrowthStream:
     def _emit(self, closed: DataFrame, batch_id: int) -> None:
         counts = with_window_bounds(closed).select(
             "window_start_ms", "window_end_ms", "tenant_id", "tenant_name", "machine_count").persist()
-        counts.write.mode("overwrite").parquet(f"{self.folder}/counts/batch_id={batch_id}")
         ranked = bottom_distinct(counts, self.n).persist()
-        ranked.write.mode("overwrite").parquet(f"{self.folder}/rankings/batch_id={batch_id}")
-        if self.boards is not None:
+        if self.boards is not None and not exists(self.spark, f"{self.folder}/rankings/batch_id={batch_id}"):
+            # publishing is idempotent, so a replay that published already changes nothing
             self.boards.publish(week_board_writes(ranked), ["window_start_ms", "rank"])
+        write_once(counts, f"{self.folder}/counts/batch_id={batch_id}")
+        write_once(ranked, f"{self.folder}/rankings/batch_id={batch_id}")
         ranked.unpersist()
         counts.unpersist()
 

@@ -2,8 +2,8 @@
 
 ``WordCountStream`` counts tokens in sliding windows of each line's arrival
 time with a zero-delay watermark, emitting each window once, when the
-watermark closes it (append mode), and writing it under the micro-batch id
-so a replay rewrites instead of duplicating.
+watermark closes it (append mode), and committing it once under the
+micro-batch id so a replay does not duplicate it.
 
 ``ClockWordCounts`` counts on the processing clock, as a socket job without
 event time does: each micro-batch stamps its lines with the current time,
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from tallyrank.functions.render import word_count_line
 from tallyrank.functions.text import tokenize
 from tallyrank.functions.time import event_window, window_end_ms, window_start_ms
+from tallyrank.sinks.commit import write_once
+from tallyrank.sinks.text import write_lines
 from tallyrank.streaming.runner import read_or_empty, run_to_completion
 
 COUNTS_SCHEMA = "window_start_ms long, window_end_ms long, word string, word_count long"
@@ -44,7 +46,7 @@ class WordCountStream:
         self.size, self.slide = size, slide
 
     def _emit(self, closed: DataFrame, batch_id: int) -> None:
-        _flat(closed).write.mode("overwrite").parquet(f"{self.folder}/counts/batch_id={batch_id}")
+        write_once(_flat(closed), f"{self.folder}/counts/batch_id={batch_id}")
 
     def run(self, lines: DataFrame) -> None:
         counts = _window_counts(lines.withWatermark("arrival_ts", "0 seconds"), "arrival_ts",
@@ -61,7 +63,7 @@ class WordCountStream:
         """Write ``(word,count)`` lines to a text folder; return the rows written."""
         lines = self.counts().select("window_end_ms", "word", "word_count",
                                      word_count_line("word", "word_count").alias("line"))
-        lines.select("line").write.mode("overwrite").text(path)
+        write_lines(lines, path)
         return lines
 
 
@@ -74,7 +76,7 @@ class ClockWordCounts:
         self.size, self.slide = size, slide
 
     def _emit(self, updated: DataFrame, batch_id: int) -> None:
-        _flat(updated).write.mode("overwrite").parquet(f"{self.folder}/updates/batch_id={batch_id}")
+        write_once(_flat(updated), f"{self.folder}/updates/batch_id={batch_id}")
 
     def run(self, lines: DataFrame) -> None:
         stamped = lines.withColumn("processing_time", F.current_timestamp())
