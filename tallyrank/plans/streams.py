@@ -69,8 +69,11 @@ def stream_event_time_sort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events the one-second watermark drops, from the stream's side output table."""
-    return run_event_sort_stream(spark, data_dir).late_rows()
+    """The events the one-second watermark drops, from the side output table
+    the landing stage of the sort stream writes."""
+    job = EventSortStream(spark, run_folder(spark, "event-landing"))
+    job.landing.run(stream_table(spark, data_dir, "disordered_events"))
+    return job.late_rows()
 
 
 def sql_stream_view(spark: SparkSession, data_dir: str) -> DataFrame:

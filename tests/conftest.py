@@ -35,7 +35,10 @@ def sf0001():
 
 @pytest.fixture(scope="session")
 def odd():
-    return f"{DATA_ROOT}/odd"
+    folder = f"{DATA_ROOT}/odd"
+    if not os.path.isdir(folder):
+        pytest.skip("no folder of odd rows beside the scale folders")
+    return folder
 
 
 def duck(sql: str, data_dir: str) -> pd.DataFrame:
