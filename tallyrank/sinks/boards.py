@@ -61,13 +61,13 @@ class BoardStore:
         """
         batch = reduce_writes(writes, order_by).withColumn("bucket", _bucket(self.buckets).cast("string"))
         table = self._table(batch.schema["write_order"].dataType.simpleString())
+        merged = batch  # already one row per (set_key, score)
         if table.versions():
             touched = batch.select("bucket").distinct()
             current = table.read().join(F.broadcast(touched), "bucket", "left_semi")
-            batch = batch.unionByName(current)
-        merged = (batch.groupBy("bucket", "set_key", "score")
-                  .agg(F.max_by("member", "write_order").alias("member"),
-                       F.max("write_order").alias("write_order")))
+            merged = (batch.unionByName(current).groupBy("bucket", "set_key", "score")
+                      .agg(F.max_by("member", "write_order").alias("member"),
+                           F.max("write_order").alias("write_order")))
         table.write(merged.repartition("bucket"))
 
     def members(self) -> DataFrame:
