@@ -35,10 +35,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
 def spread_over_cores(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the session's cores when it has fewer
     partitions than cores; otherwise return it unchanged."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # a session without direct access to the scan's partitions
+    return df.repartition(cores) if splits < cores else df
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,

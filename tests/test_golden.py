@@ -163,3 +163,13 @@ def test_hot_items_job_rerun_changes_nothing(spark, tmp_path):
     assert ("topN:10", 2.0, '{"itemId":10,"key":10,"rank":0,"scored":2.0,"viewCount":2}') in first
     quarantine = spark.read.parquet(f"{folder}/quarantine").collect()
     assert [(r.line_no, r.reason) for r in quarantine] == [(4, "field_count")]
+
+
+def test_keyset_page_after_a_cursor(spark, sf0001):
+    from conftest import assert_same_rows, duck
+    from tallyrank.plans.weekly import ENRICHED_MACHINES_SQL, keyset_page
+
+    expected = duck(f"""
+        SELECT e.* FROM ({ENRICHED_MACHINES_SQL}) e
+        WHERE e.id IN (SELECT id FROM machine WHERE id > 150 ORDER BY id LIMIT 25)""", sf0001)
+    assert_same_rows(keyset_page(spark, sf0001, cursor=150, page_size=25), expected)
