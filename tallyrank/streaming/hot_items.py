@@ -9,8 +9,8 @@ Stage 2 reads the landed rows as a file stream with a zero-delay watermark on
 event time, expands each row into its sliding windows, drops a row from the
 windows that ended at or before its ``prior_max`` (the zero-delay lateness
 rule, applied per row), and counts page views per (window, item) in append
-mode.  The count is ``count_if`` over every behaviour, so rows that are not
-page views still advance the watermark.  Each micro-batch emits the windows
+mode.  Rows that are not page views are filtered after the watermark, so they
+still advance event time but never enter the state.  Each micro-batch emits the windows
 the watermark has closed -- complete counts -- and ``foreachBatch`` ranks
 them with the batch top-N and commits counts and rankings once under the
 batch id, so a replayed micro-batch never duplicates them.  Checkpoints of both
@@ -83,12 +83,14 @@ class HotItemsStream:
 
     def counting_stream(self) -> DataFrame:
         landed = self.landing.landed_stream(LANDED_SCHEMA).withWatermark("event_time", "0 seconds")
-        windows = landed.select(event_window("event_time", self.size, self.slide).alias("window"),
-                                "item_id", "behavior", "prior_max")
+        # the view filter names the event-time column, so Spark keeps it above the
+        # watermark: every row advances event time, only views reach the state
+        views = landed.where((F.col("behavior") == F.lit("pv")) | F.col("event_time").isNull())
+        windows = views.select(event_window("event_time", self.size, self.slide).alias("window"),
+                               "item_id", "prior_max")
         on_time = windows.where(F.col("prior_max").isNull()
                                 | (F.unix_seconds(F.col("window.end")) > F.col("prior_max")))
-        return on_time.groupBy("window", "item_id").agg(
-            F.count_if(F.col("behavior") == F.lit("pv")).alias("view_count"))
+        return on_time.groupBy("window", "item_id").agg(F.count(F.lit(1)).alias("view_count"))
 
     def run(self, source: DataFrame) -> None:
         """Process every file available in ``source`` through both stages."""

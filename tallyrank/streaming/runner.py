@@ -22,6 +22,8 @@ def use_disk_backed_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
         # commit a change log per batch instead of uploading a full snapshot
         spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+        # skip the read before every write that only keeps a row count metric
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
 
 
 def run_to_completion(writer: DataStreamWriter, timeout_s: float | None = None) -> None:
