@@ -33,13 +33,17 @@ DEFAULT_MIN_WIDTH = 1 << 16
 
 
 def with_prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str = "prior_max",
-                   max_blocks: int = DEFAULT_MAX_BLOCKS, min_width: int = DEFAULT_MIN_WIDTH) -> DataFrame:
+                   max_blocks: int = DEFAULT_MAX_BLOCKS, min_width: int = DEFAULT_MIN_WIDTH,
+                   bounds: tuple[int | None, int | None] | None = None) -> DataFrame:
     """Add ``out_col``: max of ``value_col`` over rows with a smaller ``order_col``
-    (NULL when there is none)."""
-    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
+    (NULL when there is none).  ``bounds`` is the (min, max) of ``order_col``
+    when the caller already has it."""
+    if bounds is None:
+        row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
+        bounds = (row["lo"], row["hi"])
+    if bounds[0] is None:
         return df.withColumn(out_col, F.lit(None).cast(df.schema[value_col].dataType))
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
+    lo, hi = int(bounds[0]), int(bounds[1])
     width = max(min_width, -(-(hi - lo + 1) // max_blocks))
     # integer division keeps block numbers exact for any 64-bit position
     block = F.expr(f"(`{order_col}` - CAST({lo} AS BIGINT)) div CAST({width} AS BIGINT)")

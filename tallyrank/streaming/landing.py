@@ -69,7 +69,10 @@ class ArrivalLanding:
             if self.prepare is not None:
                 good = self.prepare(good)
             carried = self._carried(batch_id)
-            stamped = with_prior_max(good, self.order_col, self.time_col, "prior_max")
+            stats = good.agg(F.min(self.order_col).alias("lo"), F.max(self.order_col).alias("hi"),
+                             F.max(self.time_col).alias("high")).first()
+            stamped = with_prior_max(good, self.order_col, self.time_col, "prior_max",
+                                     bounds=(stats["lo"], stats["hi"]))
             if carried is not None:
                 stamped = stamped.withColumn(
                     "prior_max", F.greatest(F.col("prior_max"), F.lit(carried).cast(good.schema[self.time_col].dataType)))
@@ -79,7 +82,7 @@ class ArrivalLanding:
             landed = self.spark.read.schema(stamped.schema).parquet(landed_path)
             for name, fn in self.side_outputs.items():
                 write_once(fn(landed), f"{self.path(name)}/batch_id={batch_id}")
-            high = landed.agg(F.max(self.time_col).alias("m")).first()["m"]
+            high = stats["high"]
             top = high if carried is None else (carried if high is None else max(high, carried))
             time_type = good.schema[self.time_col].dataType.simpleString()
             write_once(self.spark.createDataFrame([(batch_id, top)], f"batch_id long, high_water {time_type}"),
