@@ -94,9 +94,11 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The word-count job: text lines in, ``(word,count)`` lines written to a text folder."""
-    job = run_word_count_stream(spark, data_dir)
-    return job.write_lines(f"{job.folder}/lines")
+    """The word-count job: text lines in, ``(word,count)`` lines out, each
+    micro-batch committing its lines to a text folder."""
+    job = WordCountStream(spark, run_folder(spark, "word-count-job"), text_lines=True)
+    job.run(stream_table(spark, data_dir, "text_lines"))
+    return job.lines()
 
 
 def clock_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,6 @@ from tallyrank.functions.render import word_count_line
 from tallyrank.functions.text import tokenize
 from tallyrank.functions.time import event_window, window_end_ms, window_start_ms
 from tallyrank.sinks.commit import write_once
-from tallyrank.sinks.text import write_lines
 from tallyrank.streaming.runner import read_or_empty, run_to_completion
 
 COUNTS_SCHEMA = "window_start_ms long, window_end_ms long, word string, word_count long"
@@ -40,13 +39,20 @@ def _flat(counts: DataFrame) -> DataFrame:
 class WordCountStream:
     """Sliding-window token counts on arrival time, closed windows only."""
 
-    def __init__(self, spark: SparkSession, folder: str, size: str = "10 seconds", slide: str = "5 seconds"):
+    def __init__(self, spark: SparkSession, folder: str, size: str = "10 seconds", slide: str = "5 seconds",
+                 text_lines: bool = False):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.size, self.slide = size, slide
+        self.text_lines = text_lines
 
     def _emit(self, closed: DataFrame, batch_id: int) -> None:
-        write_once(_flat(closed), f"{self.folder}/counts/batch_id={batch_id}")
+        counts = _flat(closed).persist()
+        write_once(counts, f"{self.folder}/counts/batch_id={batch_id}")
+        if self.text_lines:
+            lines = counts.select(word_count_line("word", "word_count").alias("value"))
+            write_once(lines, f"{self.folder}/text/batch_id={batch_id}", fmt="text")
+        counts.unpersist()
 
     def run(self, lines: DataFrame) -> None:
         counts = _window_counts(lines.withWatermark("arrival_ts", "0 seconds"), "arrival_ts",
@@ -59,12 +65,15 @@ class WordCountStream:
         return read_or_empty(self.spark, f"{self.folder}/counts", COUNTS_SCHEMA).select(
             "window_start_ms", "window_end_ms", "word", "word_count")
 
-    def write_lines(self, path: str) -> DataFrame:
-        """Write ``(word,count)`` lines to a text folder; return the rows written."""
-        lines = self.counts().select("window_end_ms", "word", "word_count",
-                                     word_count_line("word", "word_count").alias("line"))
-        write_lines(lines, path)
-        return lines
+    def lines(self) -> DataFrame:
+        """``window_end_ms, word, word_count, line`` of every emitted count;
+        with ``text_lines`` each micro-batch also commits its lines under
+        ``<folder>/text`` as plain text."""
+        return self.counts().select("window_end_ms", "word", "word_count",
+                                    word_count_line("word", "word_count").alias("line"))
+
+    def text_folder(self) -> str:
+        return f"{self.folder}/text"
 
 
 class ClockWordCounts:

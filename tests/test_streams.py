@@ -116,3 +116,14 @@ def test_word_count_stream_over_text_files(spark, tmp_path):
     totals = {r.word: r.n for r in job.counts().groupBy("word").agg({"word_count": "sum"})
               .withColumnRenamed("sum(word_count)", "n").collect()}
     assert totals == {"hello": 4, "world": 2, "again": 2, "": 4, "a": 2, "b": 2}
+
+
+def test_word_count_job_writes_text_lines(spark, sf0001):
+    from tallyrank.sources.tables import stream_table
+    from tallyrank.streaming.words import WordCountStream
+
+    job = WordCountStream(spark, scratch() + "/job", text_lines=True)
+    job.run(stream_table(spark, sf0001, "text_lines"))
+    written = sorted(r.value for r in spark.read.text(job.text_folder()).collect())
+    assert written == sorted(r.line for r in job.lines().collect())
+    assert written
