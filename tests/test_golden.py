@@ -173,3 +173,14 @@ def test_keyset_page_after_a_cursor(spark, sf0001):
         SELECT e.* FROM ({ENRICHED_MACHINES_SQL}) e
         WHERE e.id IN (SELECT id FROM machine WHERE id > 150 ORDER BY id LIMIT 25)""", sf0001)
     assert_same_rows(keyset_page(spark, sf0001, cursor=150, page_size=25), expected)
+
+
+def test_strict_scan_leaves_no_rows_behind(spark, tmp_path, odd):
+    import glob
+
+    from tallyrank.plans.behavior_csv import csv_behavior_strict_scan
+
+    output = str(tmp_path / "strict")
+    with pytest.raises(Exception, match="malformed CSV line"):
+        csv_behavior_strict_scan(spark, odd, output=output)
+    assert glob.glob(f"{output}/**/*.parquet", recursive=True) == []
