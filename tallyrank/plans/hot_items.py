@@ -22,7 +22,6 @@ from tallyrank.functions.render import item_rank_member, rank_line, set_key
 from tallyrank.functions.time import event_window, seconds_to_time, utc_day
 from tallyrank.operators.heavy import heavy_hitters
 from tallyrank.operators.ranking import rank_within, top_n
-from tallyrank.operators.upsert import last_write_wins
 from tallyrank.operators.windows import windowed_counts, with_window_bounds
 from tallyrank.session import run_folder
 from tallyrank.sinks.boards import BoardStore

@@ -5,7 +5,6 @@ import random
 import tempfile
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from tallyrank.operators.heavy import heavy_hitters
 from tallyrank.operators.lateness import with_prior_max
