@@ -127,3 +127,17 @@ def test_word_count_job_writes_text_lines(spark, sf0001):
     written = sorted(r.value for r in spark.read.text(job.text_folder()).collect())
     assert written == sorted(r.line for r in job.lines().collect())
     assert written
+
+
+def test_one_file_per_micro_batch_matches_the_per_row_rule(spark, sf0001):
+    log = read_table(spark, sf0001, "behavior_log")
+    root = scratch()
+    cuts = [0, 250, 500, 800, 10 ** 12]
+    for i in range(4):  # written one after another, so file times follow arrival order
+        part = log.where((F.col("log_offset") > cuts[i]) & (F.col("log_offset") <= cuts[i + 1]))
+        part.coalesce(1).write.parquet(f"{root}/source/part-{i}")
+    job = HotItemsStream(spark, f"{root}/job")
+    job.run(spark.readStream.schema(BEHAVIOR_LOG).option("maxFilesPerTrigger", 1).parquet(f"{root}/source/*"))
+    batches = spark.read.parquet(f"{root}/job/stage1/high_water").count()
+    assert batches >= 4
+    assert_same_rows(job.rankings(), duck(STREAM_TOP_ITEMS_SQL, sf0001))
