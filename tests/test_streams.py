@@ -141,3 +141,23 @@ def test_one_file_per_micro_batch_matches_the_per_row_rule(spark, sf0001):
     batches = spark.read.parquet(f"{root}/job/stage1/high_water").count()
     assert batches >= 4
     assert_same_rows(job.rankings(), duck(STREAM_TOP_ITEMS_SQL, sf0001))
+
+
+def test_csv_parser_runs_on_a_stream_of_text_files(spark, tmp_path):
+    from tallyrank.sources.csv import parse_lines, read_lines, rejected_rows, valid_rows
+    from tallyrank.streaming.runner import run_to_completion
+
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    # made-up CSV lines: two valid, one with a letter in a number, one too short
+    (feed / "a.csv").write_text("1,2,3,pv,100\n1,x,3,pv,100\n4,5,6,buy,200\n1,2,3\n")
+    parsed = parse_lines(read_lines(spark, str(feed), streaming=True))
+    out = tmp_path / "out"
+    for name, frame in [("rows", valid_rows(parsed, ["source_file"])),
+                        ("rejects", rejected_rows(parsed, ["source_file", "line"]))]:
+        run_to_completion(frame.writeStream.format("parquet").option("path", str(out / name))
+                          .option("checkpointLocation", str(out / f"_ck_{name}")))
+    rows = sorted((r.user_id, r.behavior, r.ts) for r in spark.read.parquet(str(out / "rows")).collect())
+    assert rows == [(1, "pv", 100), (4, "buy", 200)]
+    rejects = sorted((r.line, r.reason) for r in spark.read.parquet(str(out / "rejects")).collect())
+    assert rejects == [("1,2,3", "field_count"), ("1,x,3,pv,100", "bad_number")]
