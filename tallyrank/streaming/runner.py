@@ -7,6 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+SHUFFLE_PARTITIONS_CONF = "spark.sql.shuffle.partitions"
+SPARK_DEFAULT_SHUFFLE_PARTITIONS = "200"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -33,8 +35,17 @@ def run_to_completion(writer: DataStreamWriter, timeout_s: float | None = None)
     advances the watermark so that windows it closes are emitted.  The query
     resumes from its checkpoint on the next run.
     """
-    use_disk_backed_state(SparkSession.getActiveSession())
-    query = writer.trigger(availableNow=True).start()
+    spark = SparkSession.getActiveSession()
+    use_disk_backed_state(spark)
+    # a new stateful query fixes its state partitions from the shuffle setting;
+    # Spark's untouched default of 200 is replaced by the cluster's core count
+    shuffle = spark.conf.get(SHUFFLE_PARTITIONS_CONF)
+    if shuffle == SPARK_DEFAULT_SHUFFLE_PARTITIONS:
+        spark.conf.set(SHUFFLE_PARTITIONS_CONF, str(spark.sparkContext.defaultParallelism))
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS_CONF, shuffle)
     try:
         query.awaitTermination(timeout_s)
     finally:
