@@ -13,6 +13,15 @@ from pyspark.sql import functions as F
 MS_PER_DAY = 86_400_000
 
 
+_UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+
+
+def duration_seconds(duration: str) -> int:
+    """'30 minutes' -> 1800."""
+    number, unit = duration.split()
+    return int(number) * _UNIT_SECONDS[unit.rstrip("s")]
+
+
 def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.functions.render import item_rank_member, rank_line, set_key
-from tallyrank.functions.time import event_window, seconds_to_time, utc_day
+from tallyrank.functions.time import duration_seconds, event_window, seconds_to_time, utc_day
 from tallyrank.operators.heavy import heavy_hitters
 from tallyrank.operators.ranking import rank_within, top_n
 from tallyrank.operators.windows import windowed_counts, with_window_bounds
@@ -218,7 +218,7 @@ def hot_items_for_days(log: DataFrame, first_day: str | None = None, last_day: s
     filter on ``ts`` that reaches the scan).
     """
     if first_day is not None:
-        lo = day_start_seconds(first_day) - _duration_seconds(size)
+        lo = day_start_seconds(first_day) - duration_seconds(size)
         hi = day_start_seconds(last_day) + 86_400
         log = log.where((F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(hi)))
     ranked = top_items(log, size, slide, n).withColumn("day", utc_day(F.col("window_end_ms") - F.lit(1)))
@@ -227,11 +227,6 @@ def hot_items_for_days(log: DataFrame, first_day: str | None = None, last_day: s
     return ranked.select("day", "window_end_ms", "rank", "item_id", "view_count")
 
 
-def _duration_seconds(duration: str) -> int:
-    number, unit = duration.split()
-    return int(number) * {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
-
-
 def backfill_days(spark: SparkSession, log: DataFrame, table_path: str,
                   first_day: str | None = None, last_day: str | None = None) -> None:
     """Recompute hot items for ``[first_day, last_day]`` (all days when not

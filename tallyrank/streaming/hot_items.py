@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrank.functions.time import event_window, seconds_to_time, window_end_ms
+from tallyrank.functions.time import duration_seconds, event_window, seconds_to_time, window_end_ms
 from tallyrank.operators.ranking import top_n
 from tallyrank.sinks.commit import write_once
 from tallyrank.streaming.landing import ArrivalLanding
@@ -36,15 +36,9 @@ LATE_SCHEMA = "log_offset long, item_id long, ts long, lateness_s long, dropped_
 QUARANTINE_SCHEMA = "log_offset long, user_id long, item_id long, category_id int, behavior string, ts long"
 
 
-def _seconds(duration: str) -> int:
-    number, unit = duration.split()
-    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
-    return int(number) * scale
-
-
 def late_views(size: str, slide: str) -> callable:
     """Side output: page views that miss at least one of their windows."""
-    size_s, slide_s = _seconds(size), _seconds(slide)
+    size_s, slide_s = duration_seconds(size), duration_seconds(slide)
     n_windows = size_s // slide_s
 
     def pick(stamped: DataFrame) -> DataFrame:
