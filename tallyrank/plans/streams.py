@@ -34,6 +34,14 @@ def hot_items_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_hot_items_stream(spark, data_dir).rankings()
 
 
+def hot_categories_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most-viewed categories per 30-minute/5-minute window, computed
+    by the stream with the same per-row lateness rule as its hot items."""
+    job = HotItemsStream(spark, run_folder(spark, "hot-categories-stream"), key="category_id")
+    job.run(stream_table(spark, data_dir, "behavior_log"))
+    return job.rankings()
+
+
 def item_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-item view counts of the closed windows, as the stream emits them."""
     return run_hot_items_stream(spark, data_dir).counts()
@@ -257,3 +265,13 @@ SELECT 'machineIncrease:' || window_start_ms AS set_key, machine_count::DOUBLE A
   || coalesce(',"tenantName":' || to_json(tenant_name), '') || '}}', window_start_ms * 100 + rank) AS member
 FROM r GROUP BY 1, 2
 """
+
+STREAM_TOP_CATEGORIES_SQL = _ARRIVAL_WATERMARK_SQL + """,
+v AS (SELECT category_id AS k, ts, m FROM b WHERE behavior = 'pv' AND ts IS NOT NULL AND category_id IS NOT NULL),
+w AS (SELECT k, (ts // 300 - i) * 300 + 1800 AS we, m FROM v, range(0, 6) r(i)),
+c AS (SELECT we * 1000 AS window_end_ms, k AS category_id, count(*) AS view_count FROM w
+      WHERE (m IS NULL OR we > m) AND we <= (SELECT max(ts) FROM behavior_log) GROUP BY ALL)
+SELECT window_end_ms, rank, category_id, view_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_end_ms ORDER BY view_count DESC, category_id) - 1 AS rank FROM c
+) WHERE rank < 10
+"""

@@ -5,9 +5,9 @@ DataFrame it writes, by committing them as a new version of those days, so a
 backfill of some days leaves every other day as it was and a rerun never
 duplicates rows.
 
-``VersionedTable`` keeps immutable snapshots ``v=<n>``; a snapshot counts
-once Spark's job commit has marked it complete, and readers take the newest
-complete one.  ``merge_windows`` builds the next snapshot of a per-window
+``VersionedTable`` keeps immutable snapshots ``v=<n>``; a snapshot is
+committed by renaming its staged folder into place, and readers take the
+newest committed one.  ``merge_windows`` builds the next snapshot of a per-window
 results table from the current one and a set of recomputed windows: rows of
 recomputed windows are replaced as a whole (changed ranks updated, new ones
 inserted, vanished ones deleted) and every other window is kept.

@@ -57,10 +57,11 @@ class HotItemsStream:
     """Hot items over a folder of behaviour-log files, run as two streams."""
 
     def __init__(self, spark: SparkSession, folder: str, size: str = "30 minutes",
-                 slide: str = "5 minutes", n: int = 10):
+                 slide: str = "5 minutes", n: int = 10, key: str = "item_id"):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.size, self.slide, self.n = size, slide, n
+        self.key = key
         self.landing = ArrivalLanding(
             spark, f"{self.folder}/stage1", "log_offset", "ts", ["ts", "user_id", "item_id"],
             side_outputs={"late_rows": late_views(size, slide)},
@@ -68,10 +69,10 @@ class HotItemsStream:
 
     def _emit(self, closed: DataFrame, batch_id: int) -> None:
         counts = closed.where(F.col("view_count") > 0).select(
-            window_end_ms("window").alias("window_end_ms"), "item_id", "view_count").persist()
+            window_end_ms("window").alias("window_end_ms"), self.key, "view_count").persist()
         write_once(counts, f"{self.folder}/counts/batch_id={batch_id}")
-        ranked = top_n(counts, ["window_end_ms"], "view_count", "item_id", self.n)
-        write_once(ranked.select("window_end_ms", "rank", "item_id", "view_count"),
+        ranked = top_n(counts, ["window_end_ms"], "view_count", self.key, self.n)
+        write_once(ranked.select("window_end_ms", "rank", self.key, "view_count"),
                    f"{self.folder}/rankings/batch_id={batch_id}")
         counts.unpersist()
 
@@ -79,12 +80,13 @@ class HotItemsStream:
         landed = self.landing.landed_stream(LANDED_SCHEMA).withWatermark("event_time", "0 seconds")
         # the view filter names the event-time column, so Spark keeps it above the
         # watermark: every row advances event time, only views reach the state
-        views = landed.where((F.col("behavior") == F.lit("pv")) | F.col("event_time").isNull())
+        views = landed.where(((F.col("behavior") == F.lit("pv")) & F.col(self.key).isNotNull())
+                             | F.col("event_time").isNull())
         windows = views.select(event_window("event_time", self.size, self.slide).alias("window"),
-                               "item_id", "prior_max")
+                               self.key, "prior_max")
         on_time = windows.where(F.col("prior_max").isNull()
                                 | (F.unix_seconds(F.col("window.end")) > F.col("prior_max")))
-        return on_time.groupBy("window", "item_id").agg(F.count(F.lit(1)).alias("view_count"))
+        return on_time.groupBy("window", self.key).agg(F.count(F.lit(1)).alias("view_count"))
 
     def run(self, source: DataFrame) -> None:
         """Process every file available in ``source`` through both stages."""
@@ -94,13 +96,18 @@ class HotItemsStream:
                   .option("checkpointLocation", f"{self.folder}/_checkpoint/counting"))
         run_to_completion(writer)
 
+    def _key_type(self) -> str:
+        return "int" if self.key == "category_id" else "long"
+
     def rankings(self) -> DataFrame:
-        return read_or_empty(self.spark, f"{self.folder}/rankings", RANKS_SCHEMA).select(
-            "window_end_ms", "rank", "item_id", "view_count")
+        schema = RANKS_SCHEMA.replace("item_id long", f"{self.key} {self._key_type()}")
+        return read_or_empty(self.spark, f"{self.folder}/rankings", schema).select(
+            "window_end_ms", "rank", self.key, "view_count")
 
     def counts(self) -> DataFrame:
-        return read_or_empty(self.spark, f"{self.folder}/counts", COUNTS_SCHEMA).select(
-            "window_end_ms", "item_id", "view_count")
+        schema = COUNTS_SCHEMA.replace("item_id long", f"{self.key} {self._key_type()}")
+        return read_or_empty(self.spark, f"{self.folder}/counts", schema).select(
+            "window_end_ms", self.key, "view_count")
 
     def late_rows(self) -> DataFrame:
         return self.landing.side("late_rows", LATE_SCHEMA).select(
