@@ -128,12 +128,12 @@ def machine_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_weekly_stream(spark: SparkSession, data_dir: str, folder: str | None = None,
-                      publish: bool = False) -> WeeklyGrowthStream:
+                      publish: bool = False, ranking: str = "bottom_distinct") -> WeeklyGrowthStream:
     root = folder or run_folder(spark, "weekly-growth")
     ingest = MachineIngest(spark, f"{root}/ingest", machine_source(spark, data_dir))
     ingest.run()
     boards = BoardStore(spark, f"{root}/boards") if publish else None
-    job = WeeklyGrowthStream(spark, f"{root}/weekly", ingest, boards=boards)
+    job = WeeklyGrowthStream(spark, f"{root}/weekly", ingest, boards=boards, ranking=ranking)
     job.run()
     return job
 
@@ -144,6 +144,12 @@ def weekly_growth_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_weekly_stream(spark, data_dir).rankings()
 
 
+def weekly_top_tenants_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten tenants with the most new machines per closed week, computed
+    by the weekly stream with late machines dropped."""
+    return run_weekly_stream(spark, data_dir, ranking="top").rankings()
+
+
 def weekly_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly machine counts per tenant of closed weeks, as the stream emits them."""
     return run_weekly_stream(spark, data_dir).counts().select(
@@ -275,3 +281,11 @@ SELECT window_end_ms, rank, category_id, view_count FROM (
   SELECT *, row_number() OVER (PARTITION BY window_end_ms ORDER BY view_count DESC, category_id) - 1 AS rank FROM c
 ) WHERE rank < 10
 """
+
+STREAM_WEEK_TOP_SQL = f"""
+WITH c AS ({STREAM_WEEK_COUNTS_SQL})
+SELECT window_start_ms, window_start_ms + 604800000 AS window_end_ms, rank, tenant_id, tenant_name, machine_count
+FROM (SELECT *, row_number() OVER (PARTITION BY window_start_ms ORDER BY machine_count DESC, tenant_id) - 1 AS rank
+      FROM c)
+WHERE rank < 10
+"""

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.functions.time import event_window
+from tallyrank.operators.ranking import top_n
 from tallyrank.operators.windows import with_window_bounds
 from tallyrank.plans.weekly import WEEK, bottom_distinct, week_board_writes
 from tallyrank.sinks.boards import BoardStore
@@ -45,12 +46,16 @@ class WeeklyGrowthStream:
     """Weekly counts and bottom-ten rankings over an ingest's landed machines."""
 
     def __init__(self, spark: SparkSession, folder: str, ingest: MachineIngest, n: int = 10,
-                 boards: BoardStore | None = None):
+                 boards: BoardStore | None = None, ranking: str = "bottom_distinct"):
+        """``ranking`` is ``"bottom_distinct"`` (one tenant per distinct count,
+        the smallest counts: the published weekly board) or ``"top"`` (the
+        tenants with the most new machines, ties by tenant id)."""
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.ingest = ingest
         self.n = n
         self.boards = boards
+        self.ranking = ranking
 
     def counting_stream(self) -> DataFrame:
         landed = (self.ingest.landed_stream()
@@ -67,7 +72,12 @@ class WeeklyGrowthStream:
     def _emit(self, closed: DataFrame, batch_id: int) -> None:
         counts = with_window_bounds(closed).select(
             "window_start_ms", "window_end_ms", "tenant_id", "tenant_name", "machine_count").persist()
-        ranked = bottom_distinct(counts, self.n).persist()
+        if self.ranking == "top":
+            ranked = top_n(counts, ["window_start_ms"], "machine_count", "tenant_id", self.n).select(
+                "window_start_ms", "window_end_ms", "rank", "tenant_id", "tenant_name", "machine_count")
+        else:
+            ranked = bottom_distinct(counts, self.n)
+        ranked = ranked.persist()
         if self.boards is not None and not exists(self.spark, f"{self.folder}/rankings/batch_id={batch_id}"):
             # publishing is idempotent, so a replay that published already changes nothing
             self.boards.publish(week_board_writes(ranked), ["window_start_ms", "rank"])
