@@ -27,6 +27,7 @@ from tallyrank.sources import machines as M
 from tallyrank.sources.tables import read_table
 
 WEEK = "7 days"
+WEEK_MS = 7 * 86_400_000
 TOP_N = 10
 BOARD_PREFIX = "machineIncrease"
 PAGE_SIZE = 100
@@ -109,6 +110,24 @@ def weekly_tenant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tenant_week_counts(enriched_machines(spark, data_dir))
 
 
+def weekly_tenant_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tenant's new machines per 7-day window next to its count in the
+    previous window (0 when it had none) and the difference.
+
+    The previous week is found by an equi-join on (tenant, window start - 7
+    days) of the weekly counts with themselves: both sides hold one row per
+    (week, tenant), so a tenant with many machines is still one row a week.
+    """
+    counts = weekly_tenant_counts(spark, data_dir)
+    previous = counts.select(
+        (F.col("window_start_ms") + F.lit(WEEK_MS)).alias("window_start_ms"), "tenant_id",
+        F.col("machine_count").alias("previous_count"))
+    joined = counts.join(previous, ["window_start_ms", "tenant_id"], "left")
+    prior = F.coalesce(F.col("previous_count"), F.lit(0)).cast("long")
+    return joined.select("window_start_ms", "tenant_id", "tenant_name", "machine_count",
+                         prior.alias("previous_count"), (F.col("machine_count") - prior).alias("growth"))
+
+
 def weekly_distinct_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window, one tenant per distinct machine count: the smallest tenant id."""
     counts = weekly_tenant_counts(spark, data_dir)
@@ -233,3 +252,10 @@ WEEK_BOARD_SQL = f"""
 SELECT set_key, score, arg_max(member, window_start_ms * 100 + rank) AS member
 FROM ({WEEK_PAYLOADS_SQL}) GROUP BY set_key, score
 """
+
+TENANT_WEEK_GROWTH_SQL = f"""
+WITH c AS ({TENANT_WEEK_COUNTS_SQL})
+SELECT c.window_start_ms, c.tenant_id, c.tenant_name, c.machine_count,
+  coalesce(p.machine_count, 0) AS previous_count, c.machine_count - coalesce(p.machine_count, 0) AS growth
+FROM c LEFT JOIN c p ON p.tenant_id = c.tenant_id AND p.window_start_ms = c.window_start_ms - 604800000
+"""
