@@ -23,9 +23,18 @@ from tallyrank.streaming.weekly import WeeklyGrowthStream, late_machines
 from tallyrank.streaming.words import ClockWordCounts, WordCountStream
 
 
+# a backlog of files lands in micro-batches of at most this many files; the
+# landing carries its high water from batch to batch, so any split is exact
+FILES_PER_TRIGGER = 1000
+
+
+def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return stream_table(spark, data_dir, name, max_files_per_trigger=FILES_PER_TRIGGER)
+
+
 def run_hot_items_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> HotItemsStream:
     job = HotItemsStream(spark, folder or run_folder(spark, "hot-items-stream"))
-    job.run(stream_table(spark, data_dir, "behavior_log"))
+    job.run(_stream(spark, data_dir, "behavior_log"))
     return job
 
 
@@ -38,7 +47,7 @@ def hot_categories_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most-viewed categories per 30-minute/5-minute window, computed
     by the stream with the same per-row lateness rule as its hot items."""
     job = HotItemsStream(spark, run_folder(spark, "hot-categories-stream"), key="category_id")
-    job.run(stream_table(spark, data_dir, "behavior_log"))
+    job.run(_stream(spark, data_dir, "behavior_log"))
     return job.rankings()
 
 
@@ -51,7 +60,7 @@ def late_behavior_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views the zero-delay stream drops from at least one window, from
     the side output the landing stage writes."""
     job = HotItemsStream(spark, run_folder(spark, "behavior-landing"))
-    job.landing.run(stream_table(spark, data_dir, "behavior_log"))
+    job.landing.run(_stream(spark, data_dir, "behavior_log"))
     return job.late_rows()
 
 
@@ -59,14 +68,14 @@ def behavior_log_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The behaviour log landed from a file stream with event time; rows
     without a time are quarantined."""
     job = HotItemsStream(spark, run_folder(spark, "behavior-landing"))
-    job.landing.run(stream_table(spark, data_dir, "behavior_log"))
+    job.landing.run(_stream(spark, data_dir, "behavior_log"))
     return job.landed().select("log_offset", "user_id", "item_id", "category_id", "behavior", "ts",
                                "event_time")
 
 
 def run_event_sort_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> EventSortStream:
     job = EventSortStream(spark, folder or run_folder(spark, "event-sort-stream"))
-    job.run(stream_table(spark, data_dir, "disordered_events"))
+    job.run(_stream(spark, data_dir, "disordered_events"))
     return job
 
 
@@ -80,19 +89,19 @@ def late_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events the one-second watermark drops, from the side output table
     the landing stage of the sort stream writes."""
     job = EventSortStream(spark, run_folder(spark, "event-landing"))
-    job.landing.run(stream_table(spark, data_dir, "disordered_events"))
+    job.landing.run(_stream(spark, data_dir, "disordered_events"))
     return job.late_rows()
 
 
 def sql_stream_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """``SELECT event_time`` over the event stream registered as a SQL view."""
-    return projected_view_stream(spark, stream_table(spark, data_dir, "disordered_events"),
+    return projected_view_stream(spark, _stream(spark, data_dir, "disordered_events"),
                                  run_folder(spark, "stream-view"))
 
 
 def run_word_count_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> WordCountStream:
     job = WordCountStream(spark, folder or run_folder(spark, "word-count-stream"))
-    job.run(stream_table(spark, data_dir, "text_lines"))
+    job.run(_stream(spark, data_dir, "text_lines"))
     return job
 
 
@@ -105,14 +114,14 @@ def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word-count job: text lines in, ``(word,count)`` lines out, each
     micro-batch committing its lines to a text folder."""
     job = WordCountStream(spark, run_folder(spark, "word-count-job"), text_lines=True)
-    job.run(stream_table(spark, data_dir, "text_lines"))
+    job.run(_stream(spark, data_dir, "text_lines"))
     return job.lines()
 
 
 def clock_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts in 10 s / 5 s windows of the processing clock."""
     job = ClockWordCounts(spark, run_folder(spark, "clock-word-counts"))
-    job.run(stream_table(spark, data_dir, "text_lines"))
+    job.run(_stream(spark, data_dir, "text_lines"))
     return job.counts()
 
 
