@@ -81,3 +81,17 @@ def test_board_store_replay_changes_nothing(spark):
     store.publish(writes.where("batch_id = 2"), ["batch_id", "write_seq"])  # replayed batch
     assert sorted(tuple(r) for r in store.read_sets().collect()) == first
     assert first == [("topN:1", 0, 1.0, "c"), ("topN:1", 1, 2.0, "e"), ("topN:2", 0, 5.0, "d")]
+
+
+def test_group_position_with_a_hot_group(spark):
+    from tallyrank.operators.ordering import with_group_position
+
+    rnd = random.Random(5)
+    rows = [(0 if i % 3 == 0 else rnd.randint(1, 40), rnd.randint(0, 30), i) for i in range(900)]
+    df = spark.createDataFrame(rows, "g long, score long, id long")
+    got = {r.id: r.pos for r in with_group_position(df, ["g"], ["score", "id"], "pos").collect()}
+    expected = {}
+    for g in {r[0] for r in rows}:
+        members = sorted((s, i) for gg, s, i in rows if gg == g)
+        expected.update({i: p for p, (_, i) in enumerate(members)})
+    assert got == expected
