@@ -11,7 +11,8 @@
    large-star and small-star steps.
 4. Where a bucket still holds several components, the members of different
    components are compared as well, in blocks of bounded size, so no link is
-   lost because two documents were paired with a third one only.
+   lost because two documents were paired with a third one only.  One link is
+   reported for each document and component.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from tallyrank.llm.words import as_bytes, hash_sequences, hash_words, mix, runs
 
 BANDS, ROWS = 25, 5
 #: Members of one bucket that are compared in one task at a time.
-BLOCK = 2048
+BLOCK = 1024
 
 _random = np.random.default_rng(7)
 _FACTORS = (_random.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1))[:, None]
@@ -63,47 +64,48 @@ def minima(shingles: np.ndarray) -> np.ndarray:
 
 
 def _bands(least: np.ndarray) -> np.ndarray:
-    rows = least.reshape(BANDS, ROWS).astype(np.uint64) * _ROW_FACTORS
-    return mix(rows.sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+    """The bucket of each band, for one signature or a table of them."""
+    rows = least.reshape(*least.shape[:-1], BANDS, ROWS).astype(np.uint64) * _ROW_FACTORS
+    return mix(rows.sum(axis=-1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, bands, signatures = [], [], [], []
+            sizes, keys, bands = [], [], []
             for _, own in _shingle_sets(batch, words):
                 sizes.append(len(own))
                 keys.append(xxhash.xxh3_128_digest(own.tobytes()) if len(own) else None)
-                least = minima(own)
-                bands.append(_bands(least) if len(own) else None)
-                signatures.append(least.tobytes() if len(own) else None)
+                bands.append(_bands(minima(own)) if len(own) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.array(bands, pa.list_(pa.int64())), pa.array(signatures, pa.binary())],
-                ["doc_id", "n_shingles", "set_key", "bands", "signature"])
+                 pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_key", "bands"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sketch, "doc_id long, n_shingles long, set_key binary, bands array<long>, signature binary")
+        sketch, "doc_id long, n_shingles long, set_key binary, bands array<long>")
 
 
 def _full_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """``doc_id, signature, shingles`` of the documents in ``ids``."""
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [own.view(np.int64) for _, own in _shingle_sets(batch, words)]
+            sets = [own for _, own in _shingle_sets(batch, words)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
+                [batch.column("doc_id"), pa.array([minima(own).tobytes() for own in sets], pa.binary()),
+                 pa.array([np.sort(own.view(np.int64)) for own in sets], pa.list_(pa.int64()))],
+                ["doc_id", "signature", "shingles"])
 
     wanted = docs.select(F.col("doc_id").cast("long"), "text").join(ids.select("doc_id"), "doc_id", "left_semi")
-    return wanted.mapInArrow(full, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"])
+    return wanted.mapInArrow(full, "doc_id long, signature binary, shingles array<long>").dropDuplicates(["doc_id"])
 
 
 def _least_agreement(percent: int) -> int:
-    """Signature places in which two similar sets agree, less 5.5 standard deviations."""
+    """Signature places in which two similar sets agree, less 4 standard deviations."""
     n, p = BANDS * ROWS, percent / 100
-    return max(1, int(n * p - 5.5 * (n * p * (1 - p)) ** 0.5))
+    return max(1, int(n * p - 4 * (n * p * (1 - p)) ** 0.5))
 
 
-def _agreeing(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+def _agreeing(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``(a, b)`` whose signatures agree as often as those of similar sets do."""
     least = _least_agreement(percent)
 
@@ -115,7 +117,7 @@ def _agreeing(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
                 same = pa.array((left == right).sum(axis=1) >= least)
                 yield batch.select(["a", "b"]).filter(same)
 
-    side = lambda end: sketches.select(F.col("doc_id").alias(end), F.col("signature").alias(f"s{end}"))
+    side = lambda end: sets.select(F.col("doc_id").alias(end), F.col("signature").alias(f"s{end}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "sa", "sb").mapInArrow(
         agree, "a long, b long")
 
@@ -128,12 +130,22 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(100 * shared >= percent * union).select("a", "b")
 
 
-def _across_components(members: DataFrame, sketches: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Agreeing pairs of one bucket whose members are in different components.
+def _similar(one: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of the other sets share at least ``percent`` of their union with ``one`` (sorted, not empty)."""
+    sizes = np.array([len(x) for x in others])
+    values = np.concatenate(others)
+    there = one[np.minimum(np.searchsorted(one, values), len(one) - 1)] == values
+    shared = np.add.reduceat(there.astype(np.int64), np.cumsum(sizes) - sizes)
+    return 100 * shared >= percent * (len(one) + sizes - shared)
+
+
+def _across_components(members: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Links between members of one bucket that are in different components.
 
     A bucket's members in the component of its smallest member stay in blocks
     of their own; the others are sent to every block, and compared among
-    themselves in the blocks numbered below zero.
+    themselves in the blocks numbered below zero.  Two members are compared in
+    the bucket of the first band in which they agree.
     """
     least = _least_agreement(percent)
     of = components.select(F.col("node").alias("doc_id"), "component")
@@ -157,18 +169,26 @@ def _across_components(members: DataFrame, sketches: DataFrame, components: Data
     rows = (placed.join(open_buckets, "bucket")
             .select("bucket", "doc_id", "component", F.explode(blocks).alias("to"))
             .select("bucket", "to.block", "to.guest", "doc_id", "component")
-            .join(sketches.select("doc_id", "signature"), "doc_id"))
+            .join(sets, "doc_id"))
 
     def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
         ids, component, guest = (table.column(c).to_numpy() for c in ("doc_id", "component", "guest"))
+        bucket, block = table.column("bucket")[0].as_py(), table.column("block")[0].as_py()
         signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), dtype=np.uint32)
         signatures = signatures.reshape(len(ids), -1)
+        bands = _bands(signatures)
+        shingles = [x.values.to_numpy() for x in table.column("shingles")]
         found = []
         hosts = np.flatnonzero(~guest)
-        for i in (range(len(ids)) if table.column("block")[0].as_py() < 0 else np.flatnonzero(guest)):
+        for i in range(len(ids)) if block < 0 else np.flatnonzero(guest):
             others = hosts[component[hosts] != component[i]]
-            near = others[(signatures[others] == signatures[i]).sum(axis=1) >= least]
-            found += [(min(ids[i], ids[j]), max(ids[i], ids[j])) for j in near]
+            others = others[(signatures[others] == signatures[i]).sum(axis=1) >= least]
+            others = others[bands[i][(bands[others] == bands[i]).argmax(axis=1)] == bucket]
+            if len(others):
+                linked = others[_similar(shingles[i], [shingles[j] for j in others], percent)]
+                for j in linked[np.unique(component[linked], return_index=True)[1]]:
+                    found.append((ids[i], ids[j]))
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()),
                          "b": pa.array([b for _, b in found], pa.int64())})
 
@@ -203,13 +223,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     members = written(buckets.join(shared.where("center != last").drop("last"), "bucket").distinct(), "members")
 
     member_ids = members.select("doc_id").distinct()
-    signatures = written(named.select("doc_id", "signature").join(member_ids, "doc_id", "left_semi")
-                         .dropDuplicates(["doc_id"]), "signatures")
     sets = written(_full_sets(docs, member_ids, words), "shingle-sets")
     pairs = members.where("doc_id != center").select(F.col("center").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = written(_confirmed(_agreeing(pairs, signatures, percent), sets, percent), "confirmed")
+    links = written(_confirmed(_agreeing(pairs, sets, percent), sets, percent), "confirmed")
     components = connected_components(links)
-    more = _confirmed(_across_components(members, signatures, components, percent), sets, percent)
+    more = _across_components(members, sets, components, percent)
     components = connected_components(
         components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
