@@ -24,11 +24,13 @@ def tokenize(value: Column | str, pattern: str = SEPARATOR, word_char: str = WOR
     """``array<string>`` of the lower-cased tokens of a line."""
     v = col_of(value)
     low = F.lower(v)
-    trimmed = F.regexp_replace(low, pattern + r"\z", "")
+    parts = F.split(low, pattern, -1)
+    # separators at the end leave one empty part behind the last word
+    ended = F.when(F.element_at(parts, -1) == F.lit(""), F.slice(parts, F.lit(1), F.size(parts) - 1)).otherwise(parts)
     return (
         F.when(v == F.lit(""), F.array(F.lit("")))
         .when(~low.rlike(word_char), F.array().cast("array<string>"))
-        .otherwise(F.split(trimmed, pattern, -1))
+        .otherwise(ended)
     )
 
 

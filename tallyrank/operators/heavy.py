@@ -1,89 +1,31 @@
-"""Heavy hitters with a bounded count error (mergeable Misra-Gries summaries).
+"""Heavy hitters with a bounded count error.
 
-For inputs too large to count every key exactly, each task summarises its
-rows per group into at most ``capacity`` counters: it counts its keys,
-subtracts the (capacity+1)-th largest count from every count and keeps the
-positive remainders.  A key loses at most n_task / (capacity + 1) that way,
-so after the summaries are summed across tasks (a small shuffle of at most
-``capacity`` rows per task and group) every estimate is below the true count
-by at most n_group / (capacity + 1).  Group totals are carried exactly.
-
-With ``capacity + 1 >= 1 / error`` the estimates are within ``error * n`` of
-the true counts; reporting estimates at or above ``(support - error) * n``
-returns every key whose share is at least ``support`` and no key whose share
-is below ``support - 2 * error``.
+For inputs with too many distinct keys to count each, Spark's ``approx_top_k``
+keeps a frequent-items sketch of fixed size per group in every task and merges
+the sketches, so a group ships one sketch per task however many keys it holds.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
-
-
-def _summarise(groups: Sequence[str], key: str, capacity: int):
-    keys = list(groups) + [key]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [pa.Table.from_batches([b]).group_by(keys).aggregate([([], "count_all")])
-                 for b in batches if b.num_rows]
-        if not parts:
-            return
-        counts = pa.concat_tables(parts).group_by(keys).aggregate([("count_all", "sum")])
-        order = [(g, "ascending") for g in groups] + [("count_all_sum", "descending")]
-        counts = counts.take(pc.sort_indices(counts, sort_keys=order))
-        c = counts["count_all_sum"].to_numpy()
-        n = len(c)
-        # rows are sorted by group: mark where each group starts
-        new_group = np.zeros(n, dtype=bool)
-        new_group[0] = True
-        for g in groups:
-            col = counts[g].to_numpy(zero_copy_only=False)
-            new_group[1:] |= col[1:] != col[:-1]
-        starts = np.flatnonzero(new_group)
-        group_of = np.cumsum(new_group) - 1
-        position = np.arange(n) - starts[group_of]
-        # the (capacity + 1)-th largest count of each group, 0 when the group is smaller
-        cut = np.zeros(len(starts), dtype=np.int64)
-        at_cut = position == capacity
-        cut[group_of[at_cut]] = c[at_cut]
-        estimate = c - cut[group_of]
-        keep = estimate > 0
-        kept = counts.filter(pa.array(keep)).select(keys)
-        kept = kept.append_column("c", pa.array(estimate[keep], pa.int64()))
-        kept = kept.append_column("is_total", pa.array(np.zeros(int(keep.sum()), dtype=bool)))
-        totals = counts.take(pa.array(starts)).select(list(groups))
-        totals = totals.append_column(key, pa.nulls(len(starts), counts.schema.field(key).type))
-        totals = totals.append_column("c", pa.array(np.add.reduceat(c, starts), pa.int64()))
-        totals = totals.append_column("is_total", pa.array(np.ones(len(starts), dtype=bool)))
-        yield from pa.concat_tables([kept, totals]).to_batches()
-
-    return run
 
 
-def heavy_hitters(df: DataFrame, groups: Sequence[str], key: str, support: float,
-                  error: float) -> DataFrame:
+def heavy_hitters(df: DataFrame, groups: Sequence[str], key: str, support: float, error: float) -> DataFrame:
     """``*groups, key, est_count, group_total`` for every key whose share of
-    its group may be at least ``support``."""
-    capacity = math.ceil(1.0 / error)
-    if not groups:
-        # one group over everything: a constant key, joined to a one-row total
-        return heavy_hitters(df.withColumn("_all", F.lit(0)), ["_all"], key, support, error).drop("_all")
-    fields = [df.schema[g] for g in groups] + [df.schema[key]]
-    schema = StructType([StructField(f.name, f.dataType, True) for f in fields]
-                        + [StructField("c", LongType(), False),
-                           StructField("is_total", BooleanType(), False)])
-    partial = df.select(*groups, key).mapInArrow(_summarise(groups, key, capacity), schema)
-    merged = partial.groupBy(*groups, "is_total", key).agg(F.sum("c").alias("c"))
-    totals = merged.where("is_total").select(*groups, F.col("c").alias("group_total"))
-    counts = merged.where(~F.col("is_total")).select(*groups, key, F.col("c").alias("est_count"))
-    floor = F.lit(support - error) * F.col("group_total")
-    # one total per group: as many rows as groups, never more than the counters
-    joined = counts.join(totals, list(groups), "inner")
-    return joined.where(F.col("est_count") >= floor).select(*groups, key, "est_count", "group_total")
+    its group may be at least ``support``.
+
+    Counts are off by at most ``error`` times the group's rows; a sketch of n
+    items errs by at most 3.5 / n of them.  Group totals are exact.  Null keys
+    are not counted.
+    """
+    items = math.ceil(3.5 / error)
+    most = math.ceil(1 / (support - error))
+    tops = df.where(F.col(key).isNotNull()).groupBy(*groups).agg(
+        F.expr(f"approx_top_k(`{key}`, {most}, {max(items, most)})").alias("top"), F.count(F.lit(1)).alias("group_total"))
+    listed = tops.select(*groups, "group_total", F.inline("top").alias(key, "est_count"))
+    return listed.where(F.col("est_count") >= F.lit(support - error) * F.col("group_total")).select(
+        *groups, key, "est_count", "group_total")

@@ -9,13 +9,12 @@ M(r) is a prefix maximum over the arrival order.  A window over the whole
 table would put every row in one task, so it is computed in blocks of
 consecutive arrival positions:
 
-1. the arrival range is cut into equal-width blocks of at least
-   ``min_width`` positions and at most ``max_blocks`` blocks (one small
-   aggregate finds the range), so a block is a sizeable sort for one task
-   and the block table stays small;
-2. each block's maximum is aggregated (one row per block) and a running
-   maximum over the block table gives the maximum of all earlier blocks --
-   a table bounded by ``max_blocks`` rows, broadcast back;
+1. the rows are range-partitioned by arrival position, so blocks hold similar
+   numbers of rows however the positions are spaced, and written once with
+   their block's number;
+2. each block's maximum is aggregated, and a running maximum over the blocks
+   gives the maximum of all earlier ones -- a table with one row for each
+   range partition, broadcast back;
 3. inside each block a window ordered by arrival gives the maximum of the
    earlier rows of the same block.
 
@@ -28,31 +27,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_BLOCKS = 1 << 20
-DEFAULT_MIN_WIDTH = 1 << 16
+from tallyrank.session import run_folder
 
 
-def with_prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str = "prior_max",
-                   max_blocks: int = DEFAULT_MAX_BLOCKS, min_width: int = DEFAULT_MIN_WIDTH,
-                   bounds: tuple[int | None, int | None] | None = None) -> DataFrame:
+def with_prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str = "prior_max") -> DataFrame:
     """Add ``out_col``: max of ``value_col`` over rows with a smaller ``order_col``
-    (NULL when there is none).  ``bounds`` is the (min, max) of ``order_col``
-    when the caller already has it."""
-    if bounds is None:
-        row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
-        bounds = (row["lo"], row["hi"])
-    if bounds[0] is None:
-        return df.withColumn(out_col, F.lit(None).cast(df.schema[value_col].dataType))
-    lo, hi = int(bounds[0]), int(bounds[1])
-    width = max(min_width, -(-(hi - lo + 1) // max_blocks))
-    # integer division keeps block numbers exact for any 64-bit position
-    block = F.expr(f"(`{order_col}` - CAST({lo} AS BIGINT)) div CAST({width} AS BIGINT)")
-
-    tagged = df.withColumn("_blk", block)
+    (NULL when there is none)."""
+    spark = df.sparkSession
+    ranged = df.repartitionByRange(order_col).withColumn("_blk", F.spark_partition_id())
+    path = run_folder(spark, "arrival-blocks")
+    ranged.write.parquet(path)
+    tagged = spark.read.schema(ranged.schema).parquet(path)
+
     per_block = tagged.groupBy("_blk").agg(F.max(value_col).alias("_bmax"))
     earlier = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     before_block = per_block.select("_blk", F.max("_bmax").over(earlier).alias("_before"))
-
     same_block = (Window.partitionBy("_blk").orderBy(F.col(order_col))
                   .rangeBetween(Window.unboundedPreceding, -1))
     within = tagged.withColumn("_within", F.max(value_col).over(same_block))

@@ -3,9 +3,12 @@ include NULLs, copies and a hot key."""
 
 import random
 import tempfile
+import time
 
 import pandas as pd
+from pyspark.sql import functions as F
 
+from tallyrank.functions.text import tokenize
 from tallyrank.operators.heavy import heavy_hitters
 from tallyrank.operators.lateness import with_prior_max
 from tallyrank.operators.ordering import with_global_position
@@ -22,7 +25,7 @@ def test_prior_max_matches_brute_force(spark):
         if rnd.random() < 0.1:
             rows.append((offset, ts))  # a landed copy shares the offset
     df = spark.createDataFrame(rows, "o long, t long")
-    got = {(r.o, r.t, r.m) for r in with_prior_max(df, "o", "t", "m", max_blocks=16, min_width=8).collect()}
+    got = {(r.o, r.t, r.m) for r in with_prior_max(df, "o", "t", "m").collect()}
     expected = set()
     for o, t in rows:
         earlier = [x for p, x in rows if p < o and x is not None]
@@ -95,3 +98,24 @@ def test_group_position_with_a_hot_group(spark):
         members = sorted((s, i) for gg, s, i in rows if gg == g)
         expected.update({i: p for p, (_, i) in enumerate(members)})
     assert got == expected
+
+
+def test_prior_max_spreads_rows_beside_an_outlier(spark):
+    """One far position does not put all other rows into one block."""
+    rows = [(i, (i * 7919) % 1000) for i in range(5000)] + [(10**18, 5)]
+    got = with_prior_max(spark.createDataFrame(rows, "o long, t long").repartition(3), "o", "t", "m")
+    most, expected = None, {}
+    for position, value in rows:
+        expected[position] = most
+        most = value if most is None else max(most, value)
+    assert {r.o: r.m for r in got.collect()} == expected
+    sizes = spark.createDataFrame(rows, "o long, t long").repartitionByRange(4, "o").groupBy(
+        F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in sizes) < 2500
+
+
+def test_tokeniser_is_linear_in_separators(spark):
+    started = time.time()
+    line = "a" + "\u4e00" * 1_000_000 + "b"
+    assert spark.createDataFrame([(line,)], "v string").select(tokenize("v")).first()[0] == ["a", "b"]
+    assert time.time() - started < 20
