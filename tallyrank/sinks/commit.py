@@ -52,18 +52,23 @@ def rename_into_place(spark: SparkSession, source: str, target: str) -> bool:
 def write_once(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> bool:
     """Commit ``df`` at ``path`` unless something is committed there already.
 
-    Returns True when this call committed the output.
+    Returns True when this call committed the output and False when it found
+    an earlier one.  If another writer commits there meanwhile, or the rename
+    fails, the output is not visible and an error is raised.
     """
     spark = df.sparkSession
     if exists(spark, path):
         return False
-    parent, _, leaf = path.rstrip("/").rpartition("/")
-    staging = f"{parent}/_staging-{leaf}-{uuid.uuid4().hex}"
+    parent = path.rstrip("/").rpartition("/")[0]
+    # no "=" in the name: readers would take the folder for a partition
+    staging = f"{parent}/_staging-{uuid.uuid4().hex}"
     writer = df.write.format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(staging)
-    return rename_into_place(spark, staging, path)
+    if not rename_into_place(spark, staging, path):
+        raise FileExistsError(f"{path} was not committed: another writer was first, or the rename failed")
+    return True
 
 
 class PartitionVersions:
@@ -101,5 +106,6 @@ class PartitionVersions:
         """Commit the partitions present in ``df`` as a new version."""
         versions = self.versions()
         version = (versions[-1] + 1) if versions else 1
-        write_once(df, f"{self.path}/v={version:010d}", partition_by=[self.key])
+        if not write_once(df, f"{self.path}/v={version:010d}", partition_by=[self.key]):
+            raise FileExistsError(f"version {version} of {self.path} was committed by another writer")
         return version

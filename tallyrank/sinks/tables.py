@@ -70,7 +70,8 @@ class VersionedTable:
     def commit(self, df: DataFrame) -> int:
         versions = self.versions()
         version = (versions[-1] + 1) if versions else 1
-        write_once(df, f"{self.path}/v={version:010d}")
+        if not write_once(df, f"{self.path}/v={version:010d}"):
+            raise FileExistsError(f"version {version} of {self.path} was committed by another writer")
         return version
 
 
