@@ -23,13 +23,10 @@ from tallyrank.streaming.weekly import WeeklyGrowthStream, late_machines
 from tallyrank.streaming.words import ClockWordCounts, WordCountStream
 
 
-# a backlog of files lands in micro-batches of at most this many files; the
-# landing carries its high water from batch to batch, so any split is exact
-FILES_PER_TRIGGER = 1000
-
-
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_table(spark, data_dir, name, max_files_per_trigger=FILES_PER_TRIGGER)
+    """All files present form one micro-batch, so the order in which they were
+    written does not matter."""
+    return stream_table(spark, data_dir, name)
 
 
 def run_hot_items_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> HotItemsStream:

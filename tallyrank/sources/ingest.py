@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.operators.lateness import with_prior_max
+from tallyrank.session import run_folder
+from tallyrank.sinks.tables import write_table
 from tallyrank.sources import machines as M
 
 LANDED_SCHEMA = ("id long, tenant_id long, tenant_name string, machine_name string, category_id int, "
@@ -127,9 +129,8 @@ class MachineIngest:
             hi = min(hi, upper)
         if hi is None or hi <= lo:
             return lo
-        # the range is read twice (rows, then rejects) rather than cached: a first
-        # run's range is the whole source, and a pushed-down scan is cheaper
-        raw = self.source.read_range(lo, hi)
+        # the source is read once, so rows and rejects are of the same moment
+        raw = write_table(self.source.read_range(lo, hi), run_folder(self.spark, "machine-range"))
         enriched = M.enrich(raw, self.source.tenants, lo, hi, with_micros=True)
         stamped = with_prior_max(enriched, "id", "created_at_us", "prior_max_us")
         carried = self._high_water()

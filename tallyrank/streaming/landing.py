@@ -1,13 +1,17 @@
 """Landing a stream in arrival order, stamped with its arrival watermark.
 
-Files arrive in a folder in arrival order (later files hold later arrival
-positions).  Each micro-batch is landed by ``foreachBatch``:
+Files arrive in a folder; those of a later micro-batch hold later arrival
+positions than the ones already landed, in any order among themselves.  Each
+micro-batch is written to ``incoming`` as it came and landed from there:
 
 * rows missing a required column go to ``quarantine``;
 * every other row gets ``prior_max``: the largest event time of all rows that
   arrived before it -- the carried maximum of earlier batches (kept in the
   small ``high_water`` table, one row per batch) combined with the prefix
   maximum inside the batch (``operators.lateness``);
+* a copy of a row that an earlier batch landed gets that row's ``prior_max``;
+  any other row behind the landed positions would make earlier results wrong,
+  so the batch fails with an error instead of losing it;
 * rows are written to ``landed/batch_id=<n>``, optional side outputs to
   ``<name>/batch_id=<n>``, and the batch's high water last.
 
@@ -27,7 +31,6 @@ from pyspark.sql import functions as F
 
 from tallyrank.operators.lateness import with_prior_max
 from tallyrank.sinks.commit import write_once
-from tallyrank.sources.tables import spread_over_cores
 from tallyrank.streaming.runner import path_exists, read_or_empty, run_to_completion
 
 SideOutput = Callable[[DataFrame], DataFrame]
@@ -50,45 +53,58 @@ class ArrivalLanding:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def _carried(self, batch_id: int):
+    def _carried(self, batch_id: int) -> tuple:
+        """The largest event time and arrival position of earlier batches."""
         hw = self.path("high_water")
         if not path_exists(self.spark, hw):
-            return None
-        row = (self.spark.read.parquet(hw).where(F.col("batch_id") < F.lit(batch_id))
-               .agg(F.max("high_water").alias("m")).first())
-        return None if row is None else row["m"]
+            return None, None
+        return tuple(self.spark.read.parquet(hw).where(F.col("batch_id") < F.lit(batch_id))
+                     .agg(F.max("high_water"), F.max("last_position")).first())
+
+    def _copies(self, behind: DataFrame, batch_id: int) -> DataFrame:
+        """Rows at positions that are already landed, with the landed rows' ``prior_max``."""
+        landed = (self.spark.read.parquet(self.path("landed")).where(F.col("batch_id") < F.lit(batch_id))
+                  .groupBy(self.order_col).agg(F.first("prior_max").alias("prior_max")))
+        lost = behind.join(landed, self.order_col, "left_anti").select(self.order_col).first()
+        if lost is not None:
+            raise ValueError(f"{self.order_col} {lost[0]} arrived after later positions were landed")
+        return behind.join(landed, self.order_col).select(*behind.columns, "prior_max")
 
     def land_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = spread_over_cores(batch).persist()
-        try:
-            ok = F.lit(True)
-            for c in self.required:
-                ok = ok & F.col(c).isNotNull()
-            write_once(batch.where(~ok), f"{self.path('quarantine')}/batch_id={batch_id}")
-            good = batch.where(ok)
-            if self.prepare is not None:
-                good = self.prepare(good)
-            carried = self._carried(batch_id)
-            stats = good.agg(F.min(self.order_col).alias("lo"), F.max(self.order_col).alias("hi"),
-                             F.max(self.time_col).alias("high")).first()
-            stamped = with_prior_max(good, self.order_col, self.time_col, "prior_max",
-                                     bounds=(stats["lo"], stats["hi"]))
+        incoming = f"{self.path('incoming')}/batch_id={batch_id}"
+        write_once(batch, incoming)
+        batch = self.spark.read.schema(batch.schema).parquet(incoming)
+        ok = F.lit(True)
+        for c in self.required:
+            ok = ok & F.col(c).isNotNull()
+        write_once(batch.where(~ok), f"{self.path('quarantine')}/batch_id={batch_id}")
+        good = batch.where(ok)
+        if self.prepare is not None:
+            good = self.prepare(good)
+        time_type = good.schema[self.time_col].dataType
+        carried, last = self._carried(batch_id)
+        high, position = good.agg(F.max(self.time_col), F.max(self.order_col)).first()
+        landed_path = f"{self.path('landed')}/batch_id={batch_id}"
+        if not path_exists(self.spark, landed_path):
+            fresh = good if last is None else good.where(F.col(self.order_col) > F.lit(last))
+            stamped = with_prior_max(fresh, self.order_col, self.time_col, "prior_max")
             if carried is not None:
                 stamped = stamped.withColumn(
-                    "prior_max", F.greatest(F.col("prior_max"), F.lit(carried).cast(good.schema[self.time_col].dataType)))
-            landed_path = f"{self.path('landed')}/batch_id={batch_id}"
+                    "prior_max", F.greatest(F.col("prior_max"), F.lit(carried).cast(time_type)))
+            behind = None if last is None else good.where(F.col(self.order_col) <= F.lit(last))
+            if behind is not None and not behind.isEmpty():
+                stamped = stamped.unionByName(self._copies(behind, batch_id))
             write_once(stamped, landed_path)
-            # side outputs and the high water read the landed files back
-            landed = self.spark.read.schema(stamped.schema).parquet(landed_path)
-            for name, fn in self.side_outputs.items():
-                write_once(fn(landed), f"{self.path(name)}/batch_id={batch_id}")
-            high = stats["high"]
-            top = high if carried is None else (carried if high is None else max(high, carried))
-            time_type = good.schema[self.time_col].dataType.simpleString()
-            write_once(self.spark.createDataFrame([(batch_id, top)], f"batch_id long, high_water {time_type}"),
-                       f"{self.path('high_water')}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+        # side outputs and the high water read the landed files back
+        landed = self.spark.read.parquet(landed_path)
+        for name, fn in self.side_outputs.items():
+            write_once(fn(landed), f"{self.path(name)}/batch_id={batch_id}")
+        top = max((x for x in (high, carried) if x is not None), default=None)
+        furthest = max((x for x in (position, last) if x is not None), default=None)
+        write_once(self.spark.createDataFrame(
+            [(batch_id, top, furthest)],
+            f"batch_id long, high_water {time_type.simpleString()}, last_position long"),
+            f"{self.path('high_water')}/batch_id={batch_id}")
 
     def run(self, source: DataFrame) -> None:
         """Land everything available in ``source`` (a streaming DataFrame), then stop."""

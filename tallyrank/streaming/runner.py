@@ -2,30 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
-SHUFFLE_PARTITIONS_CONF = "spark.sql.shuffle.partitions"
-SPARK_DEFAULT_SHUFFLE_PARTITIONS = "200"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+ROCKSDB = "spark.sql.streaming.stateStore.rocksdb"
+DISK_BACKED_STATE = {
+    STATE_STORE_CONF: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # commit a change log per batch instead of uploading a full snapshot
+    f"{ROCKSDB}.changelogCheckpointing.enabled": "true",
+    # skip the read before every write that only keeps a row count metric
+    f"{ROCKSDB}.trackTotalNumberOfRows": "false",
+}
 
 
-def use_disk_backed_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (local disk, bounded memory) rather
-    than on the JVM heap, unless the session already chose a provider.
+@contextmanager
+def disk_backed_state(spark: SparkSession) -> Iterator[None]:
+    """Start queries whose state lives in RocksDB (local disk, bounded memory)
+    rather than on the JVM heap, unless the session already chose a provider.
 
     A window's state is held until the watermark closes it; a large backlog
-    arriving in one micro-batch would otherwise have to fit in memory.
+    arriving in one micro-batch would otherwise have to fit in memory.  The
+    session's own settings are restored afterwards.
     """
     current = spark.conf.get(STATE_STORE_CONF, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
-        # commit a change log per batch instead of uploading a full snapshot
-        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
-        # skip the read before every write that only keeps a row count metric
-        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
+    chosen = current and not current.endswith("HDFSBackedStateStoreProvider")
+    before = {} if chosen else {key: spark.conf.get(key, None) for key in DISK_BACKED_STATE}
+    for key in before:
+        spark.conf.set(key, DISK_BACKED_STATE[key])
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def run_to_completion(writer: DataStreamWriter, timeout_s: float | None = None) -> None:
@@ -35,22 +47,13 @@ def run_to_completion(writer: DataStreamWriter, timeout_s: float | None = None)
     advances the watermark so that windows it closes are emitted.  The query
     resumes from its checkpoint on the next run.
     """
-    spark = SparkSession.getActiveSession()
-    use_disk_backed_state(spark)
-    # a new stateful query fixes its state partitions from the shuffle setting;
-    # Spark's untouched default of 200 is replaced by the cluster's core count
-    shuffle = spark.conf.get(SHUFFLE_PARTITIONS_CONF)
-    if shuffle == SPARK_DEFAULT_SHUFFLE_PARTITIONS:
-        spark.conf.set(SHUFFLE_PARTITIONS_CONF, str(spark.sparkContext.defaultParallelism))
-    try:
+    with disk_backed_state(SparkSession.getActiveSession()):
         query = writer.trigger(availableNow=True).start()
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS_CONF, shuffle)
-    try:
-        query.awaitTermination(timeout_s)
-    finally:
-        if query.isActive:
-            query.stop()
+        try:
+            query.awaitTermination(timeout_s)
+        finally:
+            if query.isActive:
+                query.stop()
     if query.exception() is not None:
         raise query.exception()
 
