@@ -16,16 +16,19 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
+def recommended_conf(shuffle_partitions: int | None = None) -> dict[str, str]:
     """Settings the jobs are written for.
 
+    The number of shuffle partitions is Spark's unless it is given.
+
     AQE re-plans joins and coalesces or splits shuffle partitions at run time;
     the session time zone is pinned so that timestamps render the same
     everywhere (the jobs themselves use epoch arithmetic and do not depend on
     it).
     """
+    given = {} if shuffle_partitions is None else {"spark.sql.shuffle.partitions": str(shuffle_partitions)}
     return {
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        **given,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -37,7 +40,7 @@ def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
 
 
 def build_session(master: str = "local[*]", app: str = "tallyrank",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     builder = SparkSession.builder.master(master).appName(app)
     for key, value in {**recommended_conf(shuffle_partitions), **(extra or {})}.items():
         builder = builder.config(key, value)
@@ -68,11 +71,7 @@ def shared_root(spark: SparkSession) -> str:
     if not _is_local(spark):
         raise ValueError(f"set {CHECKPOINT_CONF} to a shared folder before running this job")
     root = tempfile.mkdtemp(prefix="tallyrank-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    try:
-        spark.sparkContext.setCheckpointDir(root)
-    except Exception:
-        pass
+    spark.sparkContext.setCheckpointDir(root)
     return root
 
 

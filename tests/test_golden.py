@@ -166,7 +166,7 @@ def test_hot_items_job_rerun_changes_nothing(spark, tmp_path):
 
 
 def test_keyset_page_after_a_cursor(spark, sf0001):
-    from conftest import assert_same_rows, duck
+    from result_tables import assert_same_rows, duck
     from tallyrank.plans.weekly import ENRICHED_MACHINES_SQL, keyset_page
 
     expected = duck(f"""

@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from result_tables import assert_same_rows, duck
 from tallyrank.plans.hot_items import RESULTS_SCHEMA, TOP_ITEMS_SQL, merge_late_rows, top_items
 from tallyrank.plans.streams import STREAM_TOP_ITEMS_SQL, RELEASED_EVENTS_SQL
 from tallyrank.sinks.tables import VersionedTable

@@ -5,7 +5,7 @@ the processing-clock counts against the law that each token lands in two
 
 import pandas as pd
 
-from conftest import duck
+from result_tables import duck
 from tallyrank.plans import hot_items, streams, weekly, words
 
 
