@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyrank.llm.tables import corpus_table
+from tallyrank.llm.words import runs
 
 PROFILE_SIZE = 400
 UNDETERMINED = "und"
@@ -61,10 +62,11 @@ def learn_profiles(docs: DataFrame) -> dict[str, list[int]]:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist()):
                 texts[lang].append(text)
             for lang, own in texts.items():
-                grams, counts = ngram_counts(b" ".join(own))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(grams)), pa.array(grams.view(np.int64)), pa.array(counts, pa.int64())],
-                    ["lang", "gram", "n"])
+                for low, high in runs(own):
+                    grams, counts = ngram_counts(b" ".join(own[low:high]))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([lang] * len(grams)), pa.array(grams.view(np.int64)), pa.array(counts, pa.int64())],
+                        ["lang", "gram", "n"])
 
     counts = (docs.select("text", F.col("lang").cast("string")).where("text is not null and lang is not null")
               .mapInArrow(count, "lang string, gram long, n long")

@@ -13,6 +13,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +27,11 @@ from tallyrank.llm.words import runs
 from tallyrank.session import run_folder
 
 #: Text bytes encoded for one block.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 #: Every how many-th one bit the select structure remembers.
 SAMPLE = 256
-#: Distinct words whose ids a task remembers.
-REMEMBERED = 500_000
+#: Distinct words after which a process begins to forget the older ones.
+REMEMBERED = 400_000
 
 _NEXT_WORD = re.compile(r" (?=\S)")
 _WIDE_SPACE = re.compile(r" (?:\s|\Z)")
@@ -93,21 +94,37 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype=self.kind).tobytes() for x in found]
 
+    def _learn(self, words: set[str]) -> None:
+        """Put ``words`` among the known ones; those unused for long are forgotten."""
+        if len(self.known) > REMEMBERED:
+            self.known, self.older = {}, self.known
+        words = words.difference(self.known)
+        again = words.intersection(self.older)
+        self.known.update((w, self.older[w]) for w in again)
+        new = list(words - again)
+        for at in range(0, len(new), 10_000):  # the library's results are large beside the ids
+            own = new[at:at + 10_000]
+            self.known.update(zip(own, self._ids([f" {w}" for w in own])))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         words = [_NEXT_WORD.split(t) if _WIDE_SPACE.search(t) else t.split(" ") for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = list({w for own in words for w in own[1:]}.difference(self.known))
-        self.known.update(zip(new, self._ids([f" {w}" for w in new])))
+        self._learn({w for own in words for w in own[1:]})
         ids = self.known.__getitem__
         return [first + b"".join(map(ids, own[1:])) for first, own in zip(self._ids([w[0] for w in words]), words)]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer: str) -> WordEncoder:
+    """The encoder of this process, which later tasks find with its words."""
+    return WordEncoder(tokenizer)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) -> None:
     """Encode ``docs(doc_id, text)`` and write the ids to ``path`` by rising ``doc_id``.
 
@@ -118,7 +135,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, number = WordEncoder(shared.value), 0
+        encoder, number = word_encoder(shared.value), 0
         end = np.array([end_id], dtype=encoder.kind).tobytes()
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
