@@ -96,3 +96,16 @@ def hash_sequences(words: np.ndarray, length: int) -> np.ndarray:
     sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(words * weights, dtype=np.uint64)))
     first = np.arange(len(words) - length + 1)
     return mix((sums[length:] - sums[:-length]) * powers(_INVERSE, len(words))[first] + np.uint64(length))
+
+
+def pack_numbers(values: np.ndarray) -> bytes:
+    """64-bit numbers compressed byte by byte, so that the bytes they share cost little."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpack_numbers(packed: bytes) -> np.ndarray:
+    """The numbers of ``pack_numbers``, unsigned."""
+    n = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], 8 * n, "zstd", asbytes=True), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view(np.uint64).ravel()

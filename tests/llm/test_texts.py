@@ -3,6 +3,7 @@
 import itertools
 import math
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -105,20 +106,60 @@ def test_main_text_of_a_page(spark):
     assert [r.text for r in found[1:3]] == ["", ""] and len(found) == 4
 
 
-def test_katz_probabilities_add_up_to_one(spark):
-    rows = [(i, t, "", "") for i, t in enumerate(
-        ["the red fox sees the hen", "the hen sees the red hen", "a fox", None, "the the the the the the the", "a hen runs"])]
-    grams = katz.ngrams(spark.createDataFrame(rows, SCHEMA), 3)
-    model = katz.learn(grams, 3)
-    p0 = {r.word: r.p for r in model.orders[0].collect()}
-    assert math.isclose(sum(p0.values()) + model.unseen, 1)
-    shorter = {(r.context_2, r.context_1) for r in grams.collect()}
-    p1, p2 = ({(r[f"context_{k}"], r.word): r.p for r in model.orders[k].collect()} for k in (1, 2))
-    w1, w2 = (dict(tuple(r) for r in weights.collect()) for weights in model.weights)
-    below = lambda c, w: p1.get((c, w), w1[c] * p0.get(w, model.unseen))
-    for long, short in shorter:
-        assert math.isclose(sum(below(short, w) for w in [*p0, None]), 1)
-        assert math.isclose(sum(p2.get((long, w), w2[long] * below(short, w)) for w in [*p0, None]), 1)
+class PlainKatz:
+    """The same model with dictionaries."""
+
+    def __init__(self, texts, order):
+        self.counts = [Counter() for _ in range(order)]
+        for text in texts:
+            for k, gram in self.grams(text, order):
+                self.counts[k][gram] += 1
+        self.factors = [katz.discounts(Counter(c.values())) for c in self.counts]
+        self.of = [Counter() for _ in range(order)]
+        for of, counts in zip(self.of, self.counts):
+            for (context, _), n in counts.items():
+                of[context] += n
+        self.words = {w for _, w in self.counts[0]}
+        self.new = 1 - sum(self.seen(0, (), w) for w in self.words)
+
+    @staticmethod
+    def grams(text, order):
+        words = [None] * (order - 1) + (text or "").lower().split() + [None]
+        return [(k, (tuple(words[i - k:i]), words[i])) for i in range(order - 1, len(words)) for k in range(order)]
+
+    def seen(self, k, context, word):
+        n, of = self.counts[k][context, word], self.of[k][context]
+        return n / (of + 1) if n > katz.RELIABLE else self.factors[k].get(n, 0) * n / max(of, 1)
+
+    def p(self, context, word):
+        k = len(context)
+        if self.counts[k][context, word]:
+            return self.seen(k, context, word)
+        if not k:
+            return self.new
+        if not self.of[k][context]:
+            return self.p(context[1:], word)
+        after = [w for c, w in self.counts[k] if c == context]
+        left = 1 - sum(self.seen(k, context, w) for w in after)
+        return left / (1 - sum(self.p(context[1:], w) for w in after)) * self.p(context[1:], word)
+
+
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_katz_equals_a_plain_model_whose_probabilities_add_up_to_one(spark, monkeypatch, order):
+    learned = ["the red fox sees the hen", "the hen sees the red hen", "a fox", None, "the the the the the the the the the",
+               "A hen runs", *["so it goes"] * 7]
+    held_out = ["the hen runs", "a red dog sees a fox", "", "dog dog", "so it goes on", "the the the hen"]
+    plain = PlainKatz(learned, order)
+    for context in {c for c, _ in plain.counts[-1]}:
+        assert math.isclose(sum(plain.p(context, w) for w in [*plain.words, "unheard"]), 1)
+    docs = spark.createDataFrame([(i, t, "", "") for i, t in enumerate(learned + held_out)], SCHEMA)
+    for size in (katz.BLOCK_BYTES, 30):  # one block in each partition, then many, counted in many groups
+        monkeypatch.setattr(katz, "BLOCK_BYTES", size)
+        monkeypatch.setattr(katz, "COUNTED_BYTES", size)
+        found = katz.score_documents(docs, F.col("doc_id") >= len(learned), order).orderBy("doc_id").collect()
+        for row, text in zip(found, learned + held_out, strict=True):
+            wanted = sum(math.log10(plain.p(*g)) for k, g in plain.grams(text, order) if k == order - 1)
+            assert math.isclose(row.score, wanted, rel_tol=1e-9) and row.n_tokens == len((text or "").split()) + 1
 
 
 def test_katz_beats_single_words_on_held_out_documents(spark, sf001):
