@@ -135,18 +135,18 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, number = word_encoder(shared.value), 0
+        encoder, written = word_encoder(shared.value), 0
         end = np.array([end_id], dtype=encoder.kind).tobytes()
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
             for low, high in runs(texts, BLOCK_BYTES):
                 ids = [x + end for x in encoder.encode(texts[low:high])]
                 ends = EliasFano.of(np.cumsum([len(x) // encoder.kind.itemsize for x in ids]))
-                row = {"part": TaskContext.get().partitionId(), "block": number,
+                row = {"part": TaskContext.get().partitionId(), "first": written,
                        "doc_ids": batch.column("doc_id")[low:high].to_pylist(), "n_ids": int(ends.select(ends.n - 1)),
                        "id_bytes": encoder.kind.itemsize, "ids": b"".join(ids),
                        "low_bits": ends.low_bits, "low": ends.low, "high": ends.high, "samples": ends.samples}
-                number += 1
+                written += row["n_ids"]
                 yield pa.RecordBatch.from_pylist([row], _FILE)
 
     ordered = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -154,9 +154,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     ordered.mapInArrow(encode, FILE_COLUMNS).write.parquet(path)
 
 
-FILE_COLUMNS = ("part int, block int, doc_ids array<long>, n_ids long, id_bytes int, ids binary, low_bits int, "
+FILE_COLUMNS = ("part int, first long, doc_ids array<long>, n_ids long, id_bytes int, ids binary, low_bits int, "
                 "low binary, high binary, samples binary")
-_FILE = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
+_FILE = pa.schema([("part", pa.int32()), ("first", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                    ("n_ids", pa.int64()), ("id_bytes", pa.int32()), ("ids", pa.binary()), ("low_bits", pa.int32()),
                    ("low", pa.binary()), ("high", pa.binary()), ("samples", pa.binary())])
 
@@ -167,12 +167,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     ``start`` is the number of ids before the document in the whole corpus.
     """
     blocks = spark.read.schema(FILE_COLUMNS).parquet(path)
-    inside = Window.partitionBy("part").orderBy("block")
-    sizes = blocks.select("part", "block", "n_ids").withColumn("own", F.sum("n_ids").over(inside) - F.col("n_ids"))
     # one row for each part, of which there are as many as tasks wrote files
-    before = blocks.groupBy("part").agg(F.sum("n_ids").alias("n")).withColumn(
-        "before", F.sum("n").over(Window.orderBy("part")) - F.col("n"))
-    offsets = sizes.join(before, "part").select("part", "block", (F.col("own") + F.col("before")).alias("offset"))
+    before = blocks.groupBy("part").agg(F.sum("n_ids").alias("n")).select(
+        "part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,10 +180,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ids = np.frombuffer(row["ids"], dtype=f"<u{row['id_bytes']}").astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(np.append(starts, ends[-1:]), pa.int32()), pa.array(ids))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["doc_ids"], pa.int64()), pa.array(starts + row["offset"]), lists],
+                    [pa.array(row["doc_ids"], pa.int64()), pa.array(starts + row["first"] + row["before"]), lists],
                     ["doc_id", "start", "ids"])
 
-    return blocks.join(offsets, ["part", "block"]).mapInArrow(split, "doc_id long, start long, ids array<int>")
+    return blocks.join(F.broadcast(before), "part").mapInArrow(split, "doc_id long, start long, ids array<int>")
 
 
 def token_digests(documents: DataFrame) -> DataFrame:
