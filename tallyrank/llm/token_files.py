@@ -31,7 +31,7 @@ BLOCK_BYTES = 2 << 20
 #: Every how many-th one bit the select structure remembers.
 SAMPLE = 256
 #: Distinct words after which a process begins to forget the older ones.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 
 _NEXT_WORD = re.compile(r" (?=\S)")
 _WIDE_SPACE = re.compile(r" (?:\s|\Z)")
@@ -114,9 +114,10 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         words = [_NEXT_WORD.split(t) if _WIDE_SPACE.search(t) else t.split(" ") for t in texts]
-        self._learn({w for own in words for w in own[1:]})
+        first = self._ids([own.pop(0) for own in words])
+        self._learn(set().union(*words))
         ids = self.known.__getitem__
-        return [first + b"".join(map(ids, own[1:])) for first, own in zip(self._ids([w[0] for w in words]), words)]
+        return [start + b"".join(map(ids, own)) for start, own in zip(first, words)]
 
 
 @lru_cache(maxsize=1)
