@@ -17,13 +17,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyrank.llm.tables import corpus_table
-from tallyrank.llm.words import runs
+from tallyrank.llm.words import size_runs
 from tallyrank.session import run_folder
 
 #: Text bytes encoded for one block.
@@ -31,7 +32,7 @@ BLOCK_BYTES = 2 << 20
 #: Every how many-th one bit the select structure remembers.
 SAMPLE = 256
 #: Distinct words after which a process begins to forget the older ones.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 
 _NEXT_WORD = re.compile(r" (?=\S)")
 _WIDE_SPACE = re.compile(r" (?:\s|\Z)")
@@ -139,9 +140,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         encoder, written = word_encoder(shared.value), 0
         end = np.array([end_id], dtype=encoder.kind).tobytes()
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            for low, high in runs(texts, BLOCK_BYTES):
-                ids = [x + end for x in encoder.encode(texts[low:high])]
+            texts = batch.column("text").fill_null("")
+            for low, high in size_runs(pc.binary_length(texts).to_pylist(), BLOCK_BYTES):
+                ids = [x + end for x in encoder.encode(texts[low:high].to_pylist())]
                 ends = EliasFano.of(np.cumsum([len(x) // encoder.kind.itemsize for x in ids]))
                 row = {"part": TaskContext.get().partitionId(), "first": written,
                        "doc_ids": batch.column("doc_id")[low:high].to_pylist(), "n_ids": int(ends.select(ends.n - 1)),

@@ -10,7 +10,7 @@ other than those.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -57,14 +57,19 @@ def as_bytes(column: pa.Array) -> list[bytes]:
 
 def runs(texts: list[bytes], limit: int = RUN_BYTES) -> Iterator[tuple[int, int]]:
     """Consecutive slices of ``texts`` with at most ``limit`` bytes, or one text."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        if i > start and size + len(text) > limit:
+    return size_runs(map(len, texts), limit)
+
+
+def size_runs(sizes: Iterable[int], limit: int) -> Iterator[tuple[int, int]]:
+    """As ``runs``, of texts whose lengths are known before the texts are at hand."""
+    start = total = end = 0
+    for i, size in enumerate(sizes):
+        if i > start and total + size > limit:
             yield start, i
-            start, size = i, 0
-        size += len(text) + 1
-    if start < len(texts):
-        yield start, len(texts)
+            start, total = i, 0
+        total, end = total + size + 1, i + 1
+    if start < end:
+        yield start, end
 
 
 def hash_words(texts: list[bytes], fold_case: bool) -> tuple[np.ndarray, np.ndarray]:
