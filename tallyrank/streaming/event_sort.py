@@ -6,30 +6,36 @@ older than an earlier arrival are written to a ``late_rows`` side output.
 
 Stage 2 reads the landed events as a stream with a one-second event-time
 watermark, registers it as a SQL view, and selects the on-time rows with
-SQL.  Rows are held as state keyed by (event_time, event_id) and released in
-append mode once the watermark reaches their time.  Spark emits unordered
-rows, so the order is carried as data: each micro-batch numbers its released
-rows by (event_time, event_id) after the rows released by earlier batches
-(their count is kept per batch id), and commits them once under its batch id.
+SQL.  A micro-batch commits its rows, together with those still held from the
+one before, under ``held``; the rows up to the watermark are released and the
+others wait in that table.  Rows are not kept as Spark state because Spark
+takes a row exactly at the watermark for late, whereas it is on time here.
+
+The order is carried as data: each micro-batch numbers its released rows by
+(event_time, event_id) after the rows released by earlier ones, and commits
+its ``progress`` last.  An event that comes again after its release is not
+released again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.functions.time import time_to_millis
 from tallyrank.operators.ordering import with_global_position
-from tallyrank.sinks.commit import exists, write_once
+from tallyrank.sinks.commit import child_dirs, exists, write_once
 from tallyrank.streaming.landing import ArrivalLanding
-from tallyrank.streaming.runner import path_exists, read_or_empty, run_to_completion
+from tallyrank.streaming.runner import read_or_empty, run_to_completion
 
 LANDED_SCHEMA = "event_id long, event_time timestamp, event_time_ms long, prior_max long"
 RELEASED_SCHEMA = "position long, event_id long, event_time_ms long"
+HELD_SCHEMA = "event_id long, event_time_ms long"
+PROGRESS_SCHEMA = "batch long, released long, high long, last_id long"
 LATE_SCHEMA = "event_id long, event_time_ms long, lateness_ms long"
 
 ON_TIME_SQL = """
-SELECT event_id, event_time FROM {view}
+SELECT event_id, event_time_ms FROM {view}
 WHERE prior_max IS NULL OR event_time_ms >= prior_max - {delay_ms}
 """
 
@@ -56,34 +62,46 @@ class EventSortStream:
             side_outputs={"late_rows": late_events(delay_ms)},
             prepare=lambda df: df.withColumn("event_time_ms", time_to_millis("event_time")))
 
-    def _released_before(self, batch_id: int) -> int:
-        path = f"{self.folder}/released_counts"
-        if not path_exists(self.spark, path):
-            return 0
-        row = (self.spark.read.parquet(path).where(F.col("batch_id") < F.lit(batch_id))
-               .agg(F.sum("n").alias("n")).first())
-        return int(row["n"] or 0)
-
-    def _emit(self, released: DataFrame, batch_id: int) -> None:
-        if exists(self.spark, f"{self.folder}/released_counts/batch_id={batch_id}"):
-            return  # a replayed batch: its rows and count are committed
-        rows = released.select("event_id", "event_time", F.expr("explode(array_repeat(1, cast(n AS int)))"))
-        offset = self._released_before(batch_id)
-        numbered = with_global_position(rows, ["event_time", "event_id"], "_p")
-        out = numbered.select((F.col("_p") + F.lit(offset)).alias("position"), "event_id",
-                              time_to_millis("event_time").alias("event_time_ms")).persist()
-        write_once(out, f"{self.folder}/released/batch_id={batch_id}")
-        n = out.count()
-        write_once(self.spark.createDataFrame([(batch_id, n)], "batch_id long, n long"),
-                   f"{self.folder}/released_counts/batch_id={batch_id}")
-        out.unpersist()
+    def _progress(self, batch_id: int) -> Row | None:
+        """What the micro-batches before ``batch_id`` left behind; None before the first."""
+        path = f"{self.folder}/progress"
+        earlier = [n for n in (int(name.partition("=")[2]) for name in child_dirs(self.spark, path)) if n < batch_id]
+        if not earlier:
+            return None
+        return self.spark.read.schema(PROGRESS_SCHEMA).parquet(f"{path}/batch_id={max(earlier)}").first()
+
+    def _emit(self, on_time: DataFrame, batch_id: int) -> None:
+        if exists(self.spark, f"{self.folder}/progress/batch_id={batch_id}"):
+            return  # a replayed batch: everything it writes is committed
+        before = self._progress(batch_id)
+        rows = on_time.select("event_id", "event_time_ms")
+        if before is not None:
+            waiting = F.col("event_time_ms") > F.lit(before.high - self.delay_ms)
+            held = self.spark.read.schema(HELD_SCHEMA).parquet(f"{self.folder}/held/batch_id={before.batch}")
+            rows = rows.where(waiting | (F.col("event_id") > F.lit(before.last_id))).unionByName(held.where(waiting))
+        write_once(rows, f"{self.folder}/held/batch_id={batch_id}")
+        held = self.spark.read.schema(HELD_SCHEMA).parquet(f"{self.folder}/held/batch_id={batch_id}")
+        high, last_id = held.agg(F.max("event_time_ms"), F.max("event_id")).first()
+        if high is None and before is None:
+            return
+        released = 0
+        if before is not None:
+            released = before.released
+            high = before.high if high is None else max(high, before.high)
+            last_id = before.last_id if last_id is None else max(last_id, before.last_id)
+        ready = held.where(F.col("event_time_ms") <= F.lit(high - self.delay_ms))
+        numbered = with_global_position(ready, ["event_time_ms", "event_id"], "_p")
+        path = f"{self.folder}/released/batch_id={batch_id}"
+        write_once(numbered.select((F.col("_p") + F.lit(released)).alias("position"), "event_id", "event_time_ms"), path)
+        released += self.spark.read.schema(RELEASED_SCHEMA).parquet(path).count()
+        write_once(self.spark.createDataFrame([(batch_id, released, high, last_id)], PROGRESS_SCHEMA),
+                   f"{self.folder}/progress/batch_id={batch_id}")
 
     def release_stream(self) -> DataFrame:
         landed = self.landing.landed_stream(LANDED_SCHEMA).withWatermark(
             "event_time", f"{self.delay_ms} milliseconds")
         landed.createOrReplaceTempView(self.view)
-        on_time = self.spark.sql(ON_TIME_SQL.format(view=self.view, delay_ms=self.delay_ms))
-        return on_time.groupBy("event_time", "event_id").agg(F.count(F.lit(1)).alias("n"))
+        return self.spark.sql(ON_TIME_SQL.format(view=self.view, delay_ms=self.delay_ms))
 
     def run(self, source: DataFrame) -> None:
         self.landing.run(source)

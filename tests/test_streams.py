@@ -63,6 +63,19 @@ def test_event_sort_releases_in_order_across_runs(spark, sf0001):
     assert_same_rows(job.released(), duck(RELEASED_EVENTS_SQL, sf0001))
 
 
+def test_event_at_the_watermark_of_an_earlier_run_is_released(spark):
+    root = scratch()
+    # made-up arrivals (id, ms); the event at 9,000 comes again after its release
+    for i, rows in enumerate([[(1, 10_000), (2, 9_500)], [(3, 9_000)], [(3, 9_000), (4, 8_000)], [(5, 30_000)]]):
+        (spark.createDataFrame(rows, "event_id long, ms long")
+         .select("event_id", F.timestamp_millis("ms").alias("event_time")).write.parquet(f"{root}/source/part-{i}"))
+        job = EventSortStream(spark, f"{root}/job")
+        job.run(spark.readStream.schema("event_id long, event_time timestamp").parquet(f"{root}/source/*"))
+    released = [tuple(r) for r in job.released().orderBy("position").collect()]
+    assert released == [(0, 3, 9_000), (1, 2, 9_500), (2, 1, 10_000)]
+    assert [r.event_id for r in job.late_rows().collect()] == [4]
+
+
 def test_machine_ingest_resumes_without_duplicates(spark, sf0001):
     machines = read_table(spark, sf0001, "machine")
     tenants = read_table(spark, sf0001, "tenant")
