@@ -26,7 +26,7 @@ from tallyrank.operators.windows import windowed_counts, with_window_bounds
 from tallyrank.session import run_folder
 from tallyrank.sinks.boards import BoardStore
 from tallyrank.sinks.tables import (VersionedTable, day_of_seconds, day_start_seconds, day_table,
-                                    merge_windows, write_day_partitions, write_table)
+                                    days_between, merge_windows, write_day_partitions, write_table)
 from tallyrank.sinks.text import write_lines
 from tallyrank.sources.tables import read_table
 
@@ -230,8 +230,10 @@ def hot_items_for_days(log: DataFrame, first_day: str | None = None, last_day: s
 def backfill_days(spark: SparkSession, log: DataFrame, table_path: str,
                   first_day: str | None = None, last_day: str | None = None) -> None:
     """Recompute hot items for ``[first_day, last_day]`` (all days when not
-    given) and replace exactly those day partitions of the results table."""
-    write_day_partitions(hot_items_for_days(log, first_day, last_day), table_path, RESULTS_SCHEMA)
+    given) and replace exactly those day partitions of the results table; a
+    day that has no ranking any more becomes empty."""
+    days = None if first_day is None else days_between(first_day, last_day)
+    write_day_partitions(hot_items_for_days(log, first_day, last_day), table_path, RESULTS_SCHEMA, days)
 
 
 def hot_items_backfill(spark: SparkSession, data_dir: str, table_path: str | None = None,
@@ -264,12 +266,32 @@ def affected_windows(new_rows: DataFrame, size: str = WINDOW_SIZE, slide: str =
     return with_window_bounds(windows, start=None).select("window_end_ms").distinct()
 
 
+def rows_near_windows(log: DataFrame, windows: DataFrame, size: str = WINDOW_SIZE,
+                      slide: str = WINDOW_SLIDE) -> DataFrame:
+    """The rows of ``log`` in slides that any of ``windows(window_end_ms)`` touches.
+
+    A range filter on ``ts`` reaches the scan; a semi-join on the slide keeps
+    the rows between far-apart windows out of what follows.
+    """
+    length, step = duration_seconds(size), duration_seconds(slide)
+    first, last = windows.agg(F.min("window_end_ms"), F.max("window_end_ms")).first()
+    if first is None:
+        return log.where(F.lit(False))
+    end = F.floor(F.col("window_end_ms") / 1000)
+    slides = windows.select(F.explode(F.sequence(end - length, end - 1, F.lit(step).cast("long"))).alias("_slide"))
+    near = log.where((F.col("ts") >= first // 1000 - length) & (F.col("ts") < last // 1000))
+    return (near.withColumn("_slide", F.col("ts") - F.pmod("ts", F.lit(step)))
+            .join(slides.distinct(), "_slide", "left_semi").select(*log.columns))
+
+
 def merge_late_rows(table: VersionedTable, all_rows: DataFrame, new_rows: DataFrame,
                     size: str = WINDOW_SIZE, slide: str = WINDOW_SLIDE, n: int = TOP_N) -> int:
     """Recompute the windows that ``new_rows`` touch over ``all_rows`` and
     merge them into ``table`` by window; returns the new snapshot version."""
     affected = affected_windows(new_rows, size, slide)
-    counts = with_window_bounds(item_view_counts(all_rows, size, slide), start=None)
+    near = rows_near_windows(all_rows, affected, size, slide)
+    counts = with_window_bounds(item_view_counts(near, size, slide), start=None)
+    # windows beside the affected ones have only some of their rows here
     touched = counts.join(affected, "window_end_ms", "left_semi")
     recomputed = top_n(touched, ["window_end_ms"], "view_count", "item_id", n).select(
         "window_end_ms", "rank", "item_id", "view_count")

@@ -14,6 +14,7 @@ Older versions stay on disk for their readers; nothing is overwritten.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,9 +50,11 @@ def rename_into_place(spark: SparkSession, source: str, target: str) -> bool:
     return bool(fs.rename(src, dst))
 
 
-def write_once(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> bool:
+def write_once(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
+               folders: Iterable[str] = ()) -> bool:
     """Commit ``df`` at ``path`` unless something is committed there already.
 
+    ``folders`` are sub-folders to commit with it even if no row falls in them.
     Returns True when this call committed the output and False when it found
     an earlier one.  If another writer commits there meanwhile, or the rename
     fails, the output is not visible and an error is raised.
@@ -66,6 +69,9 @@ def write_once(df: DataFrame, path: str, fmt: str = "parquet", partition_by: lis
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(staging)
+    jvm, _, fs = _fs(spark, staging)
+    for name in folders:
+        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(staging, name))
     if not rename_into_place(spark, staging, path):
         raise FileExistsError(f"{path} was not committed: another writer was first, or the rename failed")
     return True
@@ -102,10 +108,16 @@ class PartitionVersions:
         value = F.regexp_extract(F.col("_metadata.file_path"), f"/{self.key}=([^/]+)/", 1)
         return rows.withColumn(self.key, value)
 
-    def write(self, df: DataFrame) -> int:
-        """Commit the partitions present in ``df`` as a new version."""
+    def values(self) -> list[str]:
+        """The partition values that the table has."""
+        return [path.rpartition("=")[2] for path in self.latest_paths()]
+
+    def write(self, df: DataFrame, replaced: Iterable[str] = ()) -> int:
+        """Commit the partitions present in ``df`` as a new version; those of
+        the values ``replaced`` without a row in ``df`` become empty."""
         versions = self.versions()
         version = (versions[-1] + 1) if versions else 1
-        if not write_once(df, f"{self.path}/v={version:010d}", partition_by=[self.key]):
+        if not write_once(df, f"{self.path}/v={version:010d}", partition_by=[self.key],
+                          folders=[f"{self.key}={value}" for value in replaced]):
             raise FileExistsError(f"version {version} of {self.path} was committed by another writer")
         return version

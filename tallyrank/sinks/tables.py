@@ -1,7 +1,7 @@
 """Result tables that are rewritten in parts.
 
-``write_day_partitions`` replaces only the day partitions present in the
-DataFrame it writes, by committing them as a new version of those days, so a
+``write_day_partitions`` replaces only the days it is given, by committing
+their rows as a new version of those days, so a
 backfill of some days leaves every other day as it was and a rerun never
 duplicates rows.
 
@@ -15,6 +15,7 @@ inserted, vanished ones deleted) and every other window is kept.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +35,11 @@ def day_table(spark: SparkSession, path: str, schema: str, day_col: str = "day")
     return PartitionVersions(spark, path, day_col, schema)
 
 
-def write_day_partitions(df: DataFrame, path: str, schema: str, day_col: str = "day") -> None:
-    """Replace the ``day_col`` partitions of the table at ``path`` that ``df`` holds."""
-    day_table(df.sparkSession, path, schema, day_col).write(df.repartition(day_col))
+def write_day_partitions(df: DataFrame, path: str, schema: str, days: Sequence[str] | None = None,
+                         day_col: str = "day") -> None:
+    """Replace ``days`` of the table at ``path`` (every day when not given) by the rows of ``df``."""
+    table = day_table(df.sparkSession, path, schema, day_col)
+    table.write(df.repartition(day_col), table.values() if days is None else days)
 
 
 class VersionedTable:
@@ -87,5 +90,10 @@ def day_start_seconds(day: str) -> int:
     return (date.fromisoformat(day) - date(1970, 1, 1)).days * 86_400
 
 
+def days_between(first_day: str, last_day: str) -> list[str]:
+    """Every day from ``first_day`` to ``last_day``, both included."""
+    return [day_of_seconds(s) for s in range(day_start_seconds(first_day), day_start_seconds(last_day) + 1, 86_400)]
+
+
 def day_of_seconds(seconds: int) -> str:
     return (date(1970, 1, 1) + timedelta(days=seconds // 86_400)).isoformat()

@@ -7,9 +7,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from result_tables import assert_same_rows, duck
-from tallyrank.plans.hot_items import RESULTS_SCHEMA, TOP_ITEMS_SQL, merge_late_rows, top_items
+from tallyrank.plans.hot_items import RESULTS_SCHEMA, TOP_ITEMS_SQL, backfill_days, merge_late_rows, top_items
 from tallyrank.plans.streams import STREAM_TOP_ITEMS_SQL, RELEASED_EVENTS_SQL
-from tallyrank.sinks.tables import VersionedTable
+from tallyrank.sinks.tables import VersionedTable, day_table
 from tallyrank.sources.ingest import MachineIngest, TableMachineSource
 from tallyrank.sources.schemas import BEHAVIOR_LOG, DISORDERED_EVENTS
 from tallyrank.sources.tables import read_table
@@ -106,6 +106,18 @@ def test_late_merge_matches_full_recompute_and_is_idempotent(spark, sf0001):
     assert_same_rows(table.current(), duck(TOP_ITEMS_SQL, sf0001))
 
 
+def test_backfill_empties_a_day_without_views(spark):
+    # made-up views: one on each of three days
+    log = spark.createDataFrame([(i, 1, 7, 1, "pv", i * 86_400 + 3_600) for i in range(3)], LOG)
+    path = scratch() + "/table"
+    backfill_days(spark, log, path)
+    backfill_days(spark, log.where("log_offset <> 1"), path, "1970-01-02", "1970-01-02")
+    days = {r.day for r in day_table(spark, path, RESULTS_SCHEMA).read().collect()}
+    assert days == {"1970-01-01", "1970-01-03"}
+    backfill_days(spark, log.where("log_offset = 0"), path)
+    assert {r.day for r in day_table(spark, path, RESULTS_SCHEMA).read().collect()} == {"1970-01-01"}
+
+
 def test_word_count_stream_over_text_files(spark, tmp_path):
     from tallyrank.sources.text import text_file_lines
     from tallyrank.streaming.words import WordCountStream
