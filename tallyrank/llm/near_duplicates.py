@@ -10,9 +10,11 @@
    Connected components of the confirmed links follow by alternating
    large-star and small-star steps.
 4. Where a bucket still holds several components, the members of different
-   components are compared as well, in blocks of bounded size, so no link is
-   lost because two documents were paired with a third one only.  One link is
-   reported for each document and component.
+   components are compared as well, so no link is lost because two documents
+   were paired with a third one only.  A task compares two blocks of bounded
+   size: first short sketches, then the full sets of the documents whose
+   sketches are close to another's.  One link is reported for each document
+   and component.
 """
 
 from __future__ import annotations
@@ -30,13 +32,17 @@ from tallyrank.llm.tables import corpus_table, written
 from tallyrank.llm.words import as_bytes, hash_sequences, hash_words, mix, runs
 
 BANDS, ROWS = 25, 5
-#: Members of one bucket that are compared in one task at a time.
+#: Members of one bucket in each of the two blocks that are compared at a time.
 BLOCK = 1024
+#: Hash functions that give one bit each to a sketch.
+SKETCH_BITS = 1024
 
 _random = np.random.default_rng(7)
 _FACTORS = (_random.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1))[:, None]
 _OFFSETS = _random.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)[:, None]
 _ROW_FACTORS = _random.integers(1, 2**63, ROWS).astype(np.uint64) | np.uint64(1)
+_BIT_FACTORS = (_random.integers(0, 2**32, SKETCH_BITS, dtype=np.uint32) | np.uint32(1))[:, None]
+_BIT_OFFSETS = _random.integers(0, 2**32, SKETCH_BITS, dtype=np.uint32)[:, None]
 
 
 def _shingle_sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -54,15 +60,28 @@ def _shingle_sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, np.n
             yield low + i, np.unique(own)
 
 
-def minima(shingles: np.ndarray) -> np.ndarray:
+def minima(shingles: np.ndarray, factors: np.ndarray = _FACTORS, offsets: np.ndarray = _OFFSETS) -> np.ndarray:
     """The smallest value of each universal hash function over a set."""
     values = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(len(_FACTORS), 2**32 - 1, dtype=np.uint32)
-    for at in range(0, len(values), 1024):  # a block of products stays in the processor's cache
-        np.minimum(least, (_FACTORS * values[at:at + 1024] + _OFFSETS).min(axis=1), out=least)
+    least = np.full(len(factors), 2**32 - 1, dtype=np.uint32)
+    step = 128_000 // len(factors)
+    for at in range(0, len(values), step):  # a block of products stays in the processor's cache
+        np.minimum(least, (factors * values[at:at + step] + offsets).min(axis=1), out=least)
     return least
 
 
+def sketch_bits(shingles: np.ndarray) -> np.ndarray:
+    """One bit of each of many minima: equal for equal minima and for half of the others."""
+    mixed = minima(shingles, _BIT_FACTORS, _BIT_OFFSETS) * np.uint32(0x9E3779B1)
+    return np.packbits(mixed >> np.uint32(31) > 0)
+
+
+def _most_different_bits(percent: int) -> int:
+    """Bits in which the sketches of two similar sets differ, and 5 standard deviations."""
+    p = (1 - percent / 100) / 2
+    return int(SKETCH_BITS * p + 5 * (SKETCH_BITS * p * (1 - p)) ** 0.5) + 1
+
+
 def _bands(least: np.ndarray) -> np.ndarray:
     """The bucket of each band, for one signature or a table of them."""
     rows = least.reshape(*least.shape[:-1], BANDS, ROWS).astype(np.uint64) * _ROW_FACTORS
@@ -139,49 +158,87 @@ def _similar(one: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndar
     return 100 * shared >= percent * (len(one) + sizes - shared)
 
 
+def _block_pairs(placed: DataFrame) -> DataFrame:
+    """Members of buckets that hold several components, dealt to pairs of blocks.
+
+    ``placed`` has ``bucket, doc_id, component, main``; ``main`` is the component
+    of the bucket's smallest member.  Blocks of that component are numbered from
+    zero and those of all others below zero.  Every block of others (``guests``)
+    meets every other block (``hosts``) and itself once, so a pair of blocks has
+    about twice ``BLOCK`` members at most, however large the bucket is.
+    """
+    settled = F.col("component") == F.col("main")
+    open_buckets = (placed.groupBy("bucket")
+                    .agg(F.count_if(settled).alias("n_main"), F.count_if(~settled).alias("n_other"))
+                    # the smallest member has met all others: one other member leaves nothing to compare
+                    .where("n_other > 0 and n_main + n_other > 2"))
+    spread = lambda n: F.greatest(F.lit(1), F.ceil(F.col(n) / BLOCK)).cast("int")
+    own = lambda n: F.pmod(F.xxhash64("doc_id"), spread(n)).cast("int")
+    each = lambda n, to: F.transform(F.sequence(F.lit(0), spread(n) - 1), to)
+    pair = lambda hosts, guests, guest: F.struct(hosts.cast("int").alias("hosts"), guests.cast("int").alias("guests"),
+                                                 guest.alias("guest"))
+    as_main = each("n_other", lambda k: pair(own("n_main"), -1 - k, F.lit(False)))
+    as_other = F.concat(each("n_main", lambda k: pair(k, -1 - own("n_other"), F.lit(True))),
+                        each("n_other", lambda k: pair(-1 - F.least(k, own("n_other")), -1 - F.greatest(k, own("n_other")),
+                                                       k < own("n_other"))))
+    return (placed.join(open_buckets, "bucket")
+            .select("bucket", "doc_id", "component", F.explode(F.when(settled, as_main).otherwise(as_other)).alias("to"))
+            .select("bucket", "to.hosts", "to.guests", "to.guest", "doc_id", "component"))
+
+
+def _sides(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of the guests and of the hosts; a block that meets itself is both."""
+    guest = table.column("guest").to_numpy()
+    hosts = np.flatnonzero(~guest)
+    alone = table.column("hosts")[0].as_py() == table.column("guests")[0].as_py()
+    return hosts if alone else np.flatnonzero(guest), hosts
+
+
 def _across_components(members: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Links between members of one bucket that are in different components.
 
-    A bucket's members in the component of its smallest member stay in blocks
-    of their own; the others are sent to every block, and compared among
-    themselves in the blocks numbered below zero.  Two members are compared in
-    the bucket of the first band in which they agree.
+    Two members are compared in the bucket of the first band in which they agree.
     """
-    least = _least_agreement(percent)
+    least, most = _least_agreement(percent), _most_different_bits(percent)
     of = components.select(F.col("node").alias("doc_id"), "component")
     placed = (members.join(of, "doc_id", "left")
               .select("bucket", "doc_id", "center", F.coalesce("component", "doc_id").alias("component")))
     centers = of.select(F.col("doc_id").alias("center"), F.col("component").alias("main"))
     placed = placed.join(centers, "center", "left").withColumn("main", F.coalesce("main", "center"))
-    settled = F.col("component") == F.col("main")
-    open_buckets = (placed.groupBy("bucket")
-                    .agg(F.count_if(settled).alias("n_main"), F.count_if(~settled).alias("n_other"))
-                    # the smallest member has met all others: one other member leaves nothing to compare
-                    .where("n_other > 0 and n_main + n_other > 2"))
-    spread = lambda n: F.greatest(F.lit(1), F.ceil(F.col(n) / BLOCK)).cast("int")
-    at = lambda n: F.pmod(F.xxhash64("doc_id"), spread(n)).cast("int")
-    # other members meet each other once: the block of one is sent to the blocks of all
-    blocks = F.when(settled, F.array(F.struct(at("n_main").alias("block"), F.lit(False).alias("guest")))).otherwise(
-        F.concat(F.transform(F.sequence(F.lit(0), spread("n_main") - 1),
-                             lambda k: F.struct(k.cast("int").alias("block"), F.lit(True).alias("guest"))),
-                 F.transform(F.sequence(F.lit(0), spread("n_other") - 1),
-                             lambda k: F.struct((-1 - k).cast("int").alias("block"), (k != at("n_other")).alias("guest")))))
-    rows = (placed.join(open_buckets, "bucket")
-            .select("bucket", "doc_id", "component", F.explode(blocks).alias("to"))
-            .select("bucket", "to.block", "to.guest", "doc_id", "component")
-            .join(sets, "doc_id"))
+    rows = written(_block_pairs(placed), "block-pairs")
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = [sketch_bits(x.values.to_numpy().view(np.uint64)).tobytes() for x in batch.column("shingles")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits, pa.binary())], ["doc_id", "bits"])
+
+    sketches = (sets.select("doc_id", "shingles").join(rows.select("doc_id").distinct(), "doc_id", "left_semi")
+                .mapInArrow(sketch, "doc_id long, bits binary"))
+
+    def close(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        component = table.column("component").to_numpy()
+        bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), dtype=np.uint64).reshape(len(component), -1)
+        wanted = np.zeros(len(component), dtype=bool)
+        guests, hosts = _sides(table)
+        for i in guests:
+            others = hosts[component[hosts] != component[i]]
+            others = others[np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64) <= most]
+            wanted[others] = True
+            wanted[i] |= len(others) > 0
+        return table.drop_columns(["bits"]).filter(pa.array(wanted))
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        ids, component, guest = (table.column(c).to_numpy() for c in ("doc_id", "component", "guest"))
-        bucket, block = table.column("bucket")[0].as_py(), table.column("block")[0].as_py()
+        ids, component = (table.column(c).to_numpy() for c in ("doc_id", "component"))
+        bucket = table.column("bucket")[0].as_py()
         signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), dtype=np.uint32)
         signatures = signatures.reshape(len(ids), -1)
         bands = _bands(signatures)
         shingles = [x.values.to_numpy() for x in table.column("shingles")]
         found = []
-        hosts = np.flatnonzero(~guest)
-        for i in range(len(ids)) if block < 0 else np.flatnonzero(guest):
+        guests, hosts = _sides(table)
+        for i in guests:
             others = hosts[component[hosts] != component[i]]
             others = others[(signatures[others] == signatures[i]).sum(axis=1) >= least]
             others = others[bands[i][(bands[others] == bands[i]).argmax(axis=1)] == bucket]
@@ -192,7 +249,9 @@ def _across_components(members: DataFrame, sets: DataFrame, components: DataFram
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()),
                          "b": pa.array([b for _, b in found], pa.int64())})
 
-    return rows.groupBy("bucket", "block").applyInArrow(compare, "a long, b long").distinct()
+    pair = ["bucket", "hosts", "guests"]
+    near = rows.join(sketches, "doc_id").select(*rows.columns, "bits").groupBy(*pair).applyInArrow(close, rows.schema)
+    return near.join(sets, "doc_id").groupBy(*pair).applyInArrow(compare, "a long, b long").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tallyrank.llm import near_duplicates
 from tallyrank.llm.components import connected_components
 from tallyrank.llm.exact_duplicates import exact_duplicate_groups
 from tallyrank.llm.near_duplicates import near_duplicate_groups
@@ -64,6 +65,32 @@ def test_near_duplicates(spark, rows, words):
     assert {tuple(r) for r in found} == {(i, len(sets[i]), root[i], root[i] == i) for i in sets}
 
 
+def test_a_large_bucket_is_compared_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20)
+    component = {i: 0 if i < 90 else i for i in range(300)}
+    placed = spark.createDataFrame([(1, i, c, 0) for i, c in component.items()],
+                                   "bucket long, doc_id long, component long, main long")
+    pairs = defaultdict(list)
+    for r in near_duplicates._block_pairs(placed).collect():
+        pairs[r.hosts, r.guests].append((r.doc_id, r.guest))
+    assert max(map(len, pairs.values())) < 4 * 20
+    met = Counter()
+    for (hosts, guests), members in pairs.items():
+        for a, a_guest in members:
+            met.update((min(a, b), max(a, b)) for b, b_guest in members
+                       if (a < b if hosts == guests else a_guest and not b_guest))
+    assert met == Counter((a, b) for a in range(300) for b in range(max(a + 1, 90), 300))
+
+
+def test_links_between_members_that_are_unlike_the_smallest(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    # made-up texts: all share a template, and each pair (2k, 2k + 1) most of the rest
+    template = [f"t{i}" for i in range(300)]
+    texts = [" ".join(template + [f"p{i // 2}x{k}" for k in range(110)] + [f"d{i}x{k}" for k in range(8)]) for i in range(60)]
+    found = near_duplicate_groups(spark.createDataFrame([(i, t, "", 1) for i, t in enumerate(texts)], SCHEMA), 2).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i // 2 * 2 for i in range(60)}
+
+
 def test_components_of_a_chain_a_star_and_a_loop(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3), (11, 10)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
