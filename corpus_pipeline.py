@@ -3,12 +3,14 @@
 ``run`` applies ``STAGES`` to the ``documents`` table.  Every stage takes the
 documents that the one before kept, is written to the shared working folder
 and read again, so a lost executor or a failed stage repeats no earlier one.
-A document without a ``doc_id`` cannot be named by a decision and stays.
+The first stage gives every row a key of its own, by which all stages decide,
+so rows that repeat a ``doc_id`` or have none are judged one by one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyrank.llm.decontamination import find_benchmark_passages
 from tallyrank.llm.exact_duplicates import exact_duplicate_groups
@@ -18,29 +20,54 @@ from tallyrank.llm.packing import pack_documents
 from tallyrank.llm.tables import corpus_table, written
 
 
+ROW_KEY = "_row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a written key for each row, unless an earlier stage gave it one."""
+    if ROW_KEY in docs.columns:
+        return docs
+    return written(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "row-keys")
+
+
+def _by_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with the row key in place of ``doc_id``."""
+    return docs.withColumn("doc_id", F.col(ROW_KEY))
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows whose keys are the ``doc_id`` of ``dropped``."""
+    return docs.join(dropped.select(F.col("doc_id").alias(ROW_KEY)), ROW_KEY, "left_anti").select(docs.columns)
 
 
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no language: null texts and texts without a letter."""
-    found = identify_languages(docs, learn_profiles(docs))
+    docs = _keyed(docs)
+    found = identify_languages(_by_key(docs), learn_profiles(docs))
     return _without(docs, found.where(found.lang_pred == UNDETERMINED))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the largest ``doc_id`` of those with equal texts."""
-    return _without(docs, exact_duplicate_groups(docs).where("not kept"))
+    docs = _keyed(docs)
+    groups = exact_duplicate_groups(docs.withColumn("doc_id", F.struct("doc_id", ROW_KEY)))
+    return _without(docs, groups.where("not kept").select(F.col("doc_id")[ROW_KEY].alias("doc_id")))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group linked by similar sets of five-word shingles."""
-    return _without(docs, near_duplicate_groups(docs).where("not kept"))
+    """Keep the document with the smallest ``doc_id`` of those linked by similar sets of five-word shingles."""
+    docs = _keyed(docs)
+    groups = near_duplicate_groups(_by_key(docs)).select(F.col("doc_id").alias(ROW_KEY), "component_id")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_KEY)
+    kept = (groups.join(docs.select(ROW_KEY, "doc_id"), ROW_KEY)
+            .groupBy("component_id").agg(F.min(place).alias("first")).select(F.col("first")[ROW_KEY].alias(ROW_KEY)))
+    return docs.join(kept, ROW_KEY, "left_semi").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = find_benchmark_passages(docs, corpus_table(spark, data_dir, "benchmark"))
+    docs = _keyed(docs)
+    found = find_benchmark_passages(_by_key(docs), corpus_table(spark, data_dir, "benchmark"))
     return _without(docs, found.where("n_hit > 0"))
 
 
