@@ -43,7 +43,10 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no language: null texts and texts without a letter."""
     docs = _keyed(docs)
-    found = identify_languages(_by_key(docs), learn_profiles(docs))
+    profiles = learn_profiles(docs)
+    if not profiles:  # no row names its language, so letters alone decide
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(_by_key(docs), profiles)
     return _without(docs, found.where(found.lang_pred == UNDETERMINED))
 
 

@@ -25,3 +25,8 @@ def test_rows_that_repeat_an_id_are_judged_one_by_one(spark, tmp_path):
     texts, packed = kept(spark, tmp_path, rows)
     assert [i for i, _ in texts] == packed == [3, 5, 9]
     assert texts[1:] == [(5, TWO), (9, ONE)] and texts[0][1] in (near, near + " end")
+
+
+def test_documents_without_any_language_label_stay(spark, tmp_path):
+    rows = [(1, ONE, None), (2, TWO, None), (3, None, None), (4, "12 !?", None), (5, "é", None)]
+    assert kept(spark, tmp_path, rows)[1] == [1, 2, 5]
