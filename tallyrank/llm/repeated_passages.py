@@ -8,7 +8,9 @@ Windows travel in packed blocks, about nine bytes each.  They are dealt to
 buckets by the smallest five-word hash inside them: equal windows meet in one
 bucket, and neighbouring windows mostly share it, so their places are kept as
 runs.  Repeats inside a block are settled before the shuffle, so a window that
-a third of all documents hold reaches its bucket once for each block.
+a third of all documents hold reaches its bucket once for each block.  Where a
+phrase recurs in very many different windows, its bucket is split further by
+the windows' own hashes; the windows are counted first to find such buckets.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from tallyrank.llm.words import as_bytes, hash_sequences, hash_words, mix, runs
 
 #: Text bytes of one block, and those whose windows share a bucket on average.
 BLOCK_BYTES = BUCKET_BYTES = 16 << 20
+#: Windows above which a bucket is split; an average one has about a third.
+BUCKET_WINDOWS = 8 << 20
 
 
 def _anchors(words: np.ndarray, window: int) -> np.ndarray:
@@ -70,9 +74,9 @@ def _run_edges(*values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(change)
 
 
-def _block_rows(ids: np.ndarray, texts: list[bytes], window: int, buckets: int) -> Iterator[dict]:
-    """The windows of one block, packed by bucket; known repeats come without their hashes."""
-    keys, deals, docs, starts = [], [], [], []
+def _windows(ids: np.ndarray, texts: list[bytes], window: int, buckets: int) -> tuple[np.ndarray, ...]:
+    """Hash, bucket, document and start of each window of a block, and whether it repeats an earlier one there."""
+    keys, deals, docs, starts = [np.empty(0, np.uint64)], [np.empty(0, np.int32)], [ids[:0]], [np.empty(0, np.uint32)]
     for low, high in runs(texts):
         words, bounds = hash_words(texts[low:high], fold_case=False)
         if len(words) < window:
@@ -84,10 +88,21 @@ def _block_rows(ids: np.ndarray, texts: list[bytes], window: int, buckets: int)
         deals.append((mix(_anchors(words, window)[inside]) % np.uint64(buckets)).astype(np.int32))
         docs.append(ids[low + text[inside]])
         starts.append((first - bounds[text])[inside].astype(np.uint32))
-    if not keys:
-        return
     keys, deals, docs, starts = (np.concatenate(x) for x in (keys, deals, docs, starts))
-    known = _repeats(keys, docs, starts)
+    known = _repeats(keys, docs, starts) if len(keys) else np.empty(0, bool)
+    return keys, deals, docs, starts, known
+
+
+def _block_rows(ids: np.ndarray, texts: list[bytes], window: int, parts: np.ndarray) -> Iterator[dict]:
+    """The windows of one block, packed by bucket; known repeats come without their hashes.
+
+    ``parts`` says into how many each bucket is split.
+    """
+    keys, deals, docs, starts, known = _windows(ids, texts, window, len(parts))
+    if not len(keys):
+        return
+    own_part = np.where(known, 0, mix(keys) % parts[deals].astype(np.uint64)).astype(np.int64)
+    deals = ((np.cumsum(parts) - parts)[deals] + own_part).astype(np.int32)
     edges = _run_edges(deals, docs, known, starts - np.arange(len(starts), dtype=np.uint32))
     lengths = np.diff(np.append(edges, len(keys)))
     for repeated in (False, True):
@@ -174,15 +189,33 @@ def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // BUCKET_BYTES
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
         for batch in batches:
             batch = batch.sort_by("doc_id")
             ids, own = batch.column("doc_id").to_numpy(), as_bytes(batch.column("text"))
             for low, high in runs(own, BLOCK_BYTES):
-                for row in _block_rows(ids[low:high], own[low:high], window, buckets):
-                    yield pa.RecordBatch.from_pylist([row], _BLOCK)
+                yield ids[low:high], own[low:high]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(buckets, dtype=np.int64)
+        for ids, own in text_blocks(batches):
+            _, deals, _, _, known = _windows(ids, own, window, buckets)
+            total += np.bincount(deals[~known], minlength=buckets)
+        held = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(held, pa.int32()), pa.array(total[held])], ["bucket", "n"])
+
+    named = texts.where("doc_id is not null")
+    parts, most = np.ones(buckets, dtype=np.int64), BUCKET_WINDOWS
+    for row in (named.mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+                .where(F.col("n") > most).collect()):
+        parts[row.bucket] = -(-row.n // most)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, own in text_blocks(batches):
+            for row in _block_rows(ids, own, window, parts):
+                yield pa.RecordBatch.from_pylist([row], _BLOCK)
 
-    blocks = texts.where("doc_id is not null").mapInArrow(
+    blocks = named.mapInArrow(
         pack, "bucket int, docs binary, starts binary, lengths binary, hashes binary")
     repeated = blocks.groupBy("bucket").applyInArrow(_repeated_runs, "doc_id long, start int, length int")
     by_document = written(repeated.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("runs")),

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tallyrank.llm import near_duplicates
+from tallyrank.llm import near_duplicates, repeated_passages
 from tallyrank.llm.components import connected_components
 from tallyrank.llm.exact_duplicates import exact_duplicate_groups
 from tallyrank.llm.near_duplicates import near_duplicate_groups
@@ -127,6 +127,22 @@ def test_repeated_passages(spark, rows, window):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in found} == expected
 
 
+def test_a_phrase_in_very_many_windows_is_split_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "BUCKET_WINDOWS", 500)
+    compare = repeated_passages._repeated_runs
+
+    def counted(table):
+        assert sum(len(h) // 8 for h in table.column("hashes").to_pylist() if h) < 1000
+        return compare(table)
+
+    monkeypatch.setattr(repeated_passages, "_repeated_runs", counted)
+    # made-up log lines: one phrase with changing numbers between; the last document repeats the first
+    texts = [" ".join(f"the job has ended with {i * 100 + k}" for k in range(100)) for i in range(20)]
+    docs = spark.createDataFrame([(i, t, "", 1) for i, t in enumerate([*texts, texts[0]])], SCHEMA)
+    found = without_repeated_passages(docs, 10).collect()
+    assert {r.doc_id: r.n_removed for r in found} == {**dict.fromkeys(range(20), 0), 20: 600}
+
+
 @pytest.mark.parametrize("operator", [exact_duplicate_groups, near_duplicate_groups, without_repeated_lines,
                                       without_repeated_passages])
 def test_empty_tables_and_missing_ids(spark, operator):
