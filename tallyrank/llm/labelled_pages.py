@@ -35,4 +35,8 @@ LABELLED_PAGES = [
     f"<ul>{_MENU}</ul><article><p data-main>{_MIDDLE} <a href='/map'>See the map of all crossings.</a></p>"
     f"<p data-main><a href='/x'>Read the report</a></p><div class='related'><a href='/y'>{_MIDDLE}</a></div></article>"
     "<div>Contact</div><div>Terms of use</div>",
+    # names of furniture on the page and on a wrapper; the headline in a header of the article
+    f"<body class='single has-sidebar'><header>The Daily</header><div class='content-sidebar-wrap'><article>"
+    f"<header class='entry-header'><h1 data-main>Bridge stays shut</h1></header><p data-main>{_LONG}</p>"
+    f"<p data-main>{_SHORT}</p></article><div class='sidebar'><p>{_LONG}</p></div></div><footer>{_MIDDLE}</footer></body>",
 ]

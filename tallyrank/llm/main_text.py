@@ -52,10 +52,60 @@ class Block:
     labelled: bool
 
 
+@dataclass(eq=False)
+class Element:
+    tag: str
+    parent: Element | None = None
+    in_article: bool = False
+    furniture: bool = False
+    #: Furniture by a name or as a form, which may also be a wrapper around the article.
+    doubtful: bool = False
+    in_furniture: bool = False
+    holds_main: bool = False
+    words: int = 0
+
+
+def _mark_furniture(elements: list[Element]) -> None:
+    for element in elements:
+        element.in_furniture = element.furniture or element.doubtful or bool(element.parent and element.parent.in_furniture)
+
+
+def _place_furniture(elements: list[Element], blocks: list[Block], holders: list[Element]) -> None:
+    """Say which blocks are inside furniture; ``elements`` has parents before children.
+
+    What wraps the main element or the page's article is no furniture, whatever
+    its name.  An article in doubtful furniture is the page's only if none
+    stands outside and it has more text than all that does; others are comments
+    and teasers.
+    """
+    for block, element in zip(blocks, holders):
+        element.words += len(block.text.split()) - block.linked_words
+    for element in reversed(elements):
+        element.holds_main |= element.tag == "main"
+        if element.parent:
+            element.parent.words += element.words
+            element.parent.holds_main |= element.holds_main
+    for element in elements:
+        element.doubtful &= not element.holds_main
+    _mark_furniture(elements)
+    articles = [e for e in elements if e.tag == "article"]
+    if articles and all(e.in_furniture for e in articles):
+        wrapper = max(articles, key=lambda e: e.words)
+        if wrapper.words > sum(len(b.text.split()) - b.linked_words for b, e in zip(blocks, holders) if not e.in_furniture):
+            while wrapper:
+                wrapper.doubtful = False
+                wrapper = wrapper.parent
+            _mark_furniture(elements)
+    for block, element in zip(blocks, holders):
+        block.in_furniture = element.in_furniture
+
+
 def text_blocks(page: str) -> list[Block]:
     """The text blocks of a page in page order, with references decoded and white space single."""
     blocks: list[Block] = []
-    around: list[tuple[str, bool, bool]] = [("", False, False)]  # element, inside an article, inside furniture
+    holders: list[Element] = []
+    around = [Element("")]
+    elements = around[:]
     text: list[str] = []
     linked: list[str] = []
     in_link = labelled = False
@@ -63,8 +113,9 @@ def text_blocks(page: str) -> list[Block]:
     def end_block() -> None:
         own = " ".join(html.unescape("".join(text)).split())
         if own:
-            _, article, furniture = around[-1]
-            blocks.append(Block(own, len(html.unescape(" ".join(linked)).split()), article, furniture, labelled))
+            linked_words = len(html.unescape(" ".join(linked)).split())
+            blocks.append(Block(own, linked_words, around[-1].in_article, False, labelled))
+            holders.append(around[-1])
         text.clear()
         linked.clear()
 
@@ -88,13 +139,20 @@ def text_blocks(page: str) -> list[Block]:
                 continue
             if not closing:
                 names = {w for value in _NAMES.findall(attributes) for w in _WORDS.findall(value.lower())}
-                _, article, furniture = around[-1]
-                around.append((tag, article or tag in ("article", "main"),
-                               furniture or tag in FURNITURE or bool(names & FURNITURE_NAMES)))
-            elif any(tag == name for name, _, _ in around):
-                while around.pop()[0] != tag:
+                if tag == "body":  # its names tell of the whole page
+                    names = set()
+                article = around[-1].in_article
+                heads_article = article and (tag == "header" or "header" in names)
+                around.append(Element(
+                    tag, around[-1], article or tag in ("article", "main"),
+                    tag in FURNITURE - {"form"} and not (heads_article and tag == "header"),
+                    tag == "form" or bool(names & FURNITURE_NAMES - ({"header"} if heads_article else set()))))
+                elements.append(around[-1])
+            elif any(tag == element.tag for element in around):
+                while around.pop().tag != tag:
                     pass
     end_block()
+    _place_furniture(elements, blocks, holders)
     return blocks
 
 

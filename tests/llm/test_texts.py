@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyrank.llm import katz
 from tallyrank.llm.decontamination import find_benchmark_passages
 from tallyrank.llm.languages import identify_languages, learn_profiles
-from tallyrank.llm.main_text import extract_main_text
+from tallyrank.llm.main_text import extract_main_text, labelled_tree, main_text
 from tallyrank.llm.packing import best_boundaries, pack_documents
 from tallyrank.llm.token_files import EliasFano, read_token_files, write_token_files
 
@@ -106,6 +106,19 @@ def test_main_text_of_a_page(spark):
     assert [r.text for r in found[1:3]] == ["", ""] and len(found) == 4
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='single has-sidebar'>{}</body>",
+    "<div class='content-sidebar-wrap'>{}<div class=sidebar><p>Other news of the day</div></div>",
+    "<form id=page><div class='header-below'><main>{}</main></div></form>",
+    "{}<div class=comments><article><header>Ann</header><p>" + "I like this page very much. " * 20 + "</article></div>",
+])
+def test_names_on_wrappers_do_not_hide_the_article(page):
+    article = ("<article><header class='entry-header'><h1>The headline</h1></header><p>The river rose by a metre over night, "
+               "and the ferry stays in the harbour until Monday.</p></article>")
+    assert main_text(page.format(article), labelled_tree()) == (
+        "The headline The river rose by a metre over night, and the ferry stays in the harbour until Monday.")
+
+
 class PlainKatz:
     """The same model with dictionaries."""
 
