@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
+#: The largest number of seconds, before or after 1970, that a timestamp of 64-bit microseconds holds.
+MAX_SECONDS = 9_223_372_036_854
 
 
 _UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
@@ -27,8 +29,9 @@ def col_of(c: Column | str) -> Column:
 
 
 def seconds_to_time(seconds: Column | str) -> Column:
-    """Epoch seconds in a long -> timestamp."""
-    return F.timestamp_seconds(col_of(seconds))
+    """Epoch seconds in a long -> timestamp; NULL for a time that no timestamp can hold."""
+    held = col_of(seconds).between(F.lit(-MAX_SECONDS), F.lit(MAX_SECONDS))
+    return F.when(held, F.timestamp_seconds(col_of(seconds)))
 
 
 def millis_to_time(millis: Column | str) -> Column:

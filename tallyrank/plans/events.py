@@ -65,14 +65,10 @@ def event_disorder_profile(spark: SparkSession, data_dir: str, bound_ms: int = B
                      F.count_if(F.col("lateness") > 0).alias("ooo"),
                      F.count_if(F.col("lateness") > bound_ms).alias("beyond"),
                      F.max("lateness").alias("max_late")))
-    return per_time.agg(
-        F.sum("n").cast("long").alias("total_rows"),
-        F.sum("ooo").cast("long").alias("out_of_order_rows"),
-        F.sum("beyond").cast("long").alias("beyond_bound_rows"),
-        F.max("max_late").cast("long").alias("max_lateness_ms"),
-        F.count(F.lit(1)).cast("long").alias("distinct_times"),
-        F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("long").alias("tied_rows"),
-    )
+    totals = {"total_rows": F.sum("n"), "out_of_order_rows": F.sum("ooo"), "beyond_bound_rows": F.sum("beyond"),
+              "max_lateness_ms": F.max("max_late"), "distinct_times": F.count(F.lit(1)),
+              "tied_rows": F.sum(F.when(F.col("n") > 1, F.col("n")))}
+    return per_time.agg(*[F.coalesce(total, F.lit(0)).cast("long").alias(name) for name, total in totals.items()])
 
 
 # -- reference SQL (DuckDB, tables registered as views) ------------------------

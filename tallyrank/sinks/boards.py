@@ -1,78 +1,147 @@
 """Scored boards: sets of members, each at a score, under a set key.
 
+A store takes writes through ``publish`` and keeps, for every (set key, score),
+the member of the last write by the order columns given with them.  Publishing
+the same writes again changes nothing.
+
 ``BoardStore`` keeps the boards as a Parquet table bucketed by a hash of the
-set key.  Publishing a DataFrame of writes reduces them together with the
-current state of the touched buckets -- last write wins per (set key, score)
-by write order -- and commits those buckets as a new version
-(``sinks.commit.PartitionVersions``); nothing is overwritten.  All members of one set
-key live in one bucket and are written by one task, so a set key is written
-from one place at a time; replaying a batch of writes reduces to the same
-state, so publishing is idempotent.
-
-``publish_to_clients`` sends the reduced writes to an external store through
-a client the caller provides, one client per partition, with every set key
-in exactly one partition.
+set key.  A publish merges the writes with the members of the buckets they
+touch and commits those buckets as a new version
+(``sinks.commit.PartitionVersions``); nothing is overwritten.  Several jobs may
+publish to one store: one that finds a newer version merges with it again.
+
+``ClientStore`` sends the writes to an external store through a client that the
+caller provides, one client per partition, with every set key in exactly one
+partition.
 """
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.operators.ordering import with_group_position
-from tallyrank.sinks.commit import PartitionVersions
+from tallyrank.sinks.commit import CommitConflict, PartitionVersions, child_dirs
+
+#: Buckets of a small store, and members in a bucket when a store is laid out.
+MIN_BUCKETS = 16
+BUCKET_MEMBERS = 1_000_000
+#: A store gets more buckets once they hold this many times ``BUCKET_MEMBERS``.
+GROWTH = 4
+#: How often a publish merges again because another job published meanwhile.
+ATTEMPTS = 20
 
-DEFAULT_BUCKETS = 64
 
+class ScoredStore(Protocol):
+    """Anything that boards can be published to."""
 
-def _bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("set_key"), F.lit(buckets)).cast("int")
+    def publish(self, writes: DataFrame, order_by: Sequence[str]) -> None: ...
 
 
 def reduce_writes(writes: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """``set_key, score, member, write_order``: the last write per (set_key, score)."""
-    ordered = writes.withColumn("write_order", F.struct(*[F.col(c) for c in order_by]))
+    order = F.struct(*[F.col(c).alias(f"by{i}") for i, c in enumerate(order_by)])
+    ordered = writes.withColumn("write_order", order)
     return ordered.groupBy("set_key", "score").agg(
         F.max_by("member", "write_order").alias("member"), F.max("write_order").alias("write_order"))
 
 
 class BoardStore:
-    """Boards kept as a Parquet table under ``path``, bucketed by set key."""
+    """Boards kept as a Parquet table under ``path``, bucketed by set key.
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+    The number of buckets follows the data: it is chosen at the first publish
+    and raised when the buckets have grown large, unless ``buckets`` fixes it.
+    Jobs that share a store order their writes by the same number of columns.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.buckets = buckets
+        self._turn = threading.Lock()  # streams of one session publish one after another
 
-    def _table(self, order_type: str | None = None) -> PartitionVersions:
+    def _table(self, buckets: int, order_type: str | None = None) -> PartitionVersions:
         schema = "set_key string, score double, member string"
         if order_type:
             schema += f", write_order {order_type}"
-        return PartitionVersions(self.spark, self.path, "bucket", schema)
+        return PartitionVersions(self.spark, f"{self.path}/buckets={buckets:07d}", "bucket", schema)
+
+    def _current_buckets(self) -> int | None:
+        """The number of buckets of the newest layout that is committed."""
+        layouts = [int(name.partition("=")[2]) for name in child_dirs(self.spark, self.path)
+                   if name.startswith("buckets=")]
+        return next((n for n in sorted(layouts, reverse=True) if self._table(n).versions()), None)
+
+    def _buckets_for(self, members: int) -> int:
+        return self.buckets or max(MIN_BUCKETS, -(-members // BUCKET_MEMBERS))
 
     def publish(self, writes: DataFrame, order_by: Sequence[str]) -> None:
         """Upsert ``writes`` (``set_key, score, member`` and the order columns).
 
-        The touched buckets are merged with their current members and
-        committed as a new version of those buckets; other buckets keep
-        their current version.
+        Buckets without a write keep their current version.
         """
-        batch = reduce_writes(writes, order_by).withColumn("bucket", _bucket(self.buckets).cast("string"))
-        table = self._table(batch.schema["write_order"].dataType.simpleString())
-        merged = batch  # already one row per (set_key, score)
-        if table.versions():
-            touched = batch.select("bucket").distinct()
+        self._commit(writes, order_by, keep=True)
+
+    def rebuild(self, writes: DataFrame, order_by: Sequence[str]) -> None:
+        """Replace all boards by those of ``writes``."""
+        self._commit(writes, order_by, keep=False)
+
+    def _commit(self, writes: DataFrame, order_by: Sequence[str], keep: bool) -> None:
+        batch = reduce_writes(writes, order_by).persist()
+        try:
+            with self._turn:
+                for attempt in range(ATTEMPTS):
+                    try:
+                        return self._merge(batch, keep)
+                    except CommitConflict:
+                        if attempt == ATTEMPTS - 1:
+                            raise
+        finally:
+            batch.unpersist()
+
+    def _merge(self, batch: DataFrame, keep: bool) -> None:
+        members = batch.count()
+        buckets = self._current_buckets()
+        if not members and (keep or buckets is None):
+            return
+        buckets = buckets or self._buckets_for(members)
+        table = self._table(buckets, batch.schema["write_order"].dataType.simpleString())
+        merged = self._placed(batch, buckets)  # already one row per (set_key, score)
+        if keep and table.versions():
+            touched = merged.select("bucket").distinct()
             current = table.read().join(F.broadcast(touched), "bucket", "left_semi")
-            merged = (batch.unionByName(current).groupBy("bucket", "set_key", "score")
+            merged = (merged.unionByName(current).groupBy("bucket", "set_key", "score")
                       .agg(F.max_by("member", "write_order").alias("member"),
                            F.max("write_order").alias("write_order")))
-        table.write(merged.repartition("bucket"))
+        version = table.write(merged.repartition("bucket"), () if keep else table.values())
+        if self._current_buckets() != buckets:
+            raise CommitConflict(f"{self.path} was laid out anew by another job")
+        self._grow(table, version, buckets)
+
+    @staticmethod
+    def _placed(members: DataFrame, buckets: int) -> DataFrame:
+        return members.withColumn("bucket", F.pmod(F.xxhash64("set_key"), F.lit(buckets)).cast("string"))
+
+    def _grow(self, table: PartitionVersions, version: int, buckets: int) -> None:
+        """Lay the store out in more buckets if those just written are too large."""
+        folder = f"{table.path}/v={version:010d}"
+        written = len([name for name in child_dirs(self.spark, folder) if name.startswith("bucket=")])
+        if self.buckets or self.spark.read.schema(table.schema).parquet(folder).count() <= (
+                GROWTH * BUCKET_MEMBERS * written):
+            return
+        members = table.read().drop("bucket")
+        more = max(GROWTH * buckets, self._buckets_for(members.count()))
+        PartitionVersions(self.spark, self._table(more).path, "bucket", table.schema).write(
+            self._placed(members, more).repartition(more, "bucket"))
 
     def members(self) -> DataFrame:
         """``set_key, score, member`` of every board."""
-        return self._table().read().select("set_key", "score", "member")
+        table = self._table(self._current_buckets() or MIN_BUCKETS)
+        return table.read().select("set_key", "score", "member")
 
     def read_sets(self) -> DataFrame:
         """``set_key, position, score, member``: each set in ascending score order."""
@@ -97,17 +166,35 @@ def publish_to_clients(writes: DataFrame, order_by: Sequence[str],
     The client made by ``client_factory`` needs ``replace(set_key, score,
     member)`` (remove members at that score, then add) and ``close()``.
     Each set key goes to exactly one partition, so one writer handles it.
+    Partitions without a write make no client.
     """
     reduced = reduce_writes(writes, order_by)
     n = partitions or int(writes.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     routed = reduced.repartition(n, "set_key").sortWithinPartitions("set_key", "write_order")
 
     def send(rows):
-        client = client_factory()
+        client = None
         try:
             for row in rows:
+                client = client or client_factory()
                 client.replace(row["set_key"], row["score"], row["member"])
         finally:
-            client.close()
+            if client is not None:
+                client.close()
 
     routed.select("set_key", "score", "member", "write_order").foreachPartition(send)
+
+
+class ClientStore:
+    """An external scored-set store behind clients made by ``client_factory``.
+
+    Writes of one publish replace those of earlier ones at the same score, so
+    the jobs that share the store need set keys of their own.
+    """
+
+    def __init__(self, client_factory: Callable[[], object], partitions: int | None = None):
+        self.client_factory = client_factory
+        self.partitions = partitions
+
+    def publish(self, writes: DataFrame, order_by: Sequence[str]) -> None:
+        publish_to_clients(writes, order_by, self.client_factory, self.partitions)

@@ -40,14 +40,22 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
                   if s.isDirectory() and not s.getPath().getName().startswith(("_", ".")))
 
 
+class CommitConflict(FileExistsError):
+    """Another writer committed at the same place first."""
+
+
 def rename_into_place(spark: SparkSession, source: str, target: str) -> bool:
-    """Rename ``source`` to ``target``; False when ``target`` already exists."""
+    """Rename ``source`` to ``target``; False when ``target`` already exists.
+
+    If another writer creates ``target`` at the same moment, file systems may
+    move ``source`` into it; its name starts with ``_``, so readers skip it.
+    """
     jvm, src, fs = _fs(spark, source)
     dst = jvm.org.apache.hadoop.fs.Path(target)
     if fs.exists(dst):
         return False
     fs.mkdirs(dst.getParent())
-    return bool(fs.rename(src, dst))
+    return bool(fs.rename(src, dst)) and not fs.exists(jvm.org.apache.hadoop.fs.Path(dst, src.getName()))
 
 
 def write_once(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
@@ -73,7 +81,7 @@ def write_once(df: DataFrame, path: str, fmt: str = "parquet", partition_by: lis
     for name in folders:
         fs.mkdirs(jvm.org.apache.hadoop.fs.Path(staging, name))
     if not rename_into_place(spark, staging, path):
-        raise FileExistsError(f"{path} was not committed: another writer was first, or the rename failed")
+        raise CommitConflict(f"{path} was not committed: another writer was first, or the rename failed")
     return True
 
 
@@ -119,5 +127,5 @@ class PartitionVersions:
         version = (versions[-1] + 1) if versions else 1
         if not write_once(df, f"{self.path}/v={version:010d}", partition_by=[self.key],
                           folders=[f"{self.key}={value}" for value in replaced]):
-            raise FileExistsError(f"version {version} of {self.path} was committed by another writer")
+            raise CommitConflict(f"version {version} of {self.path} was committed by another writer")
         return version

@@ -20,10 +20,12 @@ rows can then apply a zero-delay lateness rule row by row.
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tallyrank.operators.lateness import with_prior_max
 from tallyrank.session import run_folder
@@ -87,6 +89,7 @@ class MachineIngest:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.source = source
+        self._turn = threading.Lock()  # a poll on a clock and one by the caller follow each other
 
     # -- committed state ------------------------------------------------------
 
@@ -123,6 +126,16 @@ class MachineIngest:
 
     def run(self, upper: int | None = None) -> int:
         """Land ``(cursor, min(upper, source max id)]``; return the new cursor."""
+        with self._turn:
+            return self._land(upper)
+
+    def polling(self) -> DataStreamWriter:
+        """A stream that lands new machines at every tick of Spark's own clock."""
+        ticks = self.spark.readStream.format("rate").load()
+        return ticks.writeStream.foreachBatch(lambda tick, batch_id: self.run()).option(
+            "checkpointLocation", f"{self.folder}/_checkpoint/polling")
+
+    def _land(self, upper: int | None) -> int:
         lo = self.cursor()
         hi = self.source.max_id()
         if upper is not None and hi is not None:

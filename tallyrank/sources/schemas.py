@@ -28,15 +28,6 @@ BEHAVIOR_LOG = _s(
     ("ts", LongType()),
 )
 
-# The five positional fields of a headerless behaviour CSV line.
-BEHAVIOR_CSV = _s(
-    ("user_id", LongType()),
-    ("item_id", LongType()),
-    ("category_id", IntegerType()),
-    ("behavior", StringType()),
-    ("ts", LongType()),
-)
-
 # Raw CSV lines with their line numbers.
 BEHAVIOR_LINES = _s(("line_no", LongType()), ("line", StringType()))
 
@@ -55,21 +46,6 @@ MACHINE = _s(
     ("created_at", TimestampType()),
 )
 
-# A machine after the tenant join and the typed projection.
-ENRICHED_MACHINE = _s(
-    ("id", LongType()),
-    ("tenant_id", LongType()),
-    ("tenant_name", StringType()),
-    ("machine_name", StringType()),
-    ("category_id", IntegerType()),
-    ("brand_id", IntegerType()),
-    ("model_id", IntegerType()),
-    ("factory_company", StringType()),
-    ("machine_age", LongType()),
-    ("origin_worth", DoubleType()),
-    ("created_at_ms", LongType()),
-)
-
 TEXT_LINES = _s(("line_id", LongType()), ("arrival_ts", TimestampType()), ("value", StringType()))
 
 DISORDERED_EVENTS = _s(("event_id", LongType()), ("event_time", TimestampType()))

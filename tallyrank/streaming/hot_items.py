@@ -15,18 +15,30 @@ the watermark has closed -- complete counts -- and ``foreachBatch`` ranks
 them with the batch top-N and commits counts and rankings once under the
 batch id, so a replayed micro-batch never duplicates them.  Checkpoints of both
 stages let a stopped job resume where it left off.
+
+With a ``store`` the job also keeps scored boards: every micro-batch publishes
+the committed rankings of the windows it closed.  Windows close in order of
+time and a replayed micro-batch publishes the same rows again, so the store
+ends up with the write of the latest window however the input was split.
+
+``run`` takes in what is there and stops; ``start`` keeps both stages running
+at an interval until the caller stops them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tallyrank.functions.time import duration_seconds, event_window, seconds_to_time, window_end_ms
 from tallyrank.operators.ranking import top_n
+from tallyrank.plans.hot_items import item_board_writes
+from tallyrank.sinks.boards import ScoredStore
 from tallyrank.sinks.commit import write_once
+from tallyrank.sources.csv import parse_lines
 from tallyrank.streaming.landing import ArrivalLanding
-from tallyrank.streaming.runner import read_or_empty, run_to_completion
+from tallyrank.streaming.runner import RunningJob, read_or_empty, run_to_completion, start_live
 
 LANDED_SCHEMA = ("log_offset long, user_id long, item_id long, category_id int, behavior string, "
                  "ts long, event_time timestamp, prior_max long")
@@ -34,21 +46,27 @@ COUNTS_SCHEMA = "window_end_ms long, item_id long, view_count long"
 RANKS_SCHEMA = "window_end_ms long, rank long, item_id long, view_count long"
 LATE_SCHEMA = "log_offset long, item_id long, ts long, lateness_s long, dropped_windows int"
 QUARANTINE_SCHEMA = "log_offset long, user_id long, item_id long, category_id int, behavior string, ts long"
+REJECTED_LINES_SCHEMA = "line_no long, line string, reason string"
 
 
 def late_views(size: str, slide: str) -> callable:
-    """Side output: page views that miss at least one of their windows."""
+    """Side output: page views that miss at least one of their windows.
+
+    A copy that comes in a later micro-batch than its original also misses the
+    windows that may have been emitted before it came.
+    """
     size_s, slide_s = duration_seconds(size), duration_seconds(slide)
     n_windows = size_s // slide_s
 
     def pick(stamped: DataFrame) -> DataFrame:
         first_end = (F.floor(F.col("ts") / F.lit(slide_s)) + F.lit(1)) * F.lit(slide_s)
-        missed = F.floor((F.col("prior_max") - first_end) / F.lit(slide_s)) + F.lit(1)
+        closed = F.greatest("prior_max", "closed_until")
+        missed = F.floor((closed - first_end) / F.lit(slide_s)) + F.lit(1)
         dropped = F.least(F.greatest(missed, F.lit(0)), F.lit(n_windows)).cast("int")
-        views = stamped.where((F.col("behavior") == F.lit("pv")) & F.col("prior_max").isNotNull())
+        views = stamped.where((F.col("behavior") == F.lit("pv")) & closed.isNotNull())
         return (views.withColumn("dropped_windows", dropped).where(F.col("dropped_windows") > 0)
                 .select("log_offset", "item_id", "ts",
-                        (F.col("prior_max") - F.col("ts")).alias("lateness_s"), "dropped_windows"))
+                        (closed - F.col("ts")).alias("lateness_s"), "dropped_windows"))
 
     return pick
 
@@ -57,14 +75,18 @@ class HotItemsStream:
     """Hot items over a folder of behaviour-log files, run as two streams."""
 
     def __init__(self, spark: SparkSession, folder: str, size: str = "30 minutes",
-                 slide: str = "5 minutes", n: int = 10, key: str = "item_id"):
+                 slide: str = "5 minutes", n: int = 10, key: str = "item_id", store: ScoredStore | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.size, self.slide, self.n = size, slide, n
         self.key = key
-        self.landing = ArrivalLanding(
-            spark, f"{self.folder}/stage1", "log_offset", "ts", ["ts", "user_id", "item_id"],
-            side_outputs={"late_rows": late_views(size, slide)},
+        self.store = store
+        self.landing = self._landing()
+
+    def _landing(self) -> ArrivalLanding:
+        return ArrivalLanding(
+            self.spark, f"{self.folder}/stage1", "log_offset", "ts", ["event_time", "user_id", "item_id"],
+            side_outputs={"late_rows": late_views(self.size, self.slide)},
             prepare=lambda df: df.withColumn("event_time", seconds_to_time("ts")))
 
     def _emit(self, closed: DataFrame, batch_id: int) -> None:
@@ -75,6 +97,9 @@ class HotItemsStream:
         write_once(ranked.select("window_end_ms", "rank", self.key, "view_count"),
                    f"{self.folder}/rankings/batch_id={batch_id}")
         counts.unpersist()
+        if self.store is not None:
+            committed = self.spark.read.schema(RANKS_SCHEMA).parquet(f"{self.folder}/rankings/batch_id={batch_id}")
+            self.store.publish(item_board_writes(committed), ["window_end_ms", "rank"])
 
     def counting_stream(self) -> DataFrame:
         landed = self.landing.landed_stream(LANDED_SCHEMA).withWatermark("event_time", "0 seconds")
@@ -91,10 +116,15 @@ class HotItemsStream:
     def run(self, source: DataFrame) -> None:
         """Process every file available in ``source`` through both stages."""
         self.landing.run(source)
-        writer = (self.counting_stream().writeStream.outputMode("append")
-                  .foreachBatch(self._emit)
-                  .option("checkpointLocation", f"{self.folder}/_checkpoint/counting"))
-        run_to_completion(writer)
+        run_to_completion(self._writer())
+
+    def start(self, source: DataFrame, interval: str) -> RunningJob:
+        """Take in what arrives in ``source`` every ``interval`` ('1 minute') until stopped."""
+        return start_live([self.landing.writer(source), self._writer()], interval)
+
+    def _writer(self) -> DataStreamWriter:
+        return (self.counting_stream().writeStream.outputMode("append").foreachBatch(self._emit)
+                .option("checkpointLocation", f"{self.folder}/_checkpoint/counting"))
 
     def _key_type(self) -> str:
         return "int" if self.key == "category_id" else "long"
@@ -118,3 +148,36 @@ class HotItemsStream:
 
     def quarantine(self) -> DataFrame:
         return self.landing.quarantine(QUARANTINE_SCHEMA)
+
+
+class HotItemsLinesStream(HotItemsStream):
+    """Hot items over a growing folder of raw CSV lines (``line_no, line``).
+
+    Lines arrive in ``line_no`` order.  Malformed ones are set aside with their
+    number and reason; valid ones whose time no timestamp can hold fall into no
+    window and advance no time.
+    """
+
+    def _landing(self) -> ArrivalLanding:
+        return ArrivalLanding(
+            self.spark, f"{self.folder}/stage1", "log_offset", "ts", ["event_time"],
+            side_outputs={"late_rows": late_views(self.size, self.slide)},
+            prepare=lambda df: df.withColumn(
+                "event_time", F.when(F.col("reason").isNull(), seconds_to_time("ts"))),
+            set_aside_only=["line", "reason"])
+
+    @staticmethod
+    def _parsed(lines: DataFrame) -> DataFrame:
+        return parse_lines(lines).drop("event_time").withColumnRenamed("line_no", "log_offset")
+
+    def run(self, source: DataFrame) -> None:
+        super().run(self._parsed(source))
+
+    def start(self, source: DataFrame, interval: str) -> RunningJob:
+        return super().start(self._parsed(source), interval)
+
+    def rejected_lines(self) -> DataFrame:
+        """``line_no, line, reason`` of the malformed lines."""
+        set_aside = self.landing.quarantine("log_offset long, line string, reason string")
+        return set_aside.where("reason is not null").select(
+            F.col("log_offset").alias("line_no"), "line", "reason")

@@ -1,14 +1,17 @@
-"""Running streaming queries over what is available, and reading their outputs."""
+"""Running streaming queries, over what is available or until stopped, and reading their outputs."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import time
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+#: Seconds between two looks at whether the queries of a job still run.
+POLL_S = 1.0
 ROCKSDB = "spark.sql.streaming.stateStore.rocksdb"
 DISK_BACKED_STATE = {
     STATE_STORE_CONF: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -58,6 +61,63 @@ def run_to_completion(writer: DataStreamWriter, timeout_s: float | None = None)
         raise query.exception()
 
 
+class RunningJob:
+    """The streaming queries of one job, which run until they are stopped.
+
+    A query later in the list reads what the earlier ones wrote.
+    """
+
+    def __init__(self, queries: Sequence[StreamingQuery], refresh: Callable[[], object] | None = None,
+                 background: Sequence[StreamingQuery] = ()):
+        """``background`` queries run on a clock and never have all their input;
+        ``refresh`` does at once what they do at their next tick."""
+        self.draining = list(queries)
+        self.queries = [*queries, *background]
+        self.refresh = refresh
+
+    def drain(self) -> None:
+        """Wait until all input present now has passed through every query."""
+        if self.refresh is not None:
+            self.refresh()
+        for query in self.draining:
+            query.processAllAvailable()
+
+    def stop(self) -> None:
+        """Stop all queries.  A micro-batch that this interrupts is done again after the next start."""
+        for query in self.queries:
+            query.stop()
+
+    def wait(self, timeout_s: float | None = None) -> bool:
+        """Wait for a query to stop or fail, and raise its error if it failed.
+
+        Returns False if all queries still run after ``timeout_s`` seconds.
+        """
+        deadline = None if timeout_s is None else time.monotonic() + timeout_s
+        while all(query.isActive for query in self.queries):
+            left = POLL_S if deadline is None else min(POLL_S, deadline - time.monotonic())
+            if left <= 0:
+                return False
+            self.queries[0].awaitTermination(left)
+        for query in self.queries:
+            if query.exception() is not None:
+                raise query.exception()
+        return True
+
+
+def start_live(writers: Sequence[DataStreamWriter], interval: str) -> RunningJob:
+    """Start ``writers`` with a micro-batch every ``interval`` ('1 minute'), until stopped."""
+    started: list[StreamingQuery] = []
+    with disk_backed_state(SparkSession.getActiveSession()):
+        try:
+            for writer in writers:
+                started.append(writer.trigger(processingTime=interval).start())
+        except Exception:
+            for query in started:
+                query.stop()
+            raise
+    return RunningJob(started)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

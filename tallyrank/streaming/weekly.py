@@ -11,21 +11,25 @@ append mode.  Each micro-batch receives the windows the watermark has
 closed; ``foreachBatch`` ranks them (one tenant per distinct count, the ten
 smallest counts), writes counts and rankings under the batch id, and
 publishes the rankings to the weekly boards.
+
+``run`` takes in what is landed and stops; ``start`` also polls the machine
+source at an interval, until the caller stops the job.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tallyrank.functions.time import event_window
 from tallyrank.operators.ranking import top_n
 from tallyrank.operators.windows import with_window_bounds
 from tallyrank.plans.weekly import WEEK, bottom_distinct, week_board_writes
-from tallyrank.sinks.boards import BoardStore
+from tallyrank.sinks.boards import ScoredStore
 from tallyrank.sinks.commit import exists, write_once
 from tallyrank.sources.ingest import MachineIngest
-from tallyrank.streaming.runner import read_or_empty, run_to_completion
+from tallyrank.streaming.runner import RunningJob, read_or_empty, run_to_completion, start_live
 
 COUNTS_SCHEMA = ("window_start_ms long, window_end_ms long, tenant_id long, tenant_name string, "
                  "machine_count long")
@@ -46,7 +50,7 @@ class WeeklyGrowthStream:
     """Weekly counts and bottom-ten rankings over an ingest's landed machines."""
 
     def __init__(self, spark: SparkSession, folder: str, ingest: MachineIngest, n: int = 10,
-                 boards: BoardStore | None = None, ranking: str = "bottom_distinct"):
+                 boards: ScoredStore | None = None, ranking: str = "bottom_distinct"):
         """``ranking`` is ``"bottom_distinct"`` (one tenant per distinct count,
         the smallest counts: the published weekly board) or ``"top"`` (the
         tenants with the most new machines, ties by tenant id)."""
@@ -86,10 +90,17 @@ class WeeklyGrowthStream:
         ranked.unpersist()
         counts.unpersist()
 
+    def _writer(self) -> DataStreamWriter:
+        return (self.counting_stream().writeStream.outputMode("append").foreachBatch(self._emit)
+                .option("checkpointLocation", f"{self.folder}/_checkpoint/weekly"))
+
     def run(self) -> None:
-        writer = (self.counting_stream().writeStream.outputMode("append").foreachBatch(self._emit)
-                  .option("checkpointLocation", f"{self.folder}/_checkpoint/weekly"))
-        run_to_completion(writer)
+        run_to_completion(self._writer())
+
+    def start(self, interval: str) -> RunningJob:
+        """Poll the machine source and count new machines every ``interval`` until stopped."""
+        counting, polling = start_live([self._writer(), self.ingest.polling()], interval).queries
+        return RunningJob([counting], self.ingest.run, background=[polling])
 
     def counts(self) -> DataFrame:
         return read_or_empty(self.spark, f"{self.folder}/counts", COUNTS_SCHEMA).select(

@@ -6,9 +6,10 @@ watermark closes it (append mode), and committing it once under the
 micro-batch id so a replay does not duplicate it.
 
 ``ClockWordCounts`` counts on the processing clock, as a socket job without
-event time does: each micro-batch stamps its lines with the current time,
-and windows are updated in place (update mode) since they never close on
-their own.  The latest count of every (window, word) is the result.
+event time does: each micro-batch stamps its lines with the current time and
+updates the windows that hold it (update mode).  A watermark on that time lets
+Spark forget the windows that are over.  The latest count of every (window,
+word) is the result.
 """
 
 from __future__ import annotations
@@ -88,7 +89,8 @@ class ClockWordCounts:
         write_once(_flat(updated), f"{self.folder}/updates/batch_id={batch_id}")
 
     def run(self, lines: DataFrame) -> None:
-        stamped = lines.withColumn("processing_time", F.current_timestamp())
+        stamped = lines.withColumn("processing_time", F.current_timestamp()).withWatermark(
+            "processing_time", "0 seconds")
         counts = _window_counts(stamped, "processing_time", self.size, self.slide)
         writer = (counts.writeStream.outputMode("update").foreachBatch(self._emit)
                   .option("checkpointLocation", f"{self.folder}/_checkpoint/counts"))
