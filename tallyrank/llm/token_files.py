@@ -9,11 +9,13 @@ finds any boundary without reading the others.
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,18 +26,28 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyrank.llm.tables import corpus_table
-from tallyrank.llm.words import size_runs
+from tallyrank.llm.words import BASE, INVERSE, as_bytes, mix, powers, size_runs
 from tallyrank.session import run_folder
 
 #: Text bytes encoded for one block.
 BLOCK_BYTES = 2 << 20
 #: Every how many-th one bit the select structure remembers.
 SAMPLE = 256
-#: Distinct words after which a process begins to forget the older ones.
-REMEMBERED = 150_000
-
-_NEXT_WORD = re.compile(r" (?=\S)")
-_WIDE_SPACE = re.compile(r" (?:\s|\Z)")
+#: Distinct words after which a process forgets the older ones; each takes about 40 bytes.
+REMEMBERED = 3_000_000
+#: Bytes of a word, beyond which it is not remembered.
+LONGEST = 100
+
+# what a byte is: an ASCII letter, another visible ASCII character, ASCII white space, or, for a space before
+# it, the beginning of a word, which no byte is that a wide space may begin with
+_LETTER, _SIGN, _WHITE, _BEGINS = 1, 2, 4, 8
+_BYTES = np.arange(256)
+_LETTERS = np.isin(_BYTES | 32, np.arange(97, 123)) & (_BYTES < 128)
+_KINDS = (_LETTER * _LETTERS + _SIGN * (~_LETTERS & (_BYTES > 32) & (_BYTES < 127))
+          + _WHITE * np.isin(_BYTES, [32, *range(9, 14)])
+          + _BEGINS * ~np.isin(_BYTES, [*range(33), 0xC2, 0xE1, 0xE2, 0xE3])).astype(np.uint8)
+# two random 64-bit values for each byte, for two hashes of a word
+_BYTE_VALUES = np.random.default_rng(2).integers(1, 2**63, (2, 256)).astype(np.uint64)
 
 
 class EliasFano:
@@ -83,42 +95,121 @@ class EliasFano:
 
 
 class WordEncoder:
-    """Token ids of whole texts, remembering those of frequent words.
-
-    Byte-level tokenizers never join what stands before and after a space that a
-    word follows, so a text's ids are those of its words, each with its space.
+    """Token ids of whole texts, remembering those of the words seen so far.
+
+    Byte-level tokenizers cut texts before a space that a word follows, before any
+    white space after a word, and after letters that a sign or digit follows.  So a
+    text's ids are those of its words, each with its space, and its signs.
+    All words of many texts are hashed and looked up with a few numpy calls; the
+    library encodes only words that are new.  What is remembered lies in flat
+    arrays: two hashes of the word, and where its ids begin and end.
     """
 
     def __init__(self, tokenizer: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype=self.kind).tobytes() for x in found]
-
-    def _learn(self, words: set[str]) -> None:
-        """Put ``words`` among the known ones; those unused for long are forgotten."""
-        if len(self.known) > REMEMBERED:
-            self.known, self.older = {}, self.known
-        words = words.difference(self.known)
-        again = words.intersection(self.older)
-        self.known.update((w, self.older[w]) for w in again)
-        new = list(words - again)
-        for at in range(0, len(new), 10_000):  # the library's results are large beside the ids
-            own = new[at:at + 10_000]
-            self.known.update(zip(own, self._ids([f" {w}" for w in own])))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        words = [_NEXT_WORD.split(t) if _WIDE_SPACE.search(t) else t.split(" ") for t in texts]
-        first = self._ids([own.pop(0) for own in words])
-        self._learn(set().union(*words))
-        ids = self.known.__getitem__
-        return [start + b"".join(map(ids, own)) for start, own in zip(first, words)]
+        # the library cuts texts at special tokens before it looks at spaces
+        special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile(b"|".join(map(re.escape, special))) if special else None
+        self.known = self.fresh = _Remembered.none(self.kind)
+
+    def _encoded(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The library's ids of ``texts`` one after another, and how many each has."""
+        ids, sizes = [np.empty(0, self.kind)], []
+        for at in range(0, len(texts), 10_000):  # the library's results are large beside the ids
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(
+                [t.decode("utf-8", "replace") for t in texts[at:at + 10_000]], add_special_tokens=False)]
+            sizes += map(len, found)
+            ids.append(np.fromiter(itertools.chain.from_iterable(found), self.kind))
+        return np.concatenate(ids), np.array(sizes, dtype=np.int64)
+
+    def _learn(self, words: _Remembered) -> None:
+        """Remember ``words``; once there are too many, forget all but the latest."""
+        self.fresh = self.fresh.with_others(words)
+        if len(self.fresh.keys) > len(self.known.keys) // 4:
+            full = len(self.known.keys) + len(self.fresh.keys) > REMEMBERED
+            self.known, self.fresh = self.fresh if full else self.known.with_others(self.fresh), _Remembered.none(self.kind)
+
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``texts`` one after another, and how many each text has."""
+        joined = b"".join(texts)
+        if self.special is not None and self.special.search(joined):
+            return self._encoded(texts)
+        sizes = np.array([len(t) for t in texts], dtype=np.int64)
+        if not joined:
+            return np.empty(0, self.kind), np.zeros(len(texts), np.int64)
+        data = np.frombuffer(joined, np.uint8)
+        begins = np.cumsum(sizes) - sizes
+        kinds = _KINDS[data]
+        starts = (data == 32) & np.append(kinds[1:] & _BEGINS > 0, False)
+        starts[1:] |= (kinds[:-1] & _LETTER > 0) & (kinds[1:] & _SIGN > 0)
+        starts[1:] |= (kinds[:-1] & (_LETTER | _SIGN) > 0) & (kinds[1:] & _WHITE > 0)
+        starts[begins[sizes > 0]] = True
+        starts = np.flatnonzero(starts)
+        ends = np.append(starts[1:], len(data))
+
+        keys, checks = (_hashes(data, starts, values) for values in _BYTE_VALUES)
+        distinct, example, of = np.unique(keys, return_index=True, return_inverse=True)
+        if (checks[example][of] != checks).any():  # two words with one hash
+            return self._encoded(texts)
+        checks = checks[example]
+        new = ~(self.known.has(distinct, checks) | self.fresh.has(distinct, checks))
+        long = ends[example] - starts[example] > LONGEST
+        own_ids, own_sizes = self._encoded([joined[a:b] for a, b in zip(starts[example[new]], ends[example[new]])])
+        own = _Remembered(distinct[new], checks[new], np.cumsum(own_sizes) - own_sizes, own_sizes, own_ids)
+
+        ids, first, count, before = [], np.empty(len(distinct), np.int64), np.empty(len(distinct), np.int64), 0
+        for table in (self.known, self.fresh, own):
+            here = table.has(distinct, checks)
+            place = np.searchsorted(table.keys, distinct[here])
+            first[here], count[here] = table.first[place] + before, table.count[place]
+            ids.append(table.ids)
+            before += len(table.ids)
+        self._learn(own.only(~long[new]))
+        sizes_of = count[of]
+        ends_of = np.cumsum(sizes_of)
+        taken = np.repeat(first[of] - ends_of + sizes_of, sizes_of) + np.arange(ends_of[-1])
+        words_before = np.searchsorted(starts, np.append(begins, len(data)))
+        return np.concatenate(ids)[taken], np.diff(np.append(0, ends_of)[words_before])
+
+
+class _Remembered(NamedTuple):
+    """Words by rising hash, with the places of their ids in ``ids``."""
+
+    keys: np.ndarray
+    checks: np.ndarray
+    first: np.ndarray
+    count: np.ndarray
+    ids: np.ndarray
+
+    @classmethod
+    def none(cls, kind: np.dtype) -> _Remembered:
+        hashes, places = np.empty(0, np.uint64), np.empty(0, np.int64)
+        return cls(hashes, hashes, places, places, np.empty(0, kind))
+
+    def has(self, keys: np.ndarray, checks: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.zeros(len(keys), bool)
+        place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return (self.keys[place] == keys) & (self.checks[place] == checks)
+
+    def only(self, chosen: np.ndarray) -> _Remembered:
+        return _Remembered(self.keys[chosen], self.checks[chosen], self.first[chosen], self.count[chosen], self.ids)
+
+    def with_others(self, other: _Remembered) -> _Remembered:
+        """Both, which have no hash in common unless two words share it; then either stays."""
+        keys = np.concatenate((self.keys, other.keys))
+        order = np.argsort(keys, kind="stable")
+        columns = (np.concatenate(pair)[order] for pair in (
+            (self.checks, other.checks), (self.first, other.first + len(self.ids)), (self.count, other.count)))
+        return _Remembered(keys[order], *columns, np.concatenate((self.ids, other.ids)))
+
+
+def _hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes from each start to the next."""
+    sums = np.add.reduceat(values[data] * powers(BASE, len(data)), starts)
+    return mix(sums * powers(INVERSE, len(data))[starts])
 
 
 @lru_cache(maxsize=1)
@@ -138,15 +229,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, written = word_encoder(shared.value), 0
-        end = np.array([end_id], dtype=encoder.kind).tobytes()
         for batch in batches:
             texts = batch.column("text").fill_null("")
             for low, high in size_runs(pc.binary_length(texts).to_pylist(), BLOCK_BYTES):
-                ids = [x + end for x in encoder.encode(texts[low:high].to_pylist())]
-                ends = EliasFano.of(np.cumsum([len(x) // encoder.kind.itemsize for x in ids]))
+                ids, sizes = encoder.encode(as_bytes(texts[low:high]))
+                ids = np.insert(ids, np.cumsum(sizes), end_id)
+                ends = EliasFano.of(np.cumsum(sizes + 1))
                 row = {"part": TaskContext.get().partitionId(), "first": written,
                        "doc_ids": batch.column("doc_id")[low:high].to_pylist(), "n_ids": int(ends.select(ends.n - 1)),
-                       "id_bytes": encoder.kind.itemsize, "ids": b"".join(ids),
+                       "id_bytes": encoder.kind.itemsize, "ids": ids.tobytes(),
                        "low_bits": ends.low_bits, "low": ends.low, "high": ends.high, "samples": ends.samples}
                 written += row["n_ids"]
                 yield pa.RecordBatch.from_pylist([row], _FILE)

@@ -21,8 +21,8 @@ RUN_BYTES = 1 << 20
 FOLD_CASE = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 WHITE_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 # one random 64-bit value for each byte; white space adds nothing to a hash
 _BYTE_VALUES = np.where(WHITE_SPACE, 0, np.random.default_rng(1).integers(1, 2**63, 256)).astype(np.uint64)
 _powers: dict[int, np.ndarray] = {}
@@ -88,19 +88,19 @@ def hash_words(texts: list[bytes], fold_case: bool) -> tuple[np.ndarray, np.ndar
     bounds = np.concatenate(([0], np.searchsorted(starts, ends))).astype(np.int64)
     if not len(starts):
         return np.empty(0, dtype=np.uint64), bounds
-    values = _BYTE_VALUES[data] * powers(_BASE, len(data))
+    values = _BYTE_VALUES[data] * powers(BASE, len(data))
     sums = np.add.reduceat(values, starts)
-    return mix(sums * powers(_INVERSE, len(data))[starts]), bounds
+    return mix(sums * powers(INVERSE, len(data))[starts]), bounds
 
 
 def hash_sequences(words: np.ndarray, length: int) -> np.ndarray:
     """Rolling (Rabin-Karp) hashes of every ``length`` consecutive words."""
     if len(words) < length:
         return np.empty(0, dtype=np.uint64)
-    weights = powers(_BASE, len(words))
+    weights = powers(BASE, len(words))
     sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(words * weights, dtype=np.uint64)))
     first = np.arange(len(words) - length + 1)
-    return mix((sums[length:] - sums[:-length]) * powers(_INVERSE, len(words))[first] + np.uint64(length))
+    return mix((sums[length:] - sums[:-length]) * powers(INVERSE, len(words))[first] + np.uint64(length))
 
 
 def pack_numbers(values: np.ndarray) -> bytes:

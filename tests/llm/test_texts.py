@@ -3,18 +3,19 @@
 import itertools
 import math
 import os
+import random
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyrank.llm import katz
+from tallyrank.llm import katz, token_files
 from tallyrank.llm.decontamination import find_benchmark_passages
 from tallyrank.llm.languages import identify_languages, learn_profiles
 from tallyrank.llm.main_text import extract_main_text, labelled_tree, main_text
 from tallyrank.llm.packing import best_boundaries, pack_documents
-from tallyrank.llm.token_files import EliasFano, read_token_files, write_token_files
+from tallyrank.llm.token_files import EliasFano, WordEncoder, read_token_files, write_token_files
 
 SCHEMA = "doc_id long, text string, lang string, items string"
 
@@ -83,9 +84,8 @@ def test_token_files_give_back_the_library_ids(spark, tmp_path):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
     texts = ["Two  spaces, a\ttab \n and don't", None, "", " ", " lead", "trail  ", "é　 wide  x", "<|endoftext|> a",
-             "word " * 3000, "a \x1c b\x85 c"]
+             "hello  <|endoftext|> world", "word " * 3000, "w" * 500 + " é à — “x” ¿y ", "a \x1c b\x85 c"]
     with open(path) as file:
         write_token_files(spark.createDataFrame([(9 - i, t, "", "") for i, t in enumerate(texts)], SCHEMA),
                           f"{tmp_path}/ids", file.read())
@@ -96,6 +96,25 @@ def test_token_files_give_back_the_library_ids(spark, tmp_path):
         before += len(row.ids)
 
 
+def test_remembered_words_give_the_library_ids(monkeypatch):
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")) as file:
+        tokenizer = file.read()
+    library, encoder = Tokenizer.from_str(tokenizer), WordEncoder(tokenizer)
+    monkeypatch.setattr(token_files, "REMEMBERED", 400)
+    dice = random.Random(1)
+    parts = [" ", " ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\u00a0", "\u3000", "\u2009", "a", "Word", "don't", "'s", "'ll",
+             "'", "42", "7", ".", ", ", "...", "é", "À", "“", "—", "¿", "漢字", "🙂", "_", "<|", "|>", "\0", "\x7f", "ß1", "ſ"]
+    for _ in range(60):
+        texts = ["".join(dice.choices(parts, k=dice.choice([0, 1, 3, 30]))) for _ in range(40)]
+        if not dice.randrange(6):
+            texts[3] += " <|endoftext|> x"
+        ids, sizes = encoder.encode([t.encode() for t in texts])
+        found = [own.tolist() for own in np.split(ids, np.cumsum(sizes)[:-1])]
+        assert found == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_main_text_of_a_page(spark):
     page = ("<html><head><title>no</title></head><body><header>Site</header><ul class=menu><li><a href=/>Home</a></ul>"
             "<article><h1>Head&amp;line</h1><p>It is <b>b</b>old.<br>Next\n  line<p>Bye.<div class='comments'><p>I like this "
