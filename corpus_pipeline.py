@@ -20,51 +20,71 @@ from tallyrank.llm.packing import pack_documents
 from tallyrank.llm.tables import corpus_table, written
 
 
-ROW_KEY = "_row_key"
+#: Says in a column's metadata that it is the key of the rows, which its name alone does not.
+KEY_MARK = "pipeline_row_key"
+
+
+def _key(docs: DataFrame) -> str | None:
+    """The name of the column with the rows' keys, if an earlier stage gave them."""
+    return next((field.name for field in docs.schema if field.metadata.get(KEY_MARK)), None)
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a written key for each row, unless an earlier stage gave it one."""
-    if ROW_KEY in docs.columns:
+    """``docs`` with a written key for each row, under a name that no other column has."""
+    if _key(docs):
         return docs
-    return written(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "row-keys")
+    name = "_row_key"
+    while name in docs.columns:
+        name += "_"
+    keyed = docs.withColumn(name, F.monotonically_increasing_id()).withMetadata(name, {KEY_MARK: True})
+    return written(keyed, "row-keys")
 
 
 def _by_key(docs: DataFrame) -> DataFrame:
     """``docs`` with the row key in place of ``doc_id``."""
-    return docs.withColumn("doc_id", F.col(ROW_KEY))
+    return docs.withColumn("doc_id", F.col(_key(docs)))
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the rows whose keys are the ``doc_id`` of ``dropped``."""
-    return docs.join(dropped.select(F.col("doc_id").alias(ROW_KEY)), ROW_KEY, "left_anti").select(docs.columns)
+    key = _key(docs)
+    return docs.join(dropped.select(F.col("doc_id").alias(key)), key, "left_anti").select(docs.columns)
 
 
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no language: null texts and texts without a letter."""
+    """Drop documents in no language, and name the language of those that lack it.
+
+    Null texts and texts without a letter are in no language.  Languages are
+    learned from the documents that name theirs.
+    """
     docs = _keyed(docs)
     profiles = learn_profiles(docs)
     if not profiles:  # no row names its language, so letters alone decide
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(_by_key(docs), profiles)
-    return _without(docs, found.where(found.lang_pred == UNDETERMINED))
+    key = _key(docs)
+    found = identify_languages(_by_key(docs), profiles).where(F.col("lang_pred") != UNDETERMINED)
+    language = F.coalesce(docs["lang"], found["lang_pred"]).alias("lang")
+    return docs.join(found, docs[key] == found["doc_id"]).select(
+        [language if name == "lang" else docs[name] for name in docs.columns])
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the largest ``doc_id`` of those with equal texts."""
     docs = _keyed(docs)
-    groups = exact_duplicate_groups(docs.withColumn("doc_id", F.struct("doc_id", ROW_KEY)))
-    return _without(docs, groups.where("not kept").select(F.col("doc_id")[ROW_KEY].alias("doc_id")))
+    key = _key(docs)
+    groups = exact_duplicate_groups(docs.withColumn("doc_id", F.struct("doc_id", key)))
+    return _without(docs, groups.where("not kept").select(F.col("doc_id")[key].alias("doc_id")))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest ``doc_id`` of those linked by similar sets of five-word shingles."""
     docs = _keyed(docs)
-    groups = near_duplicate_groups(_by_key(docs)).select(F.col("doc_id").alias(ROW_KEY), "component_id")
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_KEY)
-    kept = (groups.join(docs.select(ROW_KEY, "doc_id"), ROW_KEY)
-            .groupBy("component_id").agg(F.min(place).alias("first")).select(F.col("first")[ROW_KEY].alias(ROW_KEY)))
-    return docs.join(kept, ROW_KEY, "left_semi").select(docs.columns)
+    key = _key(docs)
+    groups = near_duplicate_groups(_by_key(docs)).select(F.col("doc_id").alias(key), "component_id")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key)
+    kept = (groups.join(docs.select(key, "doc_id"), key)
+            .groupBy("component_id").agg(F.min(place).alias("first")).select(F.col("first")[key].alias(key)))
+    return docs.join(kept, key, "left_semi").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
