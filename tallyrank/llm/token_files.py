@@ -30,11 +30,11 @@ from tallyrank.llm.words import BASE, INVERSE, as_bytes, mix, powers, size_runs
 from tallyrank.session import run_folder
 
 #: Text bytes encoded for one block.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 #: Every how many-th one bit the select structure remembers.
 SAMPLE = 256
-#: Distinct words after which a process forgets the older ones; each takes about 40 bytes.
-REMEMBERED = 3_000_000
+#: Distinct words after which a process forgets the older ones; each takes about 30 bytes.
+REMEMBERED = 1_000_000
 #: Bytes of a word, beyond which it is not remembered.
 LONGEST = 100
 
@@ -117,9 +117,9 @@ class WordEncoder:
     def _encoded(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The library's ids of ``texts`` one after another, and how many each has."""
         ids, sizes = [np.empty(0, self.kind)], []
-        for at in range(0, len(texts), 10_000):  # the library's results are large beside the ids
+        for at in range(0, len(texts), 2_000):  # the library's results are large beside the ids
             found = [x.ids for x in self.tokenizer.encode_batch_fast(
-                [t.decode("utf-8", "replace") for t in texts[at:at + 10_000]], add_special_tokens=False)]
+                [t.decode("utf-8", "replace") for t in texts[at:at + 2_000]], add_special_tokens=False)]
             sizes += map(len, found)
             ids.append(np.fromiter(itertools.chain.from_iterable(found), self.kind))
         return np.concatenate(ids), np.array(sizes, dtype=np.int64)
@@ -157,7 +157,8 @@ class WordEncoder:
         new = ~(self.known.has(distinct, checks) | self.fresh.has(distinct, checks))
         long = ends[example] - starts[example] > LONGEST
         own_ids, own_sizes = self._encoded([joined[a:b] for a, b in zip(starts[example[new]], ends[example[new]])])
-        own = _Remembered(distinct[new], checks[new], np.cumsum(own_sizes) - own_sizes, own_sizes, own_ids)
+        own_first = np.cumsum(own_sizes) - own_sizes
+        own = _Remembered(distinct[new], checks[new], own_first.astype(np.int32), own_sizes.astype(np.int32), own_ids)
 
         ids, first, count, before = [], np.empty(len(distinct), np.int64), np.empty(len(distinct), np.int64), 0
         for table in (self.known, self.fresh, own):
@@ -185,7 +186,7 @@ class _Remembered(NamedTuple):
 
     @classmethod
     def none(cls, kind: np.dtype) -> _Remembered:
-        hashes, places = np.empty(0, np.uint64), np.empty(0, np.int64)
+        hashes, places = np.empty(0, np.uint64), np.empty(0, np.int32)
         return cls(hashes, hashes, places, places, np.empty(0, kind))
 
     def has(self, keys: np.ndarray, checks: np.ndarray) -> np.ndarray:
@@ -202,7 +203,7 @@ class _Remembered(NamedTuple):
         keys = np.concatenate((self.keys, other.keys))
         order = np.argsort(keys, kind="stable")
         columns = (np.concatenate(pair)[order] for pair in (
-            (self.checks, other.checks), (self.first, other.first + len(self.ids)), (self.count, other.count)))
+            (self.checks, other.checks), (self.first, other.first + np.int32(len(self.ids))), (self.count, other.count)))
         return _Remembered(keys[order], *columns, np.concatenate((self.ids, other.ids)))
 
 
