@@ -256,9 +256,10 @@ _FILE = pa.schema([("part", pa.int32()), ("first", pa.int64()), ("doc_ids", pa.l
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id, start, ids`` of every document written to ``path``.
+    """``doc_id, start, n_tokens, ids_crc32, ids`` of every document written to ``path``.
 
-    ``start`` is the number of ids before the document in the whole corpus.
+    ``start`` is the number of ids before the document in the whole corpus; the
+    checksum is over its ids as little-endian unsigned 32-bit integers.
     """
     blocks = spark.read.schema(FILE_COLUMNS).parquet(path)
     # one row for each part, of which there are as many as tasks wrote files
@@ -271,28 +272,16 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 n = len(row["doc_ids"])
                 ends = EliasFano(n, row["low_bits"], row["low"], row["high"], row["samples"]).all()
                 starts = np.concatenate(([0], ends[:-1]))
-                ids = np.frombuffer(row["ids"], dtype=f"<u{row['id_bytes']}").astype(np.int32)
+                ids = np.frombuffer(row["ids"], dtype=f"<u{row['id_bytes']}").astype("<i4")
+                sums = [zlib.crc32(ids[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
                 lists = pa.ListArray.from_arrays(pa.array(np.append(starts, ends[-1:]), pa.int32()), pa.array(ids))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["doc_ids"], pa.int64()), pa.array(starts + row["first"] + row["before"]), lists],
-                    ["doc_id", "start", "ids"])
+                    [pa.array(row["doc_ids"], pa.int64()), pa.array(starts + row["first"] + row["before"]),
+                     pa.array(ends - starts), pa.array(sums, pa.int64()), lists],
+                    ["doc_id", "start", "n_tokens", "ids_crc32", "ids"])
 
-    return blocks.join(F.broadcast(before), "part").mapInArrow(split, "doc_id long, start long, ids array<int>")
-
-
-def token_digests(documents: DataFrame) -> DataFrame:
-    """``doc_id, start, n_tokens, ids_crc32`` of documents read back; the checksum
-    is over the ids as little-endian unsigned 32-bit integers."""
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("ids")
-            data, ends = lists.values.to_numpy().astype("<u4"), lists.offsets.to_numpy()
-            sums = [zlib.crc32(data[a:b].tobytes()) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("start"), pa.array(np.diff(ends), pa.int64()),
-                 pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
-
-    return documents.mapInArrow(digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return blocks.join(F.broadcast(before), "part").mapInArrow(
+        split, "doc_id long, start long, n_tokens long, ids_crc32 long, ids array<int>")
 
 
 def tokenized_documents(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
@@ -304,4 +293,4 @@ def tokenized_documents(spark: SparkSession, data_dir: str, tokenizer_file: str
         tokenizer = file.read()
     path = run_folder(spark, "token-files")
     write_token_files(corpus_table(spark, data_dir, "documents"), path, tokenizer)
-    return token_digests(read_token_files(spark, path))
+    return read_token_files(spark, path).drop("ids")

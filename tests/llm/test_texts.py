@@ -4,6 +4,7 @@ import itertools
 import math
 import os
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -93,6 +94,7 @@ def test_token_files_give_back_the_library_ids(spark, tmp_path):
     before = 0
     for row, text in zip(found, reversed(texts), strict=True):
         assert row.ids == library.encode(text or "", add_special_tokens=False).ids + [0] and row.start == before
+        assert row.n_tokens == len(row.ids) and row.ids_crc32 == zlib.crc32(np.array(row.ids, "<u4").tobytes())
         before += len(row.ids)
 
 
