@@ -21,11 +21,11 @@ import threading
 from collections.abc import Callable, Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.operators.ordering import with_group_position
-from tallyrank.sinks.commit import CommitConflict, PartitionVersions, child_dirs
+from tallyrank.sinks.commit import CommitConflict, PartitionVersions, child_dirs, remove_own
 
 #: Buckets of a small store, and members in a bucket when a store is laid out.
 MIN_BUCKETS = 16
@@ -70,11 +70,14 @@ class BoardStore:
             schema += f", write_order {order_type}"
         return PartitionVersions(self.spark, f"{self.path}/buckets={buckets:07d}", "bucket", schema)
 
+    def _layouts(self) -> list[int]:
+        """The numbers of buckets that the store has been laid out in, the newest layout first."""
+        return sorted((int(name.partition("=")[2]) for name in child_dirs(self.spark, self.path)
+                       if name.startswith("buckets=")), reverse=True)
+
     def _current_buckets(self) -> int | None:
         """The number of buckets of the newest layout that is committed."""
-        layouts = [int(name.partition("=")[2]) for name in child_dirs(self.spark, self.path)
-                   if name.startswith("buckets=")]
-        return next((n for n in sorted(layouts, reverse=True) if self._table(n).versions()), None)
+        return next((n for n in self._layouts() if self._table(n).versions()), None)
 
     def _buckets_for(self, members: int) -> int:
         return self.buckets or max(MIN_BUCKETS, -(-members // BUCKET_MEMBERS))
@@ -93,16 +96,20 @@ class BoardStore:
     def _commit(self, writes: DataFrame, order_by: Sequence[str], keep: bool) -> None:
         batch = reduce_writes(writes, order_by).persist()
         try:
-            with self._turn:
-                for attempt in range(ATTEMPTS):
-                    try:
-                        return self._merge(batch, keep)
-                    except CommitConflict:
-                        if attempt == ATTEMPTS - 1:
-                            raise
+            self._retry(lambda: self._merge(batch, keep))
         finally:
             batch.unpersist()
 
+    def _retry(self, change: Callable[[], None]) -> None:
+        """Make a change again while other jobs get ahead of it."""
+        with self._turn:
+            for attempt in range(ATTEMPTS):
+                try:
+                    return change()
+                except CommitConflict:
+                    if attempt == ATTEMPTS - 1:
+                        raise
+
     def _merge(self, batch: DataFrame, keep: bool) -> None:
         members = batch.count()
         buckets = self._current_buckets()
@@ -138,6 +145,47 @@ class BoardStore:
         PartitionVersions(self.spark, self._table(more).path, "bucket", table.schema).write(
             self._placed(members, more).repartition(more, "bucket"))
 
+    def entries(self) -> DataFrame | None:
+        """The members with ``write_order``, the order columns of the write that
+        placed each as ``by0``, ``by1`` and so on; None for a store without members."""
+        if self.members().isEmpty():
+            return None
+        paths = self._table(self._current_buckets()).latest_paths()
+        order_type = self.spark.read.parquet(*paths).schema["write_order"].dataType.simpleString()
+        return self._table(self._current_buckets(), order_type).read()
+
+    def remove(self, expired: Column) -> None:
+        """Remove the entries for which ``expired`` is true; buckets without one keep their version.
+
+        A write that is published again later puts its member back.
+        """
+        self._retry(lambda: self._remove(F.coalesce(expired, F.lit(False))))
+
+    def _remove(self, expired: Column) -> None:
+        buckets, entries = self._current_buckets(), self.entries()
+        if entries is None:
+            return
+        touched = [row["bucket"] for row in entries.where(expired).select("bucket").distinct().collect()]
+        if not touched:
+            return
+        kept = entries.where(F.col("bucket").isin(touched) & ~expired)
+        self._table(buckets).write(kept.repartition("bucket"), touched)
+        if self._current_buckets() != buckets:
+            raise CommitConflict(f"{self.path} was laid out anew by another job")
+
+    def remove_replaced(self) -> int:
+        """Remove replaced versions and layouts of the boards that this process wrote.
+
+        Call it when nobody reads the boards as they were before the last write.
+        """
+        with self._turn:
+            current = self._current_buckets()
+            if current is None:
+                return 0
+            older = [f"{self._table(n).path}/v={version:010d}" for n in self._layouts() if n < current
+                     for version in self._table(n).versions()]
+            return self._table(current).remove_replaced() + sum(remove_own(self.spark, path) for path in older)
+
     def members(self) -> DataFrame:
         """``set_key, score, member`` of every board."""
         table = self._table(self._current_buckets() or MIN_BUCKETS)

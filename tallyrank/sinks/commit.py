@@ -1,4 +1,4 @@
-"""Committing outputs without deleting anything.
+"""Committing outputs without overwriting anything.
 
 ``write_once`` writes a DataFrame to a hidden staging folder beside its
 target and renames it into place: the rename is the commit (atomic on HDFS
@@ -8,7 +8,7 @@ replayed micro-batch whose output is already committed writes nothing.
 ``PartitionVersions`` keeps a table whose partitions are replaced by writing
 new versions: each write commits ``v=<n>/<key>=<value>`` folders, and a
 reader takes, for every partition value, the newest version holding it.
-Older versions stay on disk for their readers; nothing is overwritten.
+Older versions stay on disk for their readers until ``remove_replaced`` is called.
 """
 
 from __future__ import annotations
@@ -20,6 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Folders that this process has committed; ``remove_own`` touches no others.
+_committed: set[str] = set()
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -82,9 +86,21 @@ def write_once(df: DataFrame, path: str, fmt: str = "parquet", partition_by: lis
         fs.mkdirs(jvm.org.apache.hadoop.fs.Path(staging, name))
     if not rename_into_place(spark, staging, path):
         raise CommitConflict(f"{path} was not committed: another writer was first, or the rename failed")
+    _committed.add(path.rstrip("/"))
     return True
 
 
+def remove_own(spark: SparkSession, path: str) -> bool:
+    """Remove ``path`` if this process committed it or the folder it lies in; False if it didn't."""
+    if path not in _committed and path.rpartition("/")[0] not in _committed:
+        return False
+    _, hpath, fs = _fs(spark, path)
+    removed = bool(fs.delete(hpath, True))
+    if removed:
+        _committed.discard(path)
+    return removed
+
+
 class PartitionVersions:
     """A table partitioned by ``key`` whose partitions are replaced by new versions."""
 
@@ -129,3 +145,16 @@ class PartitionVersions:
                           folders=[f"{self.key}={value}" for value in replaced]):
             raise CommitConflict(f"version {version} of {self.path} was committed by another writer")
         return version
+
+    def remove_replaced(self) -> int:
+        """Remove what newer versions have replaced, as far as this process wrote it;
+        returns how many folders went.
+
+        Call it when nobody reads the table as it was before the last write.
+        """
+        current, gone = set(self.latest_paths()), []
+        for version in self.versions()[:-1]:
+            folder = f"{self.path}/v={version:010d}"
+            parts = [f"{folder}/{name}" for name in child_dirs(self.spark, folder)]
+            gone += [part for part in parts if part not in current] if current.intersection(parts) else [folder]
+        return sum(remove_own(self.spark, folder) for folder in gone)

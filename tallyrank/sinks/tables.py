@@ -20,7 +20,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyrank.sinks.commit import PartitionVersions, write_once
+from tallyrank.sinks.commit import PartitionVersions, remove_own, write_once
 from tallyrank.streaming.runner import path_exists
 
 
@@ -77,6 +77,10 @@ class VersionedTable:
             raise FileExistsError(f"version {version} of {self.path} was committed by another writer")
         return version
 
+    def remove_replaced(self) -> int:
+        """Remove the snapshots before the current one that this process committed; returns how many."""
+        return sum(remove_own(self.spark, f"{self.path}/v={v:010d}") for v in self.versions()[:-1])
+
 
 def merge_windows(table: VersionedTable, recomputed: DataFrame, affected: DataFrame,
                   window_col: str = "window_end_ms") -> int:
