@@ -39,4 +39,16 @@ LABELLED_PAGES = [
     f"<body class='single has-sidebar'><header>The Daily</header><div class='content-sidebar-wrap'><article>"
     f"<header class='entry-header'><h1 data-main>Bridge stays shut</h1></header><p data-main>{_LONG}</p>"
     f"<p data-main>{_SHORT}</p></article><div class='sidebar'><p>{_LONG}</p></div></div><footer>{_MIDDLE}</footer></body>",
+    # lists of links and teasers inside the article that no name gives away
+    f"<article><h1 data-main>Bridge stays shut</h1><ul>{_MENU}</ul><p data-main>{_LONG}</p><p data-main>{_MIDDLE}</p>"
+    f"<ul>{_MENU}</ul><p data-main>{_LONG}</p><div><a href='/1'>{_MIDDLE}</a></div><div><a href='/2'>{_LONG}</a></div>"
+    "<div><a href='/3'>Ferry timetable</a></div></article>",
+    f"<main><h1 data-main>Ferry timetable</h1><p data-main>{_MIDDLE}</p><h2 data-main>Fares</h2><p data-main>{_SHORT}</p>"
+    f"<p data-main>{_LONG}</p><div><a href='/a'>Older</a></div><div><a href='/b'>Newer</a></div><ul>{_MENU}</ul></main>",
+    # articles with nothing after them, and a wrapper with a name of furniture around the main text
+    f"<article><h1 data-main>Update</h1><p data-main>{_LONG}</p><p data-main>{_SHORT}</p></article>",
+    f"<div>The Daily</div><article><p data-main>{_MIDDLE}</p><p data-main>{_LONG}</p></article>",
+    f"<article><p data-main>{_SHORT}</p></article>",
+    f"<main class='widget'><article><p data-main>{_LONG}</p><ul><li data-main>{_SHORT}</li><li data-main>{_MIDDLE}</li>"
+    f"</ul><div><a href='/4'>{_MIDDLE}</a></div><div><a href='/5'>{_MIDDLE}</a></div></article></main>",
 ]

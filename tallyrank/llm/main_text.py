@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,11 +23,30 @@ from pyspark.sql import functions as F
 from tallyrank.llm.labelled_pages import LABELLED_PAGES
 from tallyrank.llm.tables import corpus_table
 
-_ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
-# comments; elements whose content is no text; tags; other markup; text
-_PART = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|head|select|textarea)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
-    rf"|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>|<[!?/][^>]*>|([^<]+|<)", re.S | re.I)
+# what is left open runs to the end of the page, so that nothing is read twice
+_QUOTED = r"""(?:[^>"']|"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))*+"""
+
+
+def _part_pattern(attributes: str, end: str) -> re.Pattern[str]:
+    """Comments; elements whose content is no text; tags; other markup; text."""
+    return re.compile(
+        rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|head|select|textarea)\b{attributes}>.*?(?:</\1\s*>|\Z)"
+        rf"|<(/?)([a-z][^\s/<>]*+)({attributes})(?:>|{end})|<[!?/][^>]*+(?:>|\Z)|([^<]+|<)", re.S | re.I)
+
+
+_PART = _part_pattern(_QUOTED, r"(\Z)")
+#: For the rest of a page after a quote that is never closed: any bracket ends a tag.
+_UNQUOTED_PART = _part_pattern("[^<>]*+", r"((?=<)|\Z)")
+
+
+def page_parts(page: str) -> Iterator[re.Match[str]]:
+    """The parts of a page in order, in time proportional to its length however broken it is."""
+    for part in _PART.finditer(page):
+        if part[5] is not None:  # a tag that never ends
+            yield from _UNQUOTED_PART.finditer(page, part.start())
+            return
+        yield part
+
 
 #: Elements inside a line of text; all others end a block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike "
@@ -108,6 +128,7 @@ def text_blocks(page: str) -> list[Block]:
     elements = around[:]
     text: list[str] = []
     linked: list[str] = []
+    still_open: Counter[str] = Counter()
     in_link = labelled = False
 
     def end_block() -> None:
@@ -119,8 +140,8 @@ def text_blocks(page: str) -> list[Block]:
         text.clear()
         linked.clear()
 
-    for part in _PART.finditer(page):
-        _, closing, tag, attributes, words = part.groups()
+    for part in page_parts(page):
+        _, closing, tag, attributes, _, words = part.groups()
         if words:
             text.append(words)
             if in_link:
@@ -148,9 +169,12 @@ def text_blocks(page: str) -> list[Block]:
                     tag in FURNITURE - {"form"} and not (heads_article and tag == "header"),
                     tag == "form" or bool(names & FURNITURE_NAMES - ({"header"} if heads_article else set()))))
                 elements.append(around[-1])
-            elif any(tag == element.tag for element in around):
-                while around.pop().tag != tag:
-                    pass
+                still_open[tag] += 1
+            elif still_open[tag]:
+                closed = None
+                while closed != tag:
+                    closed = around.pop().tag
+                    still_open[closed] -= 1
     end_block()
     _place_furniture(elements, blocks, holders)
     return blocks
@@ -166,8 +190,11 @@ def block_features(blocks: list[Block]) -> np.ndarray:
     return np.concatenate([np.vstack([edge, own[:-1]]), own, np.vstack([own[1:], edge]), flags], axis=1)
 
 
-def train_tree(features: np.ndarray, labels: np.ndarray, depth: int = 6) -> tuple | bool:
-    """A decision tree by least Gini impurity: (feature, threshold, below, above) or a label."""
+def train_tree(features: np.ndarray, labels: np.ndarray, depth: int = 6, leaf: int = 3) -> tuple | bool:
+    """A decision tree by least Gini impurity: (feature, threshold, below, above) or a label.
+
+    Every label is learned from at least ``leaf`` blocks, so that no single block makes a rule.
+    """
     share = labels.mean()
     if depth == 0 or share in (0, 1):
         return bool(share >= 0.5)
@@ -176,14 +203,16 @@ def train_tree(features: np.ndarray, labels: np.ndarray, depth: int = 6) -> tupl
         values = np.unique(features[:, feature])
         for threshold in (values[1:] + values[:-1]) / 2:
             below = features[:, feature] < threshold
+            if min(below.sum(), (~below).sum()) < leaf:
+                continue
             impurity = sum(len(side) * side.mean() * (1 - side.mean()) for side in (labels[below], labels[~below]))
             if best is None or impurity < best[0] - 1e-12:
                 best = impurity, feature, threshold, below
     if best is None:
         return bool(share >= 0.5)
     _, feature, threshold, below = best
-    return (feature, threshold, train_tree(features[below], labels[below], depth - 1),
-            train_tree(features[~below], labels[~below], depth - 1))
+    return (feature, threshold, train_tree(features[below], labels[below], depth - 1, leaf),
+            train_tree(features[~below], labels[~below], depth - 1, leaf))
 
 
 def classify(tree: tuple | bool, features: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ import itertools
 import math
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -140,6 +141,27 @@ def test_names_on_wrappers_do_not_hide_the_article(page):
         "The headline The river rose by a metre over night, and the ferry stays in the harbour until Monday.")
 
 
+def test_links_without_telling_names_are_told_by_density():
+    story = "The river rose by a metre over night, and the ferry stays in the harbour until Monday."
+    links = "".join(f"<li><a href='/{x}'>{x} and other news of the day</a></li>" for x in ("Sport", "Weather", "Traffic"))
+    page = f"<article><h1>High water</h1><p>{story}</p><ul>{links}</ul><p>{story}</p><ul><li>One boat is lost.</li></ul></article>"
+    assert main_text(page, labelled_tree()) == f"High water {story} {story} One boat is lost."
+
+
+@pytest.mark.parametrize("broken", ['<p a="', '<p a=">', "<a b='x ", "<!", "</", "<p", "<script ", "<b a='\">", "<"])
+def test_broken_markup_is_read_in_linear_time(broken):
+    page = f"<article><p>The first words.</p>{broken * (1_000_000 // len(broken))}<p>And the last.</p></article>"
+    start = time.process_time()
+    assert main_text(page, labelled_tree()).startswith("The first words.")
+    assert time.process_time() - start < 10
+
+
+def test_unmatched_ends_take_linear_time():
+    start = time.process_time()
+    assert main_text("<div>" * 50_000 + "</ul>" * 50_000, labelled_tree()) == ""
+    assert time.process_time() - start < 10
+
+
 class PlainKatz:
     """The same model with dictionaries."""
 
