@@ -6,11 +6,11 @@ minutes, and ranks each window by count (ties by item id), keeping the top 10.
 Rankings are then turned into scored board writes and reduced to the final
 board state.
 
-Plan shape (batch): Parquet scan with the ``pv`` filter pushed down ->
-window expansion -> partial count -> shuffle on (window, item) -> final
-count -> partial top-N per window -> shuffle on window -> top-N.  Both
-shuffles carry pre-aggregated rows, so a hot item or a busy window does not
-concentrate raw events in one task.
+Plan shape (batch): Parquet scan with the ``pv`` filter pushed down -> shuffle
+on (5-minute pane, item) -> count -> shuffle on item -> window expansion and
+sum -> partial top-N per window -> shuffle on window -> top-N.  An item meets
+itself as one row per pane and a window as N rows per task, so neither a hot
+item nor a busy window concentrates raw events in one task.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from tallyrank.functions.render import item_rank_member, rank_line, set_key
 from tallyrank.functions.time import duration_seconds, event_window, seconds_to_time, utc_day
 from tallyrank.operators.heavy import heavy_hitters
 from tallyrank.operators.ranking import rank_within, top_n
-from tallyrank.operators.windows import windowed_counts, with_window_bounds
+from tallyrank.operators.windows import sliding_counts, with_window_bounds
 from tallyrank.session import run_folder
 from tallyrank.sinks.boards import BoardStore
 from tallyrank.sinks.tables import (VersionedTable, day_of_seconds, day_start_seconds, day_table,
@@ -50,16 +50,14 @@ def page_views(log: DataFrame) -> DataFrame:
 
 def item_view_counts(log: DataFrame, size: str = WINDOW_SIZE, slide: str = WINDOW_SLIDE,
                      key: str = "item_id") -> DataFrame:
-    """``window, <key>, view_count`` for every window and key with a view."""
-    views = page_views(log).where(F.col("ts").isNotNull() & F.col(key).isNotNull())
-    return windowed_counts(views, seconds_to_time("ts"), [key], size, slide, "view_count")
+    """``<key>, window_end_ms, view_count`` for every window and key with a view."""
+    return sliding_counts(page_views(log).where(F.col(key).isNotNull()), "ts", [key], size, slide, "view_count")
 
 
 def rank_item_counts(counts: DataFrame, n: int | None = TOP_N, key: str = "item_id",
                      score: str = "view_count") -> DataFrame:
     """``window_end_ms, rank, <key>, <score>`` ranked per window."""
-    with_end = with_window_bounds(counts, start=None)
-    ranked = top_n(with_end, ["window_end_ms"], score, key, n)
+    ranked = top_n(counts, ["window_end_ms"], score, key, n)
     return ranked.select("window_end_ms", "rank", key, score)
 
 
@@ -91,7 +89,8 @@ def page_view_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def sliding_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per item and 30-minute/5-minute window."""
     counts = item_view_counts(read_table(spark, data_dir, "behavior_log"))
-    return with_window_bounds(counts).select("window_start_ms", "window_end_ms", "item_id", "view_count")
+    start = F.col("window_end_ms") - duration_seconds(WINDOW_SIZE) * 1000
+    return counts.select(start.alias("window_start_ms"), "window_end_ms", "item_id", "view_count")
 
 
 def item_rank_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,12 +108,9 @@ def hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_items_by_behavior(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
     """Top ten items per window for each behaviour (views, carts, favourites, purchases)."""
     log = read_table(spark, data_dir, "behavior_log")
-    events = log.where(F.col("behavior").isin(*BEHAVIORS) & F.col("ts").isNotNull()
-                       & F.col("item_id").isNotNull())
-    counts = windowed_counts(events, seconds_to_time("ts"), ["behavior", "item_id"],
-                             WINDOW_SIZE, WINDOW_SLIDE, "event_count")
-    with_end = with_window_bounds(counts, start=None)
-    ranked = rank_within(with_end, ["behavior", "window_end_ms"],
+    events = log.where(F.col("behavior").isin(*BEHAVIORS) & F.col("item_id").isNotNull())
+    counts = sliding_counts(events, "ts", ["behavior", "item_id"], WINDOW_SIZE, WINDOW_SLIDE, "event_count")
+    ranked = rank_within(counts, ["behavior", "window_end_ms"],
                          [F.col("event_count").desc(), F.col("item_id").asc()], n)
     return ranked.select("behavior", "window_end_ms", "rank", "item_id", "event_count")
 
@@ -128,11 +124,9 @@ def hot_items_per_category(spark: SparkSession, data_dir: str, n: int = 3) -> Da
     top-N runs before the shuffle as for the overall board.
     """
     log = read_table(spark, data_dir, "behavior_log")
-    views = page_views(log).where(F.col("ts").isNotNull() & F.col("item_id").isNotNull()
-                                  & F.col("category_id").isNotNull())
-    counts = windowed_counts(views, seconds_to_time("ts"), ["category_id", "item_id"],
-                             WINDOW_SIZE, WINDOW_SLIDE, "view_count")
-    ranked = rank_within(with_window_bounds(counts, start=None), ["window_end_ms", "category_id"],
+    views = page_views(log).where(F.col("item_id").isNotNull() & F.col("category_id").isNotNull())
+    counts = sliding_counts(views, "ts", ["category_id", "item_id"], WINDOW_SIZE, WINDOW_SLIDE, "view_count")
+    ranked = rank_within(counts, ["window_end_ms", "category_id"],
                          [F.col("view_count").desc(), F.col("item_id").asc()], n)
     return ranked.select("window_end_ms", "category_id", "rank", "item_id", "view_count")
 
@@ -290,7 +284,7 @@ def merge_late_rows(table: VersionedTable, all_rows: DataFrame, new_rows: DataFr
     merge them into ``table`` by window; returns the new snapshot version."""
     affected = affected_windows(new_rows, size, slide)
     near = rows_near_windows(all_rows, affected, size, slide)
-    counts = with_window_bounds(item_view_counts(near, size, slide), start=None)
+    counts = item_view_counts(near, size, slide)
     # windows beside the affected ones have only some of their rows here
     touched = counts.join(affected, "window_end_ms", "left_semi")
     recomputed = top_n(touched, ["window_end_ms"], "view_count", "item_id", n).select(

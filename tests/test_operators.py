@@ -4,15 +4,19 @@ include NULLs, copies and a hot key."""
 import random
 import tempfile
 import time
+from collections import Counter
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tallyrank.functions.text import tokenize
+from tallyrank.functions.time import duration_seconds
 from tallyrank.operators.heavy import heavy_hitters
 from tallyrank.operators.lateness import with_prior_max
 from tallyrank.operators.ordering import with_global_position
 from tallyrank.operators.ranking import distinct_score_rank, top_n
+from tallyrank.operators.windows import sliding_counts
 from tallyrank.sinks.boards import BoardStore
 
 
@@ -119,3 +123,13 @@ def test_tokeniser_is_linear_in_separators(spark):
     line = "a" + "\u4e00" * 1_000_000 + "b"
     assert spark.createDataFrame([(line,)], "v string").select(tokenize("v")).first()[0] == ["a", "b"]
     assert time.time() - started < 20
+
+
+@pytest.mark.parametrize("size, slide", [("30 minutes", "5 minutes"), ("25 minutes", "10 minutes"), ("1 hour", "1 hour")])
+def test_sliding_counts_equal_those_of_each_window(spark, size, slide):
+    rows = [(k, t) for k in (1, 2) for t in (-301, -300, -1, 0, 299, 300, 1700, 1700, 1800, 5000 * k, None, 2**62)]
+    got = sliding_counts(spark.createDataFrame(rows, "k long, ts long"), "ts", ["k"], size, slide, task_rows=5)
+    length, step = duration_seconds(size), duration_seconds(slide)
+    expected = Counter((k, (start + length) * 1000) for k, t in rows if t is not None and t < 2**60
+                       for start in range(t // step * step, t - length, -step))
+    assert {(r.k, r.window_end_ms): r.n for r in got.collect()} == expected

@@ -17,6 +17,13 @@ def test_hot_items_pushes_the_view_filter_and_cuts_early(spark, sf0001):
     assert "Python" not in plan
 
 
+def test_views_are_counted_before_they_expand_into_windows(spark, sf0001):
+    plan = plan_of(hot_items.item_view_counts(read_table(spark, sf0001, "behavior_log")))
+    assert "Expand" not in plan
+    below = plan.partition("Generate")[2]  # what runs before the rows are multiplied
+    assert below.count("Exchange") == 2 and "HashAggregate" in below
+
+
 def test_machine_reads_push_the_cursor(spark, sf0001):
     plan = plan_of(weekly.machine_enrichment(spark, sf0001))
     assert "GreaterThan(id,0)" in plan
