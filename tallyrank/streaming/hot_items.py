@@ -107,7 +107,9 @@ class HotItemsStream:
         # watermark: every row advances event time, only views reach the state
         views = landed.where(((F.col("behavior") == F.lit("pv")) & F.col(self.key).isNotNull())
                              | F.col("event_time").isNull())
-        windows = views.select(event_window("event_time", self.size, self.slide).alias("window"),
+        # spread first: a task that reads large files would hold each of their rows once for every window
+        spread = views.repartition(self.key, "event_time")
+        windows = spread.select(event_window("event_time", self.size, self.slide).alias("window"),
                                self.key, "prior_max")
         on_time = windows.where(F.col("prior_max").isNull()
                                 | (F.unix_seconds(F.col("window.end")) > F.col("prior_max")))
