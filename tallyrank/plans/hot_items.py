@@ -15,14 +15,14 @@ item nor a busy window concentrates raw events in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyrank.functions.render import item_rank_member, rank_line, set_key
 from tallyrank.functions.time import duration_seconds, event_window, seconds_to_time, utc_day
 from tallyrank.operators.heavy import heavy_hitters
 from tallyrank.operators.ranking import rank_within, top_n
-from tallyrank.operators.windows import sliding_counts, with_window_bounds
+from tallyrank.operators.windows import expand_panes, sliding_counts, task_count, with_pane, with_window_bounds
 from tallyrank.session import run_folder
 from tallyrank.sinks.boards import BoardStore
 from tallyrank.sinks.tables import (VersionedTable, day_of_seconds, day_start_seconds, day_table,
@@ -136,16 +136,22 @@ def unique_viewer_hot_items(spark: SparkSession, data_dir: str, n: int = TOP_N)
     window sliding by 5 minutes (ties by item id).
 
     Repeated views by one user count once, so a single user reloading a page
-    cannot lift an item.  Distinct (window, item, user) triples are formed by
-    a grouping that combines partially before the shuffle, then counted.
+    cannot lift an item: a user counts in a window for the last of their panes
+    in it.  Users who look at an item in the same pane and don't soon return are
+    added up before the panes expand into windows.
     """
     log = read_table(spark, data_dir, "behavior_log")
-    views = page_views(log).where(F.col("ts").isNotNull() & F.col("item_id").isNotNull()
-                                  & F.col("user_id").isNotNull())
-    pairs = views.select(event_window(seconds_to_time("ts"), WINDOW_SIZE, WINDOW_SLIDE).alias("window"),
-                         "item_id", "user_id").distinct()
-    counts = pairs.groupBy("window", "item_id").agg(F.count(F.lit(1)).alias("viewer_count"))
-    ranked = top_n(with_window_bounds(counts, start=None), ["window_end_ms"], "viewer_count", "item_id", n)
+    views = page_views(log).where(F.col("item_id").isNotNull() & F.col("user_id").isNotNull())
+    seen = with_pane(views, "ts", WINDOW_SIZE, WINDOW_SLIDE).select("item_id", "user_id", "pane")
+    tasks = task_count(seen)
+    later = F.lead("pane").over(Window.partitionBy("item_id", "user_id").orderBy("pane"))
+    visits = seen.repartition(tasks, "item_id", "user_id").distinct().withColumn("later", later)
+    back = F.when(F.col("later") < F.col("pane") + duration_seconds(WINDOW_SIZE), F.col("later"))
+    panes = visits.groupBy("item_id", "pane", back.alias("back")).agg(F.count(F.lit(1)).alias("viewers"))
+    last_seen = F.col("back").isNull() | (F.col("window_end_ms") <= F.col("back") * 1000)
+    counts = (expand_panes(panes, ["item_id"], WINDOW_SIZE, WINDOW_SLIDE, tasks).where(last_seen)
+              .groupBy("item_id", "window_end_ms").agg(F.sum("viewers").alias("viewer_count")))
+    ranked = top_n(counts, ["window_end_ms"], "viewer_count", "item_id", n)
     return ranked.select("window_end_ms", "rank", "item_id", "viewer_count")
 
 

@@ -24,6 +24,11 @@ def test_views_are_counted_before_they_expand_into_windows(spark, sf0001):
     assert below.count("Exchange") == 2 and "HashAggregate" in below
 
 
+def test_viewers_are_counted_before_they_expand_into_windows(spark, sf0001):
+    plan = plan_of(hot_items.unique_viewer_hot_items(spark, sf0001))
+    assert "Expand" not in plan and "HashAggregate" in plan.partition("Generate")[2]
+
+
 def test_machine_reads_push_the_cursor(spark, sf0001):
     plan = plan_of(weekly.machine_enrichment(spark, sf0001))
     assert "GreaterThan(id,0)" in plan
