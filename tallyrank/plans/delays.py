@@ -12,10 +12,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrank.functions.time import event_window, seconds_to_time
 from tallyrank.operators.lateness import with_prior_max
 from tallyrank.operators.ranking import top_n
-from tallyrank.operators.windows import with_window_bounds
+from tallyrank.operators.windows import expand_panes, pane_seconds, task_count, with_pane
 from tallyrank.plans.hot_items import TOP_N, WINDOW_SIZE, WINDOW_SLIDE, page_views
 from tallyrank.sources.tables import read_table
 
@@ -33,14 +32,17 @@ def delay_effects(log: DataFrame, delays_s: Sequence[int] = DELAYS_S, size: str
     """
     latest = log.agg(F.max("ts")).first()[0]
     rows = with_prior_max(log.select("log_offset", "item_id", "behavior", "ts"), "log_offset", "ts")
-    views = page_views(rows).where(F.col("ts").isNotNull() & F.col("item_id").isNotNull())
-    shown = with_window_bounds(views.select(
-        event_window(seconds_to_time("ts"), size, slide).alias("window"), "item_id", "prior_max"), start=None)
+    views = page_views(rows).where(F.col("item_id").isNotNull())
+    timed = with_pane(views, "ts", size, slide)
+    # the time already reached matters only where it closes a window of the pane
+    reached = F.when(F.col("prior_max") >= F.col("pane") + pane_seconds(size, slide), F.col("prior_max"))
+    panes = timed.groupBy("item_id", "pane", reached.alias("reached")).agg(F.count(F.lit(1)).alias("n"))
     end_s = F.expr("window_end_ms div 1000")
-    counts = shown.where(end_s <= F.lit(latest).cast("long")).groupBy("window_end_ms", "item_id").agg(
-        F.count(F.lit(1)).alias("views"),
-        *[F.count_if(F.col("prior_max").isNull() | (end_s > F.col("prior_max") - d)).alias(f"within_{d}")
-          for d in delays_s])
+    shown = expand_panes(panes, ["item_id"], size, slide, task_count(timed)).where(end_s <= F.lit(latest).cast("long"))
+    counts = shown.groupBy("item_id", "window_end_ms").agg(
+        F.sum("n").alias("views"),
+        *[F.sum(F.when(F.col("reached").isNull() | (end_s > F.col("reached") - d), F.col("n")).otherwise(0))
+          .alias(f"within_{d}") for d in delays_s])
 
     every_view = F.struct(F.lit(None).cast("long").alias("delay_s"), F.col("views").alias("n"))
     boards = counts.select("window_end_ms", "item_id", F.inline(F.array(every_view, *[

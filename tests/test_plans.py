@@ -1,7 +1,7 @@
 """Physical plans: filters reach the scan, only needed columns are read, the
 top-N cut runs before the shuffle, and no Python runs in the hot path."""
 
-from tallyrank.plans import hot_items, weekly, words
+from tallyrank.plans import delays, hot_items, weekly, words
 from tallyrank.sources.tables import read_table
 
 
@@ -29,6 +29,10 @@ def test_viewers_are_counted_before_they_expand_into_windows(spark, sf0001):
     assert "Expand" not in plan and "HashAggregate" in plan.partition("Generate")[2]
 
 
+def test_delays_are_compared_without_shuffling_a_view_once_for_each_window(spark, sf0001):
+    assert "Expand" not in plan_of(delays.lateness_tradeoff(spark, sf0001))
+
+
 def test_machine_reads_push_the_cursor(spark, sf0001):
     plan = plan_of(weekly.machine_enrichment(spark, sf0001))
     assert "GreaterThan(id,0)" in plan
