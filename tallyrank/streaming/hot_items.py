@@ -5,16 +5,19 @@ row's arrival watermark ``prior_max`` (``streaming.landing``); rows without
 an event time are quarantined, and page views that miss at least one window
 are written to a ``late_rows`` side output instead of vanishing.
 
-Stage 2 reads the landed rows as a file stream with a zero-delay watermark on
-event time, expands each row into its sliding windows, drops a row from the
-windows that ended at or before its ``prior_max`` (the zero-delay lateness
-rule, applied per row), and counts page views per (window, item) in append
-mode.  Rows that are not page views are filtered after the watermark, so they
-still advance event time but never enter the state.  Each micro-batch emits the windows
-the watermark has closed -- complete counts -- and ``foreachBatch`` ranks
-them with the batch top-N and commits counts and rankings once under the
-batch id, so a replayed micro-batch never duplicates them.  Checkpoints of both
-stages let a stopped job resume where it left off.
+Stage 2 reads the landed rows as a file stream.  Each micro-batch counts its page
+views per item and pane, the stretch between two window bounds, and adds the panes
+that earlier micro-batches left open.  The latest event time of all rows, views or
+not, closes windows without delay: the panes expand into the windows that closed
+with this micro-batch, and a view is left out of those that ended at or before its
+``prior_max`` (the zero-delay lateness rule, applied per row).  Panes of windows
+still open are committed under ``open`` for the next micro-batch, so what is kept
+grows with the views of the last window and not with the log, and no view is ever
+kept once for each of its windows.
+
+The counts of closed windows and their top-N are committed once under the batch
+id, and ``progress`` last, so a replayed micro-batch never duplicates them.  These
+tables and the checkpoints of both stages let a stopped job resume where it left off.
 
 With a ``store`` the job also keeps scored boards: every micro-batch publishes
 the committed rankings of the windows it closed.  Windows close in order of
@@ -27,15 +30,16 @@ at an interval until the caller stops them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyrank.functions.time import duration_seconds, event_window, seconds_to_time, window_end_ms
+from tallyrank.functions.time import duration_seconds, seconds_to_time
 from tallyrank.operators.ranking import top_n
-from tallyrank.plans.hot_items import item_board_writes
+from tallyrank.operators.windows import expand_panes, pane_counts, pane_seconds, task_count, with_pane
+from tallyrank.plans.hot_items import item_board_writes, page_views
 from tallyrank.sinks.boards import ScoredStore
-from tallyrank.sinks.commit import write_once
+from tallyrank.sinks.commit import child_dirs, exists, remove_own, write_once
 from tallyrank.sources.csv import parse_lines
 from tallyrank.streaming.landing import ArrivalLanding
 from tallyrank.streaming.runner import RunningJob, read_or_empty, run_to_completion, start_live
@@ -44,6 +48,8 @@ LANDED_SCHEMA = ("log_offset long, user_id long, item_id long, category_id int,
                  "ts long, event_time timestamp, prior_max long")
 COUNTS_SCHEMA = "window_end_ms long, item_id long, view_count long"
 RANKS_SCHEMA = "window_end_ms long, rank long, item_id long, view_count long"
+OPEN_SCHEMA = "item_id long, pane long, reached long, n long"
+PROGRESS_SCHEMA = "batch long, closed_until long"
 LATE_SCHEMA = "log_offset long, item_id long, ts long, lateness_s long, dropped_windows int"
 QUARANTINE_SCHEMA = "log_offset long, user_id long, item_id long, category_id int, behavior string, ts long"
 REJECTED_LINES_SCHEMA = "line_no long, line string, reason string"
@@ -89,31 +95,56 @@ class HotItemsStream:
             side_outputs={"late_rows": late_views(self.size, self.slide)},
             prepare=lambda df: df.withColumn("event_time", seconds_to_time("ts")))
 
-    def _emit(self, closed: DataFrame, batch_id: int) -> None:
-        counts = closed.where(F.col("view_count") > 0).select(
-            window_end_ms("window").alias("window_end_ms"), self.key, "view_count").persist()
-        write_once(counts, f"{self.folder}/counts/batch_id={batch_id}")
+    def _progress(self, batch_id: int) -> Row | None:
+        """The last micro-batch before ``batch_id`` and the event time up to which it closed windows."""
+        path = f"{self.folder}/progress"
+        earlier = [n for n in (int(name.partition("=")[2]) for name in child_dirs(self.spark, path)) if n < batch_id]
+        if not earlier:
+            return None
+        return self.spark.read.schema(PROGRESS_SCHEMA).parquet(f"{path}/batch_id={max(earlier)}").first()
+
+    def _panes(self, landed: DataFrame) -> DataFrame:
+        """Views per key and pane, told apart by the windows of the pane that they came too late for."""
+        pane = pane_seconds(self.size, self.slide)
+        views = with_pane(page_views(landed).where(F.col(self.key).isNotNull()), "ts", self.size, self.slide)
+        closed = F.col("prior_max") - F.pmod("prior_max", F.lit(pane))
+        rows = views.select(self.key, "pane", F.when(closed > F.col("pane"), closed).alias("reached"))
+        return pane_counts(rows, [self.key], task_count(rows), ["reached"])
+
+    def _emit(self, landed: DataFrame, batch_id: int) -> None:
+        if exists(self.spark, f"{self.folder}/progress/batch_id={batch_id}"):
+            return  # a replayed batch: everything it writes is committed
+        before = self._progress(batch_id)
+        latest = landed.agg(F.max("ts")).first()[0]
+        if latest is None:
+            return
+        panes = self._panes(landed)
+        closed_until = latest
+        if before is not None:
+            closed_until = max(latest, before.closed_until)
+            panes = panes.unionByName(self.spark.read.schema(self._keyed(OPEN_SCHEMA)).parquet(
+                f"{self.folder}/open/batch_id={before.batch}"))
+        still_open = F.col("pane") + duration_seconds(self.size) > F.lit(closed_until)
+        write_once(panes.where(still_open), f"{self.folder}/open/batch_id={batch_id}")
+
+        end = F.expr("window_end_ms div 1000")
+        closing = (end <= F.lit(closed_until)) & (F.col("reached").isNull() | (end > F.col("reached")))
+        if before is not None:
+            closing = closing & (end > F.lit(before.closed_until))
+        windows = expand_panes(panes, [self.key], self.size, self.slide, task_count(panes)).where(closing)
+        counts = windows.groupBy(self.key, "window_end_ms").agg(F.sum("n").alias("view_count"))
+        write_once(counts.select("window_end_ms", self.key, "view_count"), f"{self.folder}/counts/batch_id={batch_id}")
+        counts = self.spark.read.schema(self._keyed(COUNTS_SCHEMA)).parquet(f"{self.folder}/counts/batch_id={batch_id}")
         ranked = top_n(counts, ["window_end_ms"], "view_count", self.key, self.n)
         write_once(ranked.select("window_end_ms", "rank", self.key, "view_count"),
                    f"{self.folder}/rankings/batch_id={batch_id}")
-        counts.unpersist()
         if self.store is not None:
             committed = self.spark.read.schema(RANKS_SCHEMA).parquet(f"{self.folder}/rankings/batch_id={batch_id}")
             self.store.publish(item_board_writes(committed), ["window_end_ms", "rank"])
-
-    def counting_stream(self) -> DataFrame:
-        landed = self.landing.landed_stream(LANDED_SCHEMA).withWatermark("event_time", "0 seconds")
-        # the view filter names the event-time column, so Spark keeps it above the
-        # watermark: every row advances event time, only views reach the state
-        views = landed.where(((F.col("behavior") == F.lit("pv")) & F.col(self.key).isNotNull())
-                             | F.col("event_time").isNull())
-        # spread first: a task that reads large files would hold each of their rows once for every window
-        spread = views.repartition(self.key, "event_time")
-        windows = spread.select(event_window("event_time", self.size, self.slide).alias("window"),
-                               self.key, "prior_max")
-        on_time = windows.where(F.col("prior_max").isNull()
-                                | (F.unix_seconds(F.col("window.end")) > F.col("prior_max")))
-        return on_time.groupBy("window", self.key).agg(F.count(F.lit(1)).alias("view_count"))
+        write_once(self.spark.createDataFrame([(batch_id, closed_until)], PROGRESS_SCHEMA),
+                   f"{self.folder}/progress/batch_id={batch_id}")
+        if before is not None:
+            remove_own(self.spark, f"{self.folder}/open/batch_id={before.batch}")
 
     def run(self, source: DataFrame) -> None:
         """Process every file available in ``source`` through both stages."""
@@ -125,20 +156,20 @@ class HotItemsStream:
         return start_live([self.landing.writer(source), self._writer()], interval)
 
     def _writer(self) -> DataStreamWriter:
-        return (self.counting_stream().writeStream.outputMode("append").foreachBatch(self._emit)
+        landed = self.landing.landed_stream(LANDED_SCHEMA)
+        return (landed.select(self.key, "behavior", "ts", "prior_max").writeStream.foreachBatch(self._emit)
                 .option("checkpointLocation", f"{self.folder}/_checkpoint/counting"))
 
-    def _key_type(self) -> str:
-        return "int" if self.key == "category_id" else "long"
+    def _keyed(self, schema: str) -> str:
+        """``schema`` with the key that is counted in the place of the item."""
+        return schema.replace("item_id long", f"{self.key} {'int' if self.key == 'category_id' else 'long'}")
 
     def rankings(self) -> DataFrame:
-        schema = RANKS_SCHEMA.replace("item_id long", f"{self.key} {self._key_type()}")
-        return read_or_empty(self.spark, f"{self.folder}/rankings", schema).select(
+        return read_or_empty(self.spark, f"{self.folder}/rankings", self._keyed(RANKS_SCHEMA)).select(
             "window_end_ms", "rank", self.key, "view_count")
 
     def counts(self) -> DataFrame:
-        schema = COUNTS_SCHEMA.replace("item_id long", f"{self.key} {self._key_type()}")
-        return read_or_empty(self.spark, f"{self.folder}/counts", schema).select(
+        return read_or_empty(self.spark, f"{self.folder}/counts", self._keyed(COUNTS_SCHEMA)).select(
             "window_end_ms", self.key, "view_count")
 
     def late_rows(self) -> DataFrame:

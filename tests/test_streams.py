@@ -2,8 +2,11 @@
 micro-batches or runs, restarts neither skip nor repeat, and the small
 stream cases behave as specified.  Inputs are made up or staged by the test."""
 
+import random
 import tempfile
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from result_tables import assert_same_rows, duck
@@ -53,6 +56,29 @@ def test_closing_edge_late_rows_and_filtered_rows(spark):
     assert late == [(3, 23, 1)]
 
 
+@pytest.mark.parametrize("size,slide", [("30 seconds", "5 seconds"), ("30 seconds", "20 seconds")])
+def test_stream_keeps_a_view_once_and_only_while_its_windows_are_open(spark, size, slide):
+    length, step = int(size.split()[0]), int(slide.split()[0])
+    root, dice, rows, latest = scratch(), random.Random(3), [], None
+    expected = Counter()
+    for i in range(300):  # made-up views, some of them late
+        ts = 2 * i + dice.randrange(-40, 3)
+        rows.append((i, 1, dice.randrange(4), 1, "pv", ts))
+        for start in range(ts // step * step, ts - length, -step):
+            if latest is None or start + length > latest:
+                expected[start + length, rows[-1][2]] += 1
+        latest = ts if latest is None else max(latest, ts)
+    for i, part in enumerate([rows[:90], rows[90:210], rows[210:]]):
+        spark.createDataFrame(part, LOG).write.parquet(f"{root}/source/part-{i}")
+        job = HotItemsStream(spark, f"{root}/job", size=size, slide=slide)
+        job.run(spark.readStream.schema(BEHAVIOR_LOG).parquet(f"{root}/source/*"))
+    found = [((r.window_end_ms // 1000, r.item_id), r.view_count) for r in job.counts().collect()]
+    assert sorted(found) == sorted((k, n) for k, n in expected.items() if k[0] <= latest)
+    kept = spark.read.parquet(f"{root}/job/open")
+    assert kept.agg(F.min("pane")).first()[0] > latest - length
+    assert 0 < kept.agg(F.sum("n")).first()[0] <= sum(r[5] > latest - length - step for r in rows)
+
+
 def test_event_sort_releases_in_order_across_runs(spark, sf0001):
     events = read_table(spark, sf0001, "disordered_events")
     root = scratch()
