@@ -119,14 +119,15 @@ def hot_items_per_category(spark: SparkSession, data_dir: str, n: int = 3) -> Da
     """The ``n`` most-viewed items of every category in every 30-minute window
     sliding by 5 minutes (ties by item id): a leaderboard per shelf.
 
-    The count is keyed by (window, category, item); an item keeps one
-    category, so the ranking partition is (window, category) and the partial
-    top-N runs before the shuffle as for the overall board.
+    A category has few items in a window, so hardly any row can be cut before
+    all items of a category meet; the tasks that rank them follow the number of
+    views, as those that count them do.
     """
     log = read_table(spark, data_dir, "behavior_log")
     views = page_views(log).where(F.col("item_id").isNotNull() & F.col("category_id").isNotNull())
     counts = sliding_counts(views, "ts", ["category_id", "item_id"], WINDOW_SIZE, WINDOW_SLIDE, "view_count")
-    ranked = rank_within(counts, ["window_end_ms", "category_id"],
+    shelves = counts.repartition(task_count(views), "window_end_ms", "category_id")
+    ranked = rank_within(shelves, ["window_end_ms", "category_id"],
                          [F.col("view_count").desc(), F.col("item_id").asc()], n)
     return ranked.select("window_end_ms", "category_id", "rank", "item_id", "view_count")
 

@@ -43,3 +43,8 @@ def test_word_counts_stay_in_the_jvm(spark, sf0001):
     plan = plan_of(words.sliding_word_counts(spark, sf0001))
     assert "Python" not in plan
     assert "Generate" in plan
+
+
+def test_tasks_that_rank_categories_follow_the_number_of_views(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(hot_items, "task_count", lambda views: 7)
+    assert hot_items.hot_items_per_category(spark, sf0001).rdd.getNumPartitions() == 7
