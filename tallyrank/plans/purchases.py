@@ -8,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyrank.operators.windows import task_count
 from tallyrank.plans.users import DAY_S, cart_outcomes
 from tallyrank.session import run_folder
 from tallyrank.sinks.tables import write_table
@@ -22,24 +23,33 @@ PARTIES = {"pair": ["user_id", "item_id"], "user": ["user_id"], "item": ["item_i
 SIGNS = [f"{party}_{kind}" for party in PARTIES for kind in ("rows", "buys")]
 
 
-def with_recent_activity(carts: DataFrame, log: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
-    """``carts`` with the logarithms of how many rows and purchases the user and the
+def dated_rows(log: DataFrame) -> DataFrame:
+    """The user, item and day of every row with a time, and whether it is a cart row
+    or a purchase.  Copies (equal ``log_offset``) count once."""
+    rows = log.where(F.col("ts").isNotNull()).select(
+        "log_offset", "user_id", "item_id", F.floor(F.col("ts") / DAY_S).alias("day"),
+        (F.col("behavior") == "cart").alias("cart"), (F.col("behavior") == "buy").alias("buy"))
+    return rows.repartition(task_count(rows), "log_offset").dropDuplicates(["log_offset"]).drop("log_offset")
+
+
+def with_recent_activity(carts: DataFrame, rows: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
+    """``carts`` with the logarithms of how many ``rows`` and purchases the user and the
     item had, together and each, on the ``days`` before the day of the cart row.
 
     Activity is counted per day first, so the window over a busy user or item
-    holds one row for each day.  Only earlier days count, never later rows.
+    holds one row for each day.  Only earlier days count, never later rows.  The
+    number of tasks follows the rows, and only days with a cart row are joined.
     """
-    day = F.floor(F.col("ts") / DAY_S)
-    once = log.where(F.col("ts").isNotNull()).dropDuplicates(["log_offset"])
-    daily = once.groupBy("user_id", "item_id", day.alias("day")).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("behavior") == "buy").alias("buys"))
-    out = carts.withColumn("day", day)
+    tasks = task_count(rows)
+    out = carts.withColumn("day", F.floor(F.col("ts") / DAY_S))
     for party, keys in PARTIES.items():
         before = Window.partitionBy(*keys).orderBy("day").rangeBetween(-days, -1)
-        recent = daily.groupBy(*keys, "day").agg(F.sum("rows").alias("rows"), F.sum("buys").alias("buys")).select(
-            *keys, "day", *[F.log1p(F.coalesce(F.sum(kind).over(before), F.lit(0))).alias(f"{party}_{kind}")
-                            for kind in ("rows", "buys")])
-        out = out.join(recent, [*keys, "day"])  # the cart row itself is a row of that day
+        daily = rows.repartition(tasks, *keys, "day").groupBy(*keys, "day").agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if("buy").alias("buys"), F.count_if("cart").alias("carts"))
+        recent = daily.repartition(tasks, *keys).select(
+            *keys, "day", "carts", *[F.log1p(F.coalesce(F.sum(kind).over(before), F.lit(0))).alias(f"{party}_{kind}")
+                                     for kind in ("rows", "buys")])
+        out = out.join(recent.where("carts > 0").drop("carts"), [*keys, "day"])
     return out.drop("day")
 
 
@@ -52,7 +62,8 @@ def predict_purchases(log: DataFrame, folder: str) -> tuple[DataFrame, DataFrame
     """
     latest = log.agg(F.max("ts")).first()[0]
     split = F.lit(latest).cast("long") - PREDICTED_S
-    carts = write_table(with_recent_activity(cart_outcomes(log), log), f"{folder}/carts")
+    rows = write_table(dated_rows(log), f"{folder}/rows")
+    carts = write_table(with_recent_activity(cart_outcomes(log), rows), f"{folder}/carts")
     signs = VectorAssembler(inputCols=SIGNS, outputCol="signs").transform(carts)
     learned = signs.where(F.col("ts") + DAY_S <= split).withColumn("label", F.col("bought").cast("double"))
     asked = signs.where(F.col("ts") >= split)

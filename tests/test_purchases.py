@@ -2,6 +2,7 @@
 
 import random
 
+from tallyrank.plans import purchases
 from tallyrank.plans.purchases import predict_purchases
 from tallyrank.sources.schemas import BEHAVIOR_LOG
 
@@ -38,3 +39,14 @@ def test_nothing_to_learn_from(spark, tmp_path):
     assert [(r.log_offset, r.bought, r.probability) for r in over.collect()] == [(0, False, 0.0)]
     assert [(r.log_offset, r.probability) for r in still_open.collect()] == [(2, 0.0)]
     assert predict_purchases(_log(spark, []), f"{tmp_path}/empty")[0].count() == 0
+
+
+def test_tasks_that_count_activity_follow_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(purchases, "task_count", lambda rows: 7)
+    log = _log(spark, [(1, 1, "pv", 5), (1, 1, "cart", DAY), (1, 2, "buy", DAY), (1, 1, "cart", 3 * DAY)])
+    rows = purchases.dated_rows(log.union(log))  # copies count once
+    assert rows.rdd.getNumPartitions() == 7
+    carts = log.where("behavior = 'cart'").select("log_offset", "user_id", "item_id", "ts")
+    found = purchases.with_recent_activity(carts, rows).orderBy("ts").collect()
+    assert [[round(2.718281828459045 ** r[sign] - 1) for sign in purchases.SIGNS] for r in found] == [
+        [1, 0, 1, 0, 1, 0], [2, 0, 3, 1, 2, 0]]
