@@ -20,13 +20,17 @@ WORD_CHAR = "[A-Za-z0-9_]"
 SEPARATOR = "[^A-Za-z0-9_]+"
 
 
+def _without_empty_end(parts: Column) -> Column:
+    """Separators at the end leave one empty part behind the last word."""
+    return F.when(F.element_at(parts, -1) == F.lit(""), F.slice(parts, F.lit(1), F.size(parts) - 1)).otherwise(parts)
+
+
 def tokenize(value: Column | str, pattern: str = SEPARATOR, word_char: str = WORD_CHAR) -> Column:
     """``array<string>`` of the lower-cased tokens of a line."""
     v = col_of(value)
     low = F.lower(v)
-    parts = F.split(low, pattern, -1)
-    # separators at the end leave one empty part behind the last word
-    ended = F.when(F.element_at(parts, -1) == F.lit(""), F.slice(parts, F.lit(1), F.size(parts) - 1)).otherwise(parts)
+    # named by a lambda, the parts are split once and not again wherever they are used
+    ended = F.transform(F.array(F.split(low, pattern, -1)), _without_empty_end)[0]
     return (
         F.when(v == F.lit(""), F.array(F.lit("")))
         .when(~low.rlike(word_char), F.array().cast("array<string>"))

@@ -30,7 +30,7 @@ at an interval until the caller stops them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -39,17 +39,17 @@ from tallyrank.operators.ranking import top_n
 from tallyrank.operators.windows import expand_panes, pane_counts, pane_seconds, task_count, with_pane
 from tallyrank.plans.hot_items import item_board_writes, page_views
 from tallyrank.sinks.boards import ScoredStore
-from tallyrank.sinks.commit import child_dirs, exists, remove_own, write_once
+from tallyrank.sinks.commit import exists, remove_own, write_once
 from tallyrank.sources.csv import parse_lines
 from tallyrank.streaming.landing import ArrivalLanding
-from tallyrank.streaming.runner import RunningJob, read_or_empty, run_to_completion, start_live
+from tallyrank.streaming.runner import (PROGRESS_SCHEMA, RunningJob, last_progress, read_or_empty, run_to_completion,
+                                        start_live)
 
 LANDED_SCHEMA = ("log_offset long, user_id long, item_id long, category_id int, behavior string, "
                  "ts long, event_time timestamp, prior_max long")
 COUNTS_SCHEMA = "window_end_ms long, item_id long, view_count long"
 RANKS_SCHEMA = "window_end_ms long, rank long, item_id long, view_count long"
 OPEN_SCHEMA = "item_id long, pane long, reached long, n long"
-PROGRESS_SCHEMA = "batch long, closed_until long"
 LATE_SCHEMA = "log_offset long, item_id long, ts long, lateness_s long, dropped_windows int"
 QUARANTINE_SCHEMA = "log_offset long, user_id long, item_id long, category_id int, behavior string, ts long"
 REJECTED_LINES_SCHEMA = "line_no long, line string, reason string"
@@ -95,14 +95,6 @@ class HotItemsStream:
             side_outputs={"late_rows": late_views(self.size, self.slide)},
             prepare=lambda df: df.withColumn("event_time", seconds_to_time("ts")))
 
-    def _progress(self, batch_id: int) -> Row | None:
-        """The last micro-batch before ``batch_id`` and the event time up to which it closed windows."""
-        path = f"{self.folder}/progress"
-        earlier = [n for n in (int(name.partition("=")[2]) for name in child_dirs(self.spark, path)) if n < batch_id]
-        if not earlier:
-            return None
-        return self.spark.read.schema(PROGRESS_SCHEMA).parquet(f"{path}/batch_id={max(earlier)}").first()
-
     def _panes(self, landed: DataFrame) -> DataFrame:
         """Views per key and pane, told apart by the windows of the pane that they came too late for."""
         pane = pane_seconds(self.size, self.slide)
@@ -114,7 +106,7 @@ class HotItemsStream:
     def _emit(self, landed: DataFrame, batch_id: int) -> None:
         if exists(self.spark, f"{self.folder}/progress/batch_id={batch_id}"):
             return  # a replayed batch: everything it writes is committed
-        before = self._progress(batch_id)
+        before = last_progress(self.spark, f"{self.folder}/progress", batch_id)
         latest = landed.agg(F.max("ts")).first()[0]
         if latest is None:
             return

@@ -169,6 +169,24 @@ def test_word_count_stream_over_text_files(spark, tmp_path):
     assert totals == {"hello": 4, "world": 2, "again": 2, "": 4, "a": 2, "b": 2}
 
 
+def test_word_counts_keep_only_open_windows(spark, tmp_path):
+    from tallyrank.streaming.words import WordCountStream
+
+    # seconds of arrival and made-up lines
+    parts = [[(1, "a b"), (8, "a"), (12, "a c")], [(3, "late"), (14, "a"), (31, "d")]]
+    for i, part in enumerate(parts):
+        lines = spark.createDataFrame(part, "s long, value string").select(
+            F.timestamp_seconds("s").alias("arrival_ts"), "value")
+        lines.write.parquet(f"{tmp_path}/feed/part={i}")
+        job = WordCountStream(spark, f"{tmp_path}/job", text_lines=True)
+        job.run(spark.readStream.schema(lines.schema).parquet(f"{tmp_path}/feed/part=*"))
+    found = sorted((r.window_end_ms // 1000, r.word, r.word_count) for r in job.counts().collect())
+    assert found == [(5, "a", 1), (5, "b", 1), (10, "a", 2), (10, "b", 1),
+                     (15, "a", 3), (15, "c", 1), (20, "a", 2), (20, "c", 1)]
+    kept = spark.read.parquet(f"{tmp_path}/job/open").collect()
+    assert sorted((r.window_end_ms // 1000, r.word, r.word_count) for r in kept) == [(35, "d", 1), (40, "d", 1)]
+
+
 def test_word_count_job_writes_text_lines(spark, sf0001):
     from tallyrank.sources.tables import stream_table
     from tallyrank.streaming.words import WordCountStream
