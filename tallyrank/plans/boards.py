@@ -60,13 +60,14 @@ def board_changes(ranked: DataFrame, slide: str = WINDOW_SLIDE) -> DataFrame:
     """What differs between the board of each window and that of the window before.
 
     Every ranked row stands for itself on its own board and for the board before
-    on the next one, so one grouping compares all boards, emptied ones included.
+    on the next one, so one grouping compares all boards, emptied ones included, and
+    the ranking is computed once.
     """
-    none, step_ms = F.lit(None).cast("long"), duration_seconds(slide) * 1000
-    now = ranked.select("window_end_ms", "item_id", F.col("rank"), none.alias("previous_rank"))
-    next_board = ranked.select((F.col("window_end_ms") + step_ms).alias("window_end_ms"), "item_id",
-                               none.alias("rank"), F.col("rank").alias("previous_rank"))
-    both = now.unionByName(next_board).groupBy("window_end_ms", "item_id").agg(
+    none, end = F.lit(None).cast("long"), F.col("window_end_ms")
+    now = F.struct(end.alias("window_end_ms"), "item_id", "rank", none.alias("previous_rank"))
+    next_board = F.struct((end + duration_seconds(slide) * 1000).alias("window_end_ms"), "item_id",
+                          none.alias("rank"), F.col("rank").alias("previous_rank"))
+    both = ranked.select(F.inline(F.array(now, next_board))).groupBy("window_end_ms", "item_id").agg(
         F.max("previous_rank").alias("previous_rank"), F.max("rank").alias("rank"))
     change = (F.when(F.col("previous_rank").isNull(), "entered").when(F.col("rank").isNull(), "left")
               .when(F.col("rank") < F.col("previous_rank"), "up").when(F.col("rank") > F.col("previous_rank"), "down"))

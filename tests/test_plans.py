@@ -1,7 +1,7 @@
 """Physical plans: filters reach the scan, only needed columns are read, the
 top-N cut runs before the shuffle, and no Python runs in the hot path."""
 
-from tallyrank.plans import delays, hot_items, weekly, words
+from tallyrank.plans import boards, delays, hot_items, weekly, words
 from tallyrank.sources.tables import read_table
 
 
@@ -48,3 +48,7 @@ def test_word_counts_stay_in_the_jvm(spark, sf0001):
 def test_tasks_that_rank_categories_follow_the_number_of_views(spark, sf0001, monkeypatch):
     monkeypatch.setattr(hot_items, "task_count", lambda views: 7)
     assert hot_items.hot_items_per_category(spark, sf0001).rdd.getNumPartitions() == 7
+
+
+def test_board_changes_rank_the_log_once(spark, sf0001):
+    assert plan_of(boards.leaderboard_changes(spark, sf0001)).count("FileScan") == 1
