@@ -262,8 +262,9 @@ RESULTS_SCHEMA = "window_end_ms long, rank long, item_id long, view_count long"
 
 def affected_windows(new_rows: DataFrame, size: str = WINDOW_SIZE, slide: str = WINDOW_SLIDE) -> DataFrame:
     """``window_end_ms`` of every window that gains a page view from ``new_rows``."""
-    views = page_views(new_rows).where(F.col("ts").isNotNull() & F.col("item_id").isNotNull())
-    windows = views.select(event_window(seconds_to_time("ts"), size, slide).alias("window"))
+    views = page_views(new_rows).where(F.col("item_id").isNotNull())
+    panes = with_pane(views, "ts", size, slide).select("pane").distinct()  # windows consist of whole panes
+    windows = panes.select(event_window(seconds_to_time("pane"), size, slide).alias("window"))
     return with_window_bounds(windows, start=None).select("window_end_ms").distinct()
 
 

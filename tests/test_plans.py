@@ -52,3 +52,8 @@ def test_tasks_that_rank_categories_follow_the_number_of_views(spark, sf0001, mo
 
 def test_board_changes_rank_the_log_once(spark, sf0001):
     assert plan_of(boards.leaderboard_changes(spark, sf0001)).count("FileScan") == 1
+
+
+def test_windows_of_new_rows_come_from_distinct_panes(spark, sf0001):
+    plan = plan_of(hot_items.affected_windows(read_table(spark, sf0001, "behavior_log")))
+    assert plan.rindex("HashAggregate") > plan.rindex("Expand")  # the step nearest to the scan comes last
