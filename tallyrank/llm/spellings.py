@@ -11,12 +11,10 @@ at most one word for each letter and the one without it.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,30 +23,19 @@ from tallyrank.session import shared_root
 
 #: Maximal runs of these characters are words.
 LETTERS = "A-Za-zÀ-ÿ"
-#: Distinct words after which a task hands over its counts and starts anew.
-COUNTED = 500_000
 
 _INDEX_BITS = 33  # ids hold a row's place in its partition in these, the partition above
-_COUNTS = pa.schema([("word", pa.string()), ("n", pa.int64())])
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """``word, n``: the words of the whole texts of ``docs(text)`` with A-Z lower-cased."""
-    letters = re.compile(f"[{LETTERS}]+")
+    """``word, n``: the words of the whole texts of ``docs(text)`` with A-Z lower-cased.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[str] = Counter()
-        for batch in batches:
-            for text in batch.column(0).cast(pa.binary()):
-                if text.is_valid:
-                    seen.update(letters.findall(text.as_py().lower().decode()))  # bytes.lower() changes A-Z only
-                if len(seen) > COUNTED:
-                    yield pa.record_batch([list(seen), list(seen.values())], schema=_COUNTS)
-                    seen = Counter()
-        yield pa.record_batch([list(seen), list(seen.values())], schema=_COUNTS)
-
-    partial = docs.select(F.col("text").cast("string")).mapInArrow(count, "word string, n long")
-    return partial.groupBy("word").agg(F.sum("n").alias("n"))
+    Spark's own functions count them, in memory that it manages and can spill.
+    """
+    runs = F.regexp_extract_all(F.col("text").cast("string"), F.lit(f"[{LETTERS}]+"), F.lit(0))
+    lowered = F.translate("word", ascii_uppercase, ascii_lowercase)
+    return (docs.select(F.explode(runs).alias("word")).select(lowered.alias("word"))
+            .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
 
 class _Trie:

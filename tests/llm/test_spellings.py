@@ -57,6 +57,13 @@ def test_only_plain_capitals_are_lowered_and_copies_count(spark):
     assert {r.word: r.n for r in count_words(docs).collect()} == {"ab": 6, "Àb": 2, "×": 1}
 
 
+def test_words_are_counted_in_memory_that_spark_manages(spark):
+    """Counts held by Python workers come on top of an executor's own memory and can't be spilled."""
+    counts = count_words(spark.createDataFrame([("word",)], "text string"))
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "MapInArrow" not in plan
+
+
 def test_nodes_stand_for_prefixes(spark, many_ranges):
     dice = random.Random(4)
     words = {"".join(dice.choices("ab", k=dice.randint(1, 9))) for _ in range(400)}
