item_rank_per_window: shuffle the ranked rows once

Symptom: Ranking every item of every window wrote 608 MB of shuffle for a log of 6.35 million rows (64 MB for 0.64 million).
Evidence: All ranked rows were shuffled into one global order, then again to join each window's first position; the windows were also expanded twice, once only to sample the order.
Fix: The counts are written once and windows of up to 250,000 items are ranked by a window function after one shuffle; only larger windows still go through the global order, so that many tasks share them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1990 -> 1698 s, shuffle 6.02 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 12751 -> 9709 s, shuffle 36.87 -> 23.18 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 5.32 GB, longest task 40 -> 8 s, peak JVM execution memory of a task 638 -> 336 MB; with hot keys, at 1 GB of input CPU 1730 -> 1460 s, shuffle 5.03 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -13,11 +13,14 @@ block of the distinct-score ranking.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyrank.operators.ordering import with_group_position
+from tallyrank.operators.windows import TASK_ROWS
+from tallyrank.session import shared_root
 
 
 def rank_within(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column],
@@ -26,16 +29,37 @@ def rank_within(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[C
 
     ``order_by`` must be a total order (add the key as a tie-break) so that
     equal scores get different, reproducible ranks.  Without a cut every row
-    is ranked, and a partition may be too large for one task, so the ranks
-    come from the global order instead (``with_group_position``).
+    whose partition has no NULL key is ranked (``_rank_all``).
     """
     if n is None:
-        return with_group_position(df, partition_by, order_by, rank_name)
+        return _rank_all(df, partition_by, order_by, rank_name)
     spec = Window.partitionBy(*partition_by).orderBy(*order_by)
     out = df.withColumn("_rn", F.row_number().over(spec)).where(F.col("_rn") <= F.lit(n))
     return out.withColumn(rank_name, (F.col("_rn") - F.lit(1)).cast("long")).drop("_rn")
 
 
+def _rank_all(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column], rank_name: str) -> DataFrame:
+    """Zero-based position of each row in its partition, without a cut.
+
+    A partition of up to ``TASK_ROWS`` rows is sorted in one task, so its rows
+    are shuffled once.  Larger ones are ranked by many tasks, in the global order
+    (``with_group_position``).  The rows are written once, to be counted and
+    then ranked.
+    """
+    shared_root(df.sparkSession)
+    rows = df.where(reduce(Column.__and__, [F.col(c).isNotNull() for c in partition_by])).checkpoint()
+    sizes = rows.groupBy(*partition_by).agg(F.count(F.lit(1)).alias("_size")).checkpoint()
+    total = sizes.agg(F.sum("_size")).first()[0] or 0
+    tasks = max(-(-total // TASK_ROWS), df.sparkSession.sparkContext.defaultParallelism)
+    # at most one partition for every TASK_ROWS rows
+    large = F.broadcast(sizes.where(F.col("_size") > TASK_ROWS).drop("_size"))
+    keys = list(partition_by)
+    in_order = Window.partitionBy(*keys).orderBy(*order_by)
+    small = rows.join(large, keys, "left_anti").repartition(tasks, *keys).withColumn(
+        rank_name, (F.row_number().over(in_order) - F.lit(1)).cast("long"))
+    return small.unionByName(with_group_position(rows.join(large, keys, "left_semi"), keys, order_by, rank_name))
+
+
 def top_n(df: DataFrame, partition_by: Sequence[str], score: str, key: str,
           n: int | None = 10, descending: bool = True, rank_name: str = "rank") -> DataFrame:
     """Top (or bottom) ``n`` rows by ``score`` per partition, ties by ascending ``key``."""

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tallyrank.functions.text import tokenize
 from tallyrank.functions.time import duration_seconds
+from tallyrank.operators import ranking
 from tallyrank.operators.heavy import heavy_hitters
 from tallyrank.operators.lateness import with_prior_max
-from tallyrank.operators.ordering import with_global_position
+from tallyrank.operators.ordering import with_global_position, with_group_position
 from tallyrank.operators.ranking import distinct_score_rank, top_n
 from tallyrank.operators.windows import sliding_counts
 from tallyrank.sinks.boards import BoardStore
@@ -91,8 +92,6 @@ def test_board_store_replay_changes_nothing(spark):
 
 
 def test_group_position_with_a_hot_group(spark):
-    from tallyrank.operators.ordering import with_group_position
-
     rnd = random.Random(5)
     rows = [(0 if i % 3 == 0 else rnd.randint(1, 40), rnd.randint(0, 30), i) for i in range(900)]
     df = spark.createDataFrame(rows, "g long, score long, id long")
@@ -104,6 +103,30 @@ def test_group_position_with_a_hot_group(spark):
     assert got == expected
 
 
+def test_only_large_partitions_are_ranked_in_the_global_order(spark, monkeypatch):
+    in_global_order = []
+
+    def recorded(df, *args):
+        in_global_order.extend(df.collect())
+        return with_group_position(df, *args)
+
+    monkeypatch.setattr(ranking, "with_group_position", recorded)
+    monkeypatch.setattr(ranking, "TASK_ROWS", 100)
+    rnd = random.Random(6)
+    groups = [7] * 300 + [None] * 20 + [rnd.randint(10, 40) for _ in range(600)]
+    rows = [(rnd.choice([None, 1, 2, 3]), g, i) for i, g in enumerate(groups)]
+    df = spark.createDataFrame(rows + rows[-5:], "score long, g long, id long")
+    got = top_n(df, ["g"], "score", "id", None)
+    assert got.columns == ["g", "score", "id", "rank"]
+    expected = []
+    for g in set(groups) - {None}:  # rows without a key are in no partition
+        members = sorted(((s, i) for s, gg, i in rows + rows[-5:] if gg == g), key=lambda m: (-(m[0] or 0), m[1]))
+        expected += [(g, s, i, place) for place, (s, i) in enumerate(members)]
+    assert Counter(tuple(r) for r in got.collect()) == Counter(expected)
+    assert {r.g for r in in_global_order} == {7}
+    assert top_n(df.where("false"), ["g"], "score", "id", None).count() == 0
+
+
 def test_prior_max_spreads_rows_beside_an_outlier(spark):
     """One far position does not put all other rows into one block."""
     rows = [(i, (i * 7919) % 1000) for i in range(5000)] + [(10**18, 5)]
