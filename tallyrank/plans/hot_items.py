hot_items_late_merge: find the windows of late rows once

Symptom: Merging late rows read 65.1 million rows from a log of 6.35 million (8.5 million from one of 0.64 million).
Evidence: The windows that late rows touch were computed anew from the log in five places: their range, the rows near them (counted, then read), the windows to rank again and the rows to keep.
Fix: The touched windows, one short row each, are written once and read from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1446 -> 1323 s, shuffle 2.51 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 4.82 -> 3.08 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 437 -> 437 MB; at 6 GB of input CPU 7725 -> 7199 s, shuffle 16.24 -> 13.06 GB, spill 0.00 -> 0.00 GB, read 28.75 -> 18.33 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1325 -> 1161 s, shuffle 2.26 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 2.96 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 404 -> 336 MB.

@@ -289,8 +289,13 @@ def rows_near_windows(log: DataFrame, windows: DataFrame, size: str = WINDOW_SIZ
 def merge_late_rows(table: VersionedTable, all_rows: DataFrame, new_rows: DataFrame,
                     size: str = WINDOW_SIZE, slide: str = WINDOW_SLIDE, n: int = TOP_N) -> int:
     """Recompute the windows that ``new_rows`` touch over ``all_rows`` and
-    merge them into ``table`` by window; returns the new snapshot version."""
-    affected = affected_windows(new_rows, size, slide)
+    merge them into ``table`` by window; returns the new snapshot version.
+
+    The touched windows are written once, so every step that needs them reads
+    one short row for each window instead of ``new_rows``.
+    """
+    affected = write_table(affected_windows(new_rows, size, slide),
+                           f"{run_folder(new_rows.sparkSession, 'late-rows')}/windows")
     near = rows_near_windows(all_rows, affected, size, slide)
     counts = item_view_counts(near, size, slide)
     # windows beside the affected ones have only some of their rows here

@@ -57,3 +57,12 @@ def test_board_changes_rank_the_log_once(spark, sf0001):
 def test_windows_of_new_rows_come_from_distinct_panes(spark, sf0001):
     plan = plan_of(hot_items.affected_windows(read_table(spark, sf0001, "behavior_log")))
     assert plan.rindex("HashAggregate") > plan.rindex("Expand")  # the step nearest to the scan comes last
+
+
+def test_a_merge_reads_late_rows_only_to_find_their_windows(spark, sf0001, monkeypatch):
+    log, merged = read_table(spark, sf0001, "behavior_log"), []
+    monkeypatch.setattr(hot_items, "merge_windows", lambda table, *frames: merged.extend(frames))
+    hot_items.merge_late_rows(None, log, log.where("log_offset > 500"))
+    recomputed, affected = [df.inputFiles() for df in merged]
+    assert not any("behavior_log" in path for path in affected)
+    assert plan_of(merged[0]).count("behavior:string") == 1 and any("behavior_log" in path for path in recomputed)
