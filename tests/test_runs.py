@@ -3,8 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyrank.operators.runs import with_previous, with_runs
+from tallyrank.plans import users
 from tallyrank.plans.boards import board_changes, member_versions, sales_by_rank
 from tallyrank.plans.users import item_steps, visits
 from tallyrank.sources.schemas import BEHAVIOR_LOG, BOARD_WRITES
@@ -38,6 +40,16 @@ def test_a_group_over_many_ranges_is_read_as_one(spark, many_ranges):
     assert {r.i: r.run for r in runs.collect()} == {i: n for i, (_, n) in expected.items()}
 
 
+def test_a_task_holds_one_range(spark):
+    df = spark.range(900).selectExpr("id % 3 as g", "id as i", "0 as v")
+    runs = with_runs(df, ["g"], ["i"], ["v"], lambda p: p["v"] == 1, ranges=9)
+    place = F.struct("g", "i")
+    held = runs.groupBy(F.spark_partition_id()).agg(F.min(place).alias("first"), F.max(place).alias("last")).collect()
+    assert len(held) == 9
+    held.sort(key=lambda r: r["first"])
+    assert all(a["last"] < b["first"] for a, b in zip(held, held[1:]))
+
+
 def test_no_rows(spark):
     empty = spark.createDataFrame([], "g string, i long, v long")
     assert with_runs(with_previous(empty, ["g"], ["i"], ["v"]), ["g"], ["i"], ["v"], lambda p: p["v"] == 1).count() == 0
@@ -57,6 +69,20 @@ def test_visits_split_at_the_gap_and_join_through_a_late_row(spark, many_ranges)
     assert (2, 0, 3000, 3, 2, 1, 1, 0, 0) in {tuple(r) for r in visits(late.union(late)).collect()}
 
 
+def test_tasks_that_find_visits_follow_the_number_of_rows(spark, monkeypatch):
+    parts = []
+
+    def recorded(df, *args):
+        parts.extend([df.rdd.getNumPartitions(), args[-1]])
+        return with_runs(df, *args)
+
+    monkeypatch.setattr(users, "task_count", lambda rows: rows.count() + 5)
+    monkeypatch.setattr(users, "with_runs", recorded)
+    log = _log(spark, (1, 7, "pv", 0), (1, 7, "buy", 5), (2, 7, "pv", None))
+    assert [tuple(r) for r in visits(log).collect()] == [(1, 0, 5, 2, 1, 1, 0, 0, 1)]
+    assert parts == [7, 7]
+
+
 def test_steps_have_a_direction_and_an_end(spark):
     log = _log(spark, (1, 7, "pv", 0), (1, 8, "pv", 1799), (1, 8, "pv", 1800), (1, 7, "pv", 3600), (2, 9, "pv", 3601),
                (1, 5, "buy", 3700), (1, 9, "pv", 3700))
